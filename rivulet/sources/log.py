@@ -9,9 +9,10 @@ overlap its bin instead of every range of its partition.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.counters import running_total
 from rivulet.sources.tables import LOG_SCHEMA
 
 RANGE_KEYS = ["consumer", "txid", "topic", "partition"]
@@ -150,28 +151,6 @@ def records_in_ranges(records: DataFrame, ranges: DataFrame, bin_size: int = DEF
     ).drop("_bin")
 
 
-def sequence_numbers(
-    df: DataFrame, keys: list[str], order: list[Column], block: Column, name: str = "seq"
-) -> DataFrame:
-    """Number rows 1, 2, ... within each key group in ``order``, without a per-key task.
-
-    ``block`` must be non-decreasing in ``order`` (e.g. ``offset div 4096`` or an
-    hour bucket of a timestamp).  Rows are counted per (key, block); a running sum
-    over that small table gives each block's starting number, and rows are then
-    numbered inside their own block only.  A hot key is thereby spread over many
-    tasks instead of landing in one.
-    """
-    b = df.withColumn("_blk", block)
-    gk = keys + ["_blk"]
-    counts = b.groupBy(*gk).agg(F.count(F.lit(1)).alias("_n"))
-    w_before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(*gk, F.coalesce(F.sum("_n").over(w_before), F.lit(0)).alias("_before"))
-    cond = [b[k].eqNullSafe(starts[k]) for k in gk]
-    j = b.join(starts, cond).select(b["*"], starts["_before"])
-    w_in = Window.partitionBy(*gk).orderBy(*order)
-    return j.withColumn(name, F.col("_before") + F.row_number().over(w_in)).drop("_blk", "_before")
-
-
 def assign_batches(lines: DataFrame, take: int = 3, block_rows: int = 1 << 16) -> DataFrame:
     """Cut each ordered log partition into consecutive batches of ``take`` rows.
 
@@ -179,8 +158,8 @@ def assign_batches(lines: DataFrame, take: int = 3, block_rows: int = 1 << 16) -
     """
     if take < 1:
         raise ValueError("take must be >= 1")
-    numbered = sequence_numbers(
-        lines, ["partition"], [F.col("offset")], F.floor(F.col("offset") / block_rows), "_k"
+    numbered = running_total(
+        lines, ["partition"], [F.col("offset")], F.floor(F.col("offset") / block_rows), name="_k"
     )
     return numbered.withColumn("txid", F.floor((F.col("_k") - 1) / take) + 1).drop("_k")
 
