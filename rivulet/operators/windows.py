@@ -55,8 +55,8 @@ def sliding_counts(
     Tick ``k`` is the end of slot ``k`` and sums slots ``k-n+1 .. k``.  Rows are
     emitted where the count is positive, plus one row with count 0 at the first
     tick after a key's count falls to zero.  The tick clock starts at the first
-    slot with data (``window_length_s`` is shorter while the window fills up) and
-    ends at the last slot with data: later ticks are not complete yet.  With
+    slot with data (``window_length_s`` is shorter while the window fills up)
+    and runs on, so a key's last window still drains to its zero row.  With
     ``group`` (e.g. one clock per feed) each group has its own clock.
     """
     n = window_slots(window_s, slide_s)
@@ -68,21 +68,12 @@ def sliding_counts(
     contrib = F.when(F.col("pos") < n, F.col("count")).otherwise(F.lit(0))
     if group:
         # One row per group: as small as the number of feeds.
-        bounds = slots.groupBy(*group).agg(F.min("slot").alias("_k0"), F.max("slot").alias("_k1"))
-        spread = spread.join(F.broadcast(bounds), group)
-        k0, k1 = F.col("_k0"), F.col("_k1")
+        starts = slots.groupBy(*group).agg(F.min("slot").alias("_k0"))
+        spread = spread.join(F.broadcast(starts), group)
     else:
-        lo, hi = slots.agg(F.min("slot"), F.max("slot")).first()
-        if lo is None:
-            lo, hi = 0, -1
-        k0, k1 = F.lit(lo), F.lit(hi)
-        spread = spread.withColumn("_k0", k0)
-        k0 = F.col("_k0")
-    ticks = (
-        spread.where(F.col("tick") <= k1)
-        .groupBy(*group, key, "tick", "_k0")
-        .agg(F.sum(contrib).cast("long").alias("count"))
-    )
+        lo = slots.agg(F.min("slot")).first()[0]
+        spread = spread.withColumn("_k0", F.lit(0 if lo is None else lo).cast("long"))
+    ticks = spread.groupBy(*group, key, "tick", "_k0").agg(F.sum(contrib).cast("long").alias("count"))
     length = F.least(F.lit(n).cast("long"), F.col("tick") - F.col("_k0") + 1) * slide_s
     return ticks.select(
         *group,

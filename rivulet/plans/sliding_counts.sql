@@ -13,6 +13,6 @@ sliding AS (
     SELECT c.word, c.tick,
            CAST(coalesce((SELECT sum(s.c) FROM slots s WHERE s.word = c.word AND s.slot BETWEEN c.tick - 2 AND c.tick), 0) AS BIGINT) AS count,
            CAST(least(3, c.tick - b.k0 + 1) * 3 AS BIGINT) AS window_length_s
-    FROM cand c, bounds b WHERE c.tick <= b.k1
+    FROM cand c, bounds b
 )
 SELECT word, make_timestamp((tick + 1) * 3000000) AS tick_end, count, window_length_s FROM sliding
