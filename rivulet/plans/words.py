@@ -92,12 +92,15 @@ def word_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return req.dropDuplicates(["request_id"])
 
 
-def term_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per words request, the sum of the stored counts of its tokens."""
-    req = word_requests(spark, data_dir)
+def request_totals(req: DataFrame, counts: DataFrame) -> DataFrame:
+    """Per request (request_id, args): the sum of the stored counts of its tokens.
+
+    A repeated token adds each time, an unknown one adds 0, and a request
+    without tokens (null args) totals 0.
+    """
     toks = req.select("request_id", F.explode(tokens("args")).alias("word"))
     summed = (
-        toks.join(word_counts(spark, data_dir), ["word"], "left")
+        toks.join(counts.select("word", "count"), ["word"], "left")
         .groupBy("request_id")
         .agg(F.sum(F.coalesce(F.col("count"), F.lit(0))).alias("total"))
     )
@@ -105,6 +108,11 @@ def term_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("request_id", F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total"))
 
 
+def term_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per words request, the sum of the stored counts of its tokens."""
+    return request_totals(word_requests(spark, data_dir), word_counts(spark, data_dir))
+
+
 def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested token's count over lines with ts <= the request time.
 
