@@ -7,7 +7,7 @@ VARIANT and fields are read from it by path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Whitespace allowed around a JSON text.
@@ -148,3 +148,74 @@ def page_view_columns(text: Column | str) -> list[Column]:
         page.alias("pagename"),
         (t.isNotNull() & page.isNotNull()).alias("readable"),
     ]
+
+
+def computed_once(columns: list[Column]) -> Column:
+    """Emit ``columns`` through a one-row generator.
+
+    A filter on generated columns cannot be pushed below the generator, so a
+    later ``where`` on an extracted field tests the stored value instead of
+    re-running the whole extraction inside the filter.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def with_api_event(df: DataFrame, text: str, cascade: bool = True, object_flag: str | None = None) -> DataFrame:
+    """Add user_id, app_session_id, event_id, event_type, event_time from ``text``.
+
+    Same rules as ``api_event_columns``, staged so each payload is parsed once:
+    one projection parses the text, the next reads each field from the parsed
+    value, the last applies the cascade.  Each stage references its input more
+    than once, so the optimizer keeps them apart instead of re-parsing per use.
+    ``object_flag`` names an optional boolean column: the text is a JSON object.
+    """
+    parsed = df.withColumn("_v", parse_object(F.col(text)))
+    flag = [F.col("_v").isNotNull().alias(object_flag)] if object_flag else []
+    fields = parsed.select(
+        "*",
+        *flag,
+        *[
+            (json_int(F.col("_v"), path) if kind == "int" else json_string(F.col("_v"), path)).alias(f"_f_{name}")
+            for name, path, kind in API_FIELDS
+        ],
+    ).drop("_v")
+    ok = F.lit(True)
+    out = []
+    for name, _, kind in API_FIELDS:
+        value = F.col(f"_f_{name}")
+        ok = (ok & value.isNotNull()) if cascade else value.isNotNull()
+        if kind == "int":
+            out.append(F.when(ok, value).otherwise(F.lit(-1)).alias(name))
+        elif name == "raw_time":
+            out.append(parse_epoch(F.when(ok, value)).alias("event_time"))
+        else:
+            out.append(F.when(ok, value).alias(name))
+    keep = [c for c in fields.columns if not c.startswith("_f_")]
+    return fields.select(*keep, computed_once(out))
+
+
+def with_event_type(df: DataFrame, text: str, name: str = "event_type") -> DataFrame:
+    """Add the top-level string ``eventType`` of ``text``, parsing it once."""
+    parsed = df.withColumn("_v", parse_object(F.col(text)))
+    out = parsed.select("*", computed_once([json_string(F.col("_v"), "$.eventType").alias(name)]))
+    return out.drop("_v")
+
+
+def with_page_view(df: DataFrame, text: str) -> DataFrame:
+    """Add time, userid, pagename and readable of a page-view payload, parsing once."""
+    parsed = df.withColumn("_v", parse_object(F.col(text)))
+    fields = parsed.select(
+        "*",
+        json_int(F.col("_v"), "$.time").alias("_t"),
+        json_string(F.col("_v"), "$.pagename").alias("_p"),
+        json_int(F.col("_v"), "$.userid").alias("_u"),
+    ).drop("_v")
+    return fields.select(
+        *[c for c in fields.columns if c not in ("_t", "_p", "_u")],
+        computed_once([
+            F.col("_t").cast("long").alias("time"),
+            F.coalesce(F.col("_u").cast("string"), F.lit("anonymous")).alias("userid"),
+            F.col("_p").alias("pagename"),
+            (F.col("_t").isNotNull() & F.col("_p").isNotNull()).alias("readable"),
+        ]),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.payload import event_type
+from rivulet.functions.payload import with_event_type
 from rivulet.operators import monitoring, state
 from rivulet.operators.counters import count_sum_sum, keyed_count, running_total
 from rivulet.plans.common import app_records, message_log, page_view_rows
@@ -25,10 +25,10 @@ def ranges(spark: SparkSession, data_dir: str, consumer: str | None = None) -> D
 
 
 def _consumer_records(spark: SparkSession, data_dir: str, consumer: str) -> DataFrame:
-    """Distinct log records of the consumer's topic(s)."""
+    """Distinct log record ids of the consumer's topic(s)."""
     topics = logpos.consumer_topic(ranges(spark, data_dir), consumer)
     log = message_log(spark, data_dir).join(F.broadcast(topics), ["topic"], "left_semi")
-    return distinct_records(log)
+    return distinct_records(log.select("topic", "partition", "offset"))
 
 
 def log_start_position(spark: SparkSession, data_dir: str, consumer: str = "api-ingest") -> DataFrame:
@@ -51,7 +51,7 @@ def log_backlog_cap(
 
 def log_replay_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log records of every recorded batch range, each attempt separately."""
-    recs = distinct_records(message_log(spark, data_dir)).select("topic", "partition", "offset", "value")
+    recs = distinct_records(message_log(spark, data_dir).select("topic", "partition", "offset", "value"))
     r = ranges(spark, data_dir).select(
         "consumer", "txid", "attempt", "topic", "partition", "start_offset", "next_offset"
     )
@@ -76,7 +76,7 @@ def batch_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         r.groupBy(*keys, "txid").agg(F.count_distinct("attempt").alias("_a"))
         .groupBy(*keys).agg(F.count_if(F.col("_a") > 1).alias("replayed_batches"))
     )
-    heads = distinct_records(message_log(spark, data_dir)).select("topic", "partition", "offset")
+    heads = distinct_records(message_log(spark, data_dir).select("topic", "partition", "offset"))
     per = meta.join(cov, keys, "left").join(replays, keys, "left")
     unread = (
         heads.join(per.select(*keys, "consumed_to"), ["topic", "partition"])
@@ -120,9 +120,8 @@ def batch_page_views(spark: SparkSession, data_dir: str, consumer: str = "view-c
 def _type_deltas(spark: SparkSession, data_dir: str, consumer: str = "api-ingest") -> DataFrame:
     """Per (txid, attempt, event_type): distinct records the attempt covered."""
     att = logpos.attempt_ranges(ranges(spark, data_dir, consumer))
-    recs = app_records(spark, data_dir).select(
-        "topic", "partition", "offset", event_type("event").alias("event_type")
-    )
+    recs = with_event_type(app_records(spark, data_dir, []).select("topic", "partition", "offset", "event"), "event")
+    recs = recs.drop("event")
     covered = logpos.records_in_ranges(recs, att)
     return covered.groupBy("txid", "attempt", "event_type").agg(F.count(F.lit(1)).alias("delta"))
 
@@ -145,7 +144,7 @@ def state_opaque(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative count of app-event records per extracted event type."""
-    recs = app_records(spark, data_dir).select(event_type("event").alias("event_type"))
+    recs = with_event_type(app_records(spark, data_dir, []).select("event"), "event").select("event_type")
     return keyed_count(recs, ["event_type"])
 
 
@@ -159,5 +158,7 @@ def fetch_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = distinct_records(message_log(spark, data_dir)).select("topic", "timestamp")
+    recs = distinct_records(
+        message_log(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    ).select("topic", "timestamp")
     return monitoring.throughput(recs)

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.payload import (
-    api_event_columns,
+    computed_once,
+    with_api_event,
+    with_event_type,
     decode_utf8,
-    event_type,
     key_value_map,
     parse_epoch,
     parse_object,
@@ -28,6 +29,7 @@ from rivulet.sources.log import effective_ranges, records_in_ranges
 from rivulet.sources.tables import APP_EVENTS, distinct_records, read_table
 
 LOG_ORDER = ["timestamp", "partition", "offset"]
+API_COLUMNS = ["user_id", "app_session_id", "event_id", "event_type", "event_time"]
 
 
 def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     sink does not hold yet, with its event type."""
     sink = read_table(spark, data_dir, "ingested_events")
     new = anti_join(app_payloads(spark, data_dir), sink, ["event_object"])
-    return new.select("event_object", event_type("event_object").alias("event_type"))
+    return with_event_type(new, "event_object").select("event_object", "event_type")
 
 
 def ingest_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +49,9 @@ def ingest_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def api_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted API events of all distinct app-events records with a payload."""
-    recs = app_records(spark, data_dir)
-    return recs.select("partition", "offset", "timestamp", *api_event_columns("event"), "event")
+    recs = app_records(spark, data_dir, ["timestamp"]).select("partition", "offset", "timestamp", "event")
+    ev = with_api_event(recs, "event")
+    return ev.select("partition", "offset", "timestamp", *API_COLUMNS, "event")
 
 
 def ingest_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,10 +77,10 @@ def ingest_first_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     ranges = effective_ranges(
         read_table(spark, data_dir, "batch_ranges").where(F.col("consumer") == "api-ingest"), "last"
     ).select("txid", "topic", "partition", "start_offset", "next_offset")
-    recs = app_records(spark, data_dir).select("topic", "partition", "offset", "event")
+    recs = app_records(spark, data_dir, []).select("topic", "partition", "offset", "event")
     inb = records_in_ranges(recs, ranges)
     per_batch = inb.select("txid", F.col("event").alias("event_object")).distinct()
-    return per_batch.select("txid", "event_object", event_type("event_object").alias("event_type"))
+    return with_event_type(per_batch, "event_object").select("txid", "event_object", "event_type")
 
 
 def latest_sink_rows(sink: DataFrame) -> DataFrame:
@@ -89,9 +92,7 @@ def latest_sink_rows(sink: DataFrame) -> DataFrame:
 
 def sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw-event sink table after merging in the newly ingested payloads."""
-    new = app_payloads(spark, data_dir).select(
-        "event_object", event_type("event_object").alias("event_type")
-    )
+    new = with_event_type(app_payloads(spark, data_dir), "event_object")
     old = latest_sink_rows(read_table(spark, data_dir, "ingested_events"))
     return upsert(old, new, ["event_object"])
 
@@ -108,13 +109,14 @@ def keyed_table_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct log record's payload as text (U+FFFD for invalid bytes)."""
-    recs = distinct_records(message_log(spark, data_dir))
+    recs = distinct_records(message_log(spark, data_dir).select("topic", "partition", "offset", "value"))
     return recs.select("topic", "partition", "offset", decode_utf8("value").alias("str"))
 
 
 def decode_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and payload of each record as a one-entry map, or the plain payload."""
-    recs = distinct_records(message_log(spark, data_dir)).where(F.col("value").isNotNull())
+    log = message_log(spark, data_dir).where(F.col("value").isNotNull())
+    recs = distinct_records(log.select("topic", "partition", "offset", "key", "value"))
     out = recs.select(
         "topic", "partition", "offset",
         decode_utf8("key").alias("key_str"), decode_utf8("value").alias("str"),
@@ -123,13 +125,13 @@ def decode_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = app_records(spark, data_dir)
+    recs = app_records(spark, data_dir, [])
     return recs.select("partition", "offset", user_id("event").alias("userid"), "event")
 
 
 def extract_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = app_records(spark, data_dir)
-    return recs.select("partition", "offset", event_type("event").alias("event_type"), "event")
+    recs = app_records(spark, data_dir, []).select("partition", "offset", "event")
+    return with_event_type(recs, "event").select("partition", "offset", "event_type", "event")
 
 
 def extract_api_event(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,10 +140,10 @@ def extract_api_event(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded ``/Date(n)/`` text of app events as a timestamp."""
-    recs = app_records(spark, data_dir)
-    raw = json_string(parse_object(F.col("event")), "$.timestamp")
-    out = recs.select("partition", "offset", raw.alias("raw")).where(F.col("raw").isNotNull())
-    return out.withColumn("event_time", parse_epoch("raw"))
+    recs = app_records(spark, data_dir, []).select("partition", "offset", "event")
+    parsed = recs.withColumn("_v", parse_object(F.col("event")))
+    raw = parsed.select("partition", "offset", json_string(F.col("_v"), "$.timestamp").alias("raw"))
+    return raw.where(F.col("raw").isNotNull()).withColumn("event_time", parse_epoch("raw"))
 
 
 def project_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +159,8 @@ def drop_null_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """App-event records that cannot be fully extracted, with the reason."""
-    recs = topic_records(spark, data_dir, APP_EVENTS)
-    ev = recs.select("partition", "offset", "value", "event", *api_event_columns("event"),
-                     parse_object(F.col("event")).isNotNull().alias("is_object"))
+    recs = topic_records(spark, data_dir, APP_EVENTS, ["value"]).select("partition", "offset", "value", "event")
+    ev = with_api_event(recs, "event", object_flag="is_object")
     incomplete = (
         (F.col("user_id") == -1) | (F.col("event_id") == -1) | F.col("app_session_id").isNull()
         | F.col("event_type").isNull() | F.col("event_time").isNull()
@@ -169,13 +170,13 @@ def payload_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.col("is_object"), "not_json")
         .when(incomplete, "incomplete")
     )
-    out = ev.select("partition", "offset", reason.alias("reason"), F.col("event").alias("payload"))
+    out = ev.select("partition", "offset", computed_once([reason.alias("reason"), F.col("event").alias("payload")]))
     return out.where(F.col("reason").isNotNull())
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: records read, parse failures, and payloads repeated by producers."""
-    recs = distinct_records(message_log(spark, data_dir)).select(
+    recs = distinct_records(message_log(spark, data_dir).select("topic", "partition", "offset", "value")).select(
         "topic", "value", decode_utf8("value").alias("event")
     )
     failed = F.col("value").isNull() | parse_object(F.col("event")).isNull()

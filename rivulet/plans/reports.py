@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.payload import decode_utf8, event_type
+from rivulet.functions.payload import decode_utf8, with_event_type
 from rivulet.operators import counters, ranking, windows
 from rivulet.plans.common import app_records, page_view_rows, topic_records
 from rivulet.sources.tables import APP_EVENTS
@@ -15,7 +15,7 @@ DAY_S = 86400
 
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per UTC day, from mergeable HLL sketches (2^13 registers)."""
-    recs = topic_records(spark, data_dir, APP_EVENTS).where(F.col("key").isNotNull())
+    recs = topic_records(spark, data_dir, APP_EVENTS, ["timestamp", "key"]).where(F.col("key").isNotNull())
     users = recs.select(
         F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / DAY_S).cast("int")).alias("day"),
         decode_utf8("key").alias("user"),
@@ -31,7 +31,7 @@ def approx_page_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nth_previous_gap(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Seconds since each user's n-th most recent message, this one included."""
-    recs = topic_records(spark, data_dir, APP_EVENTS).where(F.col("key").isNotNull()).select(
+    recs = topic_records(spark, data_dir, APP_EVENTS, ["timestamp", "key"]).where(F.col("key").isNotNull()).select(
         decode_utf8("key").alias("key_str"), "partition", "offset", "timestamp"
     )
     start = recs.agg(F.min("timestamp")).first()[0]
@@ -50,7 +50,7 @@ def _trending(rows: DataFrame, key: str, n: int = 10, window_s: int = 300, slide
 
 def trending_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every minute, the top 10 event types over the last five minutes."""
-    recs = app_records(spark, data_dir).select("timestamp", event_type("event").alias("event_type"))
+    recs = with_event_type(app_records(spark, data_dir, ["timestamp"]).select("timestamp", "event"), "event")
     return _trending(recs.where(F.col("event_type").isNotNull()), "event_type")
 
 

@@ -84,7 +84,7 @@ def user_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user key: the first payload in log order, folded by user code (first wins)."""
-    recs = topic_records(spark, data_dir, APP_EVENTS).where(
+    recs = topic_records(spark, data_dir, APP_EVENTS, ["timestamp", "key", "value"]).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     ).select(decode_utf8("key").alias("key_str"), "timestamp", "partition", "offset", "event")
     order = ["timestamp", "partition", "offset"]
@@ -112,7 +112,9 @@ def user_batch_processor(spark: SparkSession, data_dir: str, consumer: str = "ap
     that sees each (txid, partition) chunk and then the batch's partial results."""
     r = read_table(spark, data_dir, "batch_ranges").where(F.col("consumer") == consumer)
     last = logpos.effective_ranges(r, "last").select("txid", "topic", "partition", "start_offset", "next_offset")
-    recs = topic_records(spark, data_dir, APP_EVENTS).select("topic", "partition", "offset", "timestamp", "value")
+    recs = topic_records(spark, data_dir, APP_EVENTS, ["timestamp", "value"]).select(
+        "topic", "partition", "offset", "timestamp", "value"
+    )
     rows = logpos.records_in_ranges(recs, last).select("txid", "partition", "timestamp", "value")
     partial = T.StructType([
         T.StructField("n", T.LongType()), T.StructField("tomb", T.LongType()),

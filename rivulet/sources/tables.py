@@ -31,10 +31,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def distinct_records(log: DataFrame) -> DataFrame:
     """Collapse whole repeated records (an overlapping export) to one.
 
-    Two rows with the same (topic, partition, offset) are copies of one record,
-    so only those three columns are shuffled on.
+    Rows with the same (topic, partition, offset) are whole copies of one
+    record, so a plain ``distinct`` over the selected columns is exact.  It runs
+    as a hash aggregate keyed on those columns, where ``dropDuplicates`` on the
+    id alone would carry the binary payload through a sort-based ``first()``.
+    Select the columns a job needs before calling this, so only they are
+    shuffled; the id columns must be among them.
     """
-    return log.dropDuplicates(RECORD_ID)
+    missing = [c for c in RECORD_ID if c not in log.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    return log.distinct()
 
 
 def app_events(log: DataFrame) -> DataFrame:
