@@ -142,7 +142,7 @@ def parse_epoch_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded ``/Date(n)/`` text of app events as a timestamp."""
     recs = app_records(spark, data_dir, []).select("partition", "offset", "event")
     parsed = recs.withColumn("_v", parse_object(F.col("event")))
-    raw = parsed.select("partition", "offset", json_string(F.col("_v"), "$.timestamp").alias("raw"))
+    raw = parsed.select("partition", "offset", computed_once([json_string(F.col("_v"), "$.timestamp").alias("raw")]))
     return raw.where(F.col("raw").isNotNull()).withColumn("event_time", parse_epoch("raw"))
 
 

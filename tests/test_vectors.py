@@ -1,5 +1,6 @@
-"""Small hand-built inputs with known answers, including the classic sequences
-that the original windowing and ranking code was tested with."""
+"""Small hand-built inputs with known answers: sliding-window and n-th-mark
+sequences, ranking cases, payload variants, batched words, reach, the join and
+replayed state."""
 
 import datetime as dt
 
