@@ -68,3 +68,31 @@ def test_state_tables_batch_by_batch_with_restart(spark, small_dir, scratch):
         else:
             want = batches.state_opaque(spark, small_dir)
             assert _same(final.select("event_type", "count", "prev_count", "txid"), want)
+
+
+def test_single_join_stream_equals_batch(spark, small_dir, scratch):
+    import datetime as dt
+
+    from rivulet.plans import joins as join_jobs
+    from rivulet.streaming.join import single_join_stream
+
+    g = read_table(spark, small_dir, "gender_feed")
+    a = read_table(spark, small_dir, "age_feed")
+    g.write.parquet(f"{scratch}/gender/part=0")
+    a.write.parquet(f"{scratch}/age/part=0")
+    gs = spark.readStream.schema(g.schema).parquet(f"{scratch}/gender")
+    as_ = spark.readStream.schema(a.schema).parquet(f"{scratch}/age")
+    args = (f"{scratch}/joined", f"{scratch}/rejects", f"{scratch}/ckpt")
+    single_join_stream(spark, gs, as_, *args)
+    # A later row on each feed moves the watermark past every real id (made up for the test).
+    late = dt.datetime(2100, 1, 1)
+    spark.createDataFrame([(-1, "x", late)], g.schema).write.parquet(f"{scratch}/gender/part=1")
+    spark.createDataFrame([(-1, 1, late)], a.schema).write.parquet(f"{scratch}/age/part=1")
+    gs = spark.readStream.schema(g.schema).parquet(f"{scratch}/gender")
+    as_ = spark.readStream.schema(a.schema).parquet(f"{scratch}/age")
+    single_join_stream(spark, gs, as_, *args)
+    joined = spark.read.schema("id long, gender string, age int, batch long").parquet(f"{scratch}/joined")
+    rejects = spark.read.schema("id long, reason string, gender_rows long, age_rows long, batch long").parquet(f"{scratch}/rejects")
+    assert joined.groupBy("id").count().where("count > 1").count() == 0
+    assert _same(joined.drop("batch"), join_jobs.single_join(spark, small_dir))
+    assert _same(rejects.drop("batch"), join_jobs.single_join_rejects(spark, small_dir))
