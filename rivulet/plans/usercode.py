@@ -17,7 +17,7 @@ from rivulet.functions.payload import decode_utf8
 from rivulet.plans.common import message_log, topic_records
 from rivulet.plans.words import lines
 from rivulet.sources import log as logpos
-from rivulet.sources.tables import APP_EVENTS, read_table
+from rivulet.sources.tables import APP_EVENTS, distinct_copies, read_table
 
 HOUR_US = 3600 * 1_000_000
 
@@ -39,7 +39,7 @@ def split_on_spaces(row: dict):
 
 def user_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line followed by one row per token, produced by a Python splitter."""
-    src = lines(spark, data_dir).select("line_id", "source", "ts", "sentence")
+    src = lines(spark, data_dir, ["source", "ts", "sentence"]).select("line_id", "source", "ts", "sentence")
     fields = T.StructType([T.StructField("pos", T.IntegerType()), T.StructField("word", T.StringType())])
     return user.table_function(src, split_on_spaces, fields)
 
@@ -67,10 +67,10 @@ def user_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: share events and follow events, summed by a user combiner."""
-    shares = read_table(spark, data_dir, "item_shares").dropDuplicates(["share_id"]).select(
+    shares = distinct_copies(read_table(spark, data_dir, "item_shares"), ["share_id"], ["sharer"]).select(
         F.col("sharer").alias("user"), F.lit(1).alias("s"), F.lit(0).alias("f")
     )
-    follows = read_table(spark, data_dir, "follower_edges").dropDuplicates().select(
+    follows = read_table(spark, data_dir, "follower_edges").distinct().select(
         F.col("user_name").alias("user"), F.lit(0).alias("s"), F.lit(1).alias("f")
     )
     rows = shares.unionByName(follows)

@@ -9,15 +9,18 @@ from rivulet.functions.text import tokens
 from rivulet.operators import counters, ranking, windows
 from rivulet.operators.dedup import latest_per_key
 from rivulet.sources.log import assign_batches as cut_batches
-from rivulet.sources.tables import read_table
+from rivulet.sources.tables import distinct_copies, read_table
 
 FEEDS = ["wire-a", "wire-b", "ticker"]
 HOUR_S = 3600
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines of all feeds; whole repeated rows (same line_id) collapse to one."""
-    return read_table(spark, data_dir, "sentence_log").dropDuplicates(["line_id"])
+def lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Lines of all feeds; whole repeated rows (same line_id) collapse to one.
+
+    ``columns`` (default: all) are kept next to line_id.
+    """
+    return distinct_copies(read_table(spark, data_dir, "sentence_log"), ["line_id"], columns)
 
 
 def occurrences(df: DataFrame, empty: str = "drop_trailing") -> DataFrame:
@@ -31,7 +34,7 @@ def _hour(ts: str = "ts"):
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    occ = occurrences(lines(spark, data_dir).select("line_id", "sentence"))
+    occ = occurrences(lines(spark, data_dir, ["sentence"]))
     return counters.keyed_count(occ, ["word"])
 
 
@@ -42,7 +45,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every occurrence, the count of that word so far (by ts, line_id, pos)."""
-    occ = occurrences(lines(spark, data_dir).select("line_id", "ts", "sentence"))
+    occ = occurrences(lines(spark, data_dir, ["ts", "sentence"]))
     run = counters.running_total(
         occ, ["word"], [F.col("ts"), F.col("line_id"), F.col("pos")], _hour(), name="count"
     )
@@ -50,7 +53,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, data_dir: str, empty: str = "drop_trailing") -> DataFrame:
-    occ = occurrences(lines(spark, data_dir).select("line_id", "sentence"), empty)
+    occ = occurrences(lines(spark, data_dir, ["sentence"]), empty)
     return occ.select("line_id", "pos", "word")
 
 
@@ -65,12 +68,12 @@ def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_batches(spark: SparkSession, data_dir: str, take: int = 3) -> DataFrame:
-    lns = lines(spark, data_dir).select("partition", "offset", "line_id")
+    lns = lines(spark, data_dir, ["partition", "offset"])
     return cut_batches(lns, take).select("partition", "offset", "line_id", "txid")
 
 
 def _batched_occurrences(spark: SparkSession, data_dir: str, take: int = 3) -> DataFrame:
-    lns = lines(spark, data_dir).select("partition", "offset", "line_id", "sentence")
+    lns = lines(spark, data_dir, ["partition", "offset", "sentence"])
     return occurrences(cut_batches(lns, take)).select("txid", "word")
 
 
@@ -89,7 +92,7 @@ def bucket_histogram(spark: SparkSession, data_dir: str, size: int = 10) -> Data
 
 def word_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     req = read_table(spark, data_dir, "lookup_requests").where(F.col("function") == "words")
-    return req.dropDuplicates(["request_id"])
+    return distinct_copies(req, ["request_id"])
 
 
 def request_totals(req: DataFrame, counts: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     toks = req.select(
         "request_id", "requested_at", F.posexplode(tokens("args")).alias("pos", "word")
     ).withColumn("_h", _hour("requested_at"))
-    occ = occurrences(lines(spark, data_dir).select("line_id", "ts", "sentence"))
+    occ = occurrences(lines(spark, data_dir, ["ts", "sentence"]))
     fine = occ.groupBy("word", "ts").agg(F.count(F.lit(1)).alias("_n")).withColumn("_h", _hour())
     hourly = fine.groupBy("word", "_h").agg(F.sum("_n").alias("_hn"))
     before = (
@@ -147,7 +150,7 @@ def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_slots(spark: SparkSession, data_dir: str, slide_s: int = 3, by_feed: bool = False) -> DataFrame:
-    occ = occurrences(lines(spark, data_dir).select("line_id", "source", "ts", "sentence"))
+    occ = occurrences(lines(spark, data_dir, ["source", "ts", "sentence"]))
     if not by_feed:
         return windows.slot_counts(occ, "word", "ts", slide_s)
     return (

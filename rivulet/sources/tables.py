@@ -52,3 +52,14 @@ def app_events(log: DataFrame) -> DataFrame:
 def page_views(log: DataFrame) -> DataFrame:
     """Records of the page-views topic."""
     return log.where(log.topic == PAGE_VIEWS)
+
+
+def distinct_copies(df: DataFrame, id_cols: list[str], columns: list[str] | None = None) -> DataFrame:
+    """Collapse rows repeated whole, for tables where rows sharing ``id_cols`` are copies.
+
+    Keeps ``columns`` (default: all) next to the id and runs a hash-aggregated
+    ``distinct`` over them, which is exact under that guarantee.
+    """
+    if columns is not None:
+        df = df.select(*id_cols, *[c for c in columns if c not in id_cols])
+    return df.distinct()
