@@ -174,27 +174,38 @@ def batch_processor(
 ) -> DataFrame:
     """Run user code over all rows of each batch, emitting after its last row.
 
-    ``process`` sees one chunk (``batch`` + ``chunk`` columns, e.g. one log
-    partition of one txid) and returns partial rows; ``finish`` sees all partial
-    rows of a batch and returns its output rows.
+    ``process`` sees the rows of one chunk (one value of ``batch`` + ``chunk``,
+    e.g. one log partition of one txid) and returns partial rows; ``finish``
+    sees all partial rows of one batch and returns its output rows.  Rows are
+    hash-partitioned and sorted so that many chunks share one Python call and
+    no batch is ever gathered whole: only its partial rows are.
     """
     b_fields = [df.schema[c] for c in batch]
     p_schema = T.StructType(b_fields + list(partial_schema.fields))
     o_schema = T.StructType(b_fields + list(out_schema.fields))
     p_names = [f.name for f in partial_schema.fields]
     o_names = [f.name for f in out_schema.fields]
-
-    def run_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = process(pdf)
-        for c in batch:
-            out[c] = pdf[c].iloc[0]
-        return out[batch + p_names]
-
-    def run_batch(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = finish(pdf)
-        for c in batch:
-            out[c] = pdf[c].iloc[0]
-        return out[batch + o_names]
-
-    parts = df.groupBy(*batch, *chunk).applyInPandas(run_chunk, p_schema)
-    return parts.groupBy(*batch).applyInPandas(run_batch, o_schema)
+    chunk_keys = batch + chunk
+
+    def each_group(pdf: pd.DataFrame, keys: list[str], fn, names: list[str]) -> pd.DataFrame:
+        outs = []
+        for _, g in pdf.groupby(keys, sort=False, dropna=False):
+            g = g.reset_index(drop=True)
+            out = fn(g)
+            for c in batch:
+                out[c] = g[c].iloc[0]
+            outs.append(out[batch + names])
+        return _nulls_as_none(pd.concat(outs, ignore_index=True), batch)
+
+    def run_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in _complete_groups(batches, chunk_keys):
+            yield each_group(groups, chunk_keys, process, p_names)
+
+    def run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for groups in _complete_groups(batches, batch):
+            yield each_group(groups, batch, finish, o_names)
+
+    rows = df.repartition(*chunk_keys).sortWithinPartitions(*chunk_keys)
+    parts = rows.mapInPandas(run_chunks, p_schema)
+    parts = parts.repartition(*batch).sortWithinPartitions(*batch)
+    return parts.mapInPandas(run_batches, o_schema)

@@ -49,6 +49,7 @@ def sliding_counts(
     window_s: int = 9,
     slide_s: int = 3,
     group: list[str] | None = None,
+    first_slot: int | None = None,
 ) -> DataFrame:
     """Count per key over the trailing ``n = window div slide`` slots at every tick.
 
@@ -58,6 +59,8 @@ def sliding_counts(
     slot with data (``window_length_s`` is shorter while the window fills up)
     and runs on, so a key's last window still drains to its zero row.  With
     ``group`` (e.g. one clock per feed) each group has its own clock.
+    ``first_slot`` fixes the clock's start (for incremental runs over part of
+    the slots).
     """
     n = window_slots(window_s, slide_s)
     group = group or []
@@ -71,7 +74,7 @@ def sliding_counts(
         starts = slots.groupBy(*group).agg(F.min("slot").alias("_k0"))
         spread = spread.join(F.broadcast(starts), group)
     else:
-        lo = slots.agg(F.min("slot")).first()[0]
+        lo = first_slot if first_slot is not None else slots.agg(F.min("slot")).first()[0]
         spread = spread.withColumn("_k0", F.lit(0 if lo is None else lo).cast("long"))
     ticks = spread.groupBy(*group, key, "tick", "_k0").agg(F.sum(contrib).cast("long").alias("count"))
     length = F.least(F.lit(n).cast("long"), F.col("tick") - F.col("_k0") + 1) * slide_s

@@ -96,3 +96,33 @@ def test_single_join_stream_equals_batch(spark, small_dir, scratch):
     assert joined.groupBy("id").count().where("count > 1").count() == 0
     assert _same(joined.drop("batch"), join_jobs.single_join(spark, small_dir))
     assert _same(rejects.drop("batch"), join_jobs.single_join_rejects(spark, small_dir))
+
+
+def test_sliding_counts_stream_emits_complete_ticks(spark, small_dir, scratch):
+    import datetime as dt
+
+    from rivulet.functions.text import tokens
+    from rivulet.streaming.windows import sliding_count_stream
+
+    lines = read_table(spark, small_dir, "sentence_log")
+    schema = lines.schema
+    top = lines.agg(F.max("offset")).first()[0]
+    path = f"{scratch}/lines"
+    stage_slices(lines, path, "offset", top // 2 + 1, 0, 1, files_per_slice=2)
+
+    def run():
+        src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+        occ = src.dropDuplicates(["line_id"]).select("ts", F.explode(tokens("sentence")).alias("word"))
+        sliding_count_stream(spark, occ, "word", "ts", f"{scratch}/out", f"{scratch}/ckpt", lateness="1 day")
+
+    run()
+    # A line far later closes every real window (made up for the test).
+    late = dt.datetime(2100, 1, 1)
+    spark.createDataFrame([(-1, "x", 0, -1, late, "zzsentinel")], schema).write.parquet(f"{path}/slice=late")
+    spark.createDataFrame([(-2, "x", 0, -2, late + dt.timedelta(days=2), "zzsentinel")], schema).write.parquet(f"{path}/slice=later")
+    run()
+    ticks = spark.read.parquet(f"{scratch}/out/ticks").where(F.col("word") != "zzsentinel").drop("batch")
+    assert ticks.groupBy("word", "tick_end").count().where("count > 1").count() == 0
+    assert _same(ticks, words.sliding_counts(spark, small_dir))
+    top = spark.read.parquet(f"{scratch}/out/top").where(F.col("word") != "zzsentinel").drop("batch")
+    assert _same(top, words.trending_words(spark, small_dir))
