@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import tokens
-from rivulet.operators.dedup import latest_per_key
+from rivulet.streaming import counts
+from rivulet.streaming.counts import count_stream
 
 LINE_SCHEMA = "line_id long, source string, partition int, offset long, ts timestamp, sentence string"
 
@@ -16,10 +17,8 @@ def word_count_stream(
 ) -> None:
     """Count words of a folder of text lines as a stream, until everything is read.
 
-    Counts live in the query's state store, so they survive restarts from the
-    checkpoint.  Each micro-batch writes the words whose counts changed (update
-    mode) to its own folder; a replayed batch rewrites the same folder.  Whole
-    repeated lines (same line_id) count once.
+    Whole repeated lines (same line_id) count once; counts survive restarts and
+    each micro-batch writes the words whose counts changed.
     """
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
@@ -27,22 +26,9 @@ def word_count_stream(
         .parquet(lines_path)
     )
     words = lines.dropDuplicates(["line_id"]).select(F.explode(tokens("sentence")).alias("word"))
-    counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
-
-    q = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write_updates)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    count_stream(words, ["word"], sink, checkpoint)
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
     """The latest count of every word from the per-batch updates."""
-    updates = spark.read.schema("word string, count long, batch long").parquet(sink)
-    return latest_per_key(updates, ["word"], [F.col("batch")], ["count"])
+    return counts.current_counts(spark, sink, "word string", ["word"])

@@ -126,3 +126,60 @@ def test_sliding_counts_stream_emits_complete_ticks(spark, small_dir, scratch):
     assert _same(ticks, words.sliding_counts(spark, small_dir))
     top = spark.read.parquet(f"{scratch}/out/top").where(F.col("word") != "zzsentinel").drop("batch")
     assert _same(top, words.trending_words(spark, small_dir))
+
+
+def test_event_type_counts_stream(spark, small_dir, scratch):
+    from rivulet.functions.payload import decode_utf8, with_event_type
+    from rivulet.sources.log import read_log_stream
+    from rivulet.streaming.counts import count_stream, current_counts
+
+    log = message_log(spark, small_dir)
+    top = log.agg(F.max("offset")).first()[0]
+    path = f"{scratch}/log"
+    stage_slices(log, path, "offset", top // 4 + 1, 0, 3, files_per_slice=1)
+
+    def run():
+        s = read_log_stream(spark, path, "app-events", max_files_per_trigger=1)
+        s = s.dropDuplicates(["topic", "partition", "offset"]).where(F.col("value").isNotNull())
+        typed = with_event_type(s.withColumn("event", decode_utf8("value")), "event").select("event_type")
+        count_stream(typed, ["event_type"], f"{scratch}/counts", f"{scratch}/ckpt")
+
+    run()
+    got = current_counts(spark, f"{scratch}/counts", "event_type string", ["event_type"])
+    assert _same(got, batches.event_type_counts(spark, small_dir))
+
+
+def test_versioned_upsert_commits_once(spark, small_dir, scratch):
+    from rivulet.functions.payload import with_event_type
+    from rivulet.plans.common import app_payloads
+    from rivulet.sinks import versioned
+
+    table = f"{scratch}/sink"
+    initial = ingest.latest_sink_rows(read_table(spark, small_dir, "ingested_events"))
+    new = with_event_type(app_payloads(spark, small_dir), "event_object")
+    versioned.merge_into(spark, table, new, ["event_object"], initial)
+    first = versioned.read_current(spark, table)
+    assert _same(first, ingest.sink_upsert(spark, small_dir))
+    versioned.merge_into(spark, table, new, ["event_object"])
+    assert _same(versioned.read_current(spark, table), first)
+    broken = new.withColumn("event_type", F.raise_error(F.lit("write fails")).cast("string"))
+    try:
+        versioned.merge_into(spark, table, broken, ["event_object"])
+    except Exception:
+        pass
+    assert versioned.committed_versions(spark, table) == [0, 1]
+    assert _same(versioned.read_current(spark, table), first)
+
+
+def test_global_count_store_skips_stored_txids(spark, small_dir, scratch):
+    from rivulet.sources import log as logpos
+
+    r = batches.ranges(spark, small_dir, "api-ingest")
+    att = logpos.attempt_ranges(r)
+    recs = message_log(spark, small_dir).where(F.col("topic") == "app-events").select("topic", "partition", "offset").distinct()
+    per = logpos.records_in_ranges(recs, att).groupBy("txid", "attempt").agg(F.count(F.lit(1)).alias("delta"))
+    deltas = per.withColumn("key", F.lit("total"))
+    final = run_batches(spark, deltas, "key", "string", "transactional", f"{scratch}/total")
+    want = batches.global_count(spark, small_dir).orderBy(F.col("txid").desc()).first()
+    got = final.first()
+    assert (got["count"], got.txid) == (want.total, want.txid)
