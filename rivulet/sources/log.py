@@ -16,7 +16,6 @@ from rivulet.operators.counters import running_total
 from rivulet.sources.tables import LOG_SCHEMA
 
 RANGE_KEYS = ["consumer", "txid", "topic", "partition"]
-DEFAULT_BIN = 256
 
 
 def saved_offsets(ranges: DataFrame, consumer: str | None = None) -> DataFrame:
@@ -125,13 +124,34 @@ def attempt_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
-def records_in_ranges(records: DataFrame, ranges: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
+def bin_size_for(ranges: DataFrame, floor: int = 64, cap: int = 1 << 24) -> int:
+    """A bin width near the mean range length, as a power of two.
+
+    Then a range spans about two bins and a bin meets about two ranges per
+    consumer and attempt, whatever the batch size is.  Only one number, from the
+    small bookkeeping table, reaches the driver.
+    """
+    mean = ranges.where(F.col("next_offset") > F.col("start_offset")).agg(
+        F.avg(F.col("next_offset") - F.col("start_offset"))
+    ).first()[0]
+    if mean is None:
+        return floor
+    size = floor
+    while size < mean and size < cap:
+        size *= 2
+    return size
+
+
+def records_in_ranges(records: DataFrame, ranges: DataFrame, bin_size: int | None = None) -> DataFrame:
     """Pair each record with every range of its topic and partition that holds it.
 
     ``start_offset <= offset < next_offset``; empty ranges match nothing.  Ranges
     are expanded to the offset bins they touch and joined on
-    (topic, partition, bin), then the exact bounds are checked.
+    (topic, partition, bin), then the exact bounds are checked.  The bin width
+    defaults to ``bin_size_for(ranges)``.
     """
+    if bin_size is None:
+        bin_size = bin_size_for(ranges)
     rb = (
         ranges.where(F.col("next_offset") > F.col("start_offset"))
         .withColumn(
