@@ -330,3 +330,23 @@ def test_state_incremental_matches_replay(spark):
             # The replay of txid 2 no longer touches j, so j rolls back to txid 1.
             assert got == {"k": (7, 2), "j": (2, 3)}
             assert {r.key: r.prev_count for r in s.collect()} == {"k": 3, "j": 1}
+
+
+@pytest.mark.parametrize("threshold", [1, 3, 6, 1000])
+def test_reach_heavy_sharer_split_is_exact(spark, mid_dir, threshold):
+    from rivulet.plans import lookups
+
+    shares = lookups._shares(spark, mid_dir)
+    follows = lookups._follows(spark, mid_dir)
+    items = shares.select("item").distinct()
+    plain = graph.two_hop(items, shares, follows).groupBy("item").agg(F.count_distinct("follower").alias("reach"))
+    split = graph.reach_per_item(items, shares, follows, heavy=8, min_heavy_followers=threshold * 20)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+
+
+def test_reach_example_with_heavy_sharers(spark):
+    shares = spark.createDataFrame([(i, s) for i, ss in SHARERS.items() for s in ss.split()], "item string, sharer string")
+    follows = spark.createDataFrame([(s, f) for s, fs in FOLLOWERS.items() for f in fs.split()], "sharer string, follower string")
+    items = spark.createDataFrame([("item1",), ("item2",), ("item3",), ("unknown",)], "item string")
+    got = {r.item: r.reach for r in graph.reach_per_item(items, shares, follows, heavy=3, min_heavy_followers=5).collect()}
+    assert got == {"item1": 16, "item2": 14, "item3": 7}
