@@ -119,33 +119,29 @@ def term_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested token's count over lines with ts <= the request time.
 
-    An as-of lookup done without a per-word task: occurrences are counted per
-    (word, ts) and per (word, hour); a request reads the hours before its own
-    from the small per-hour table and only its own hour from the fine table.
+    An as-of lookup without a per-word task or a request x history join:
+    request tokens are merged into their word's timeline as rows worth 0,
+    ordered after occurrences at the same instant, and the block-wise running
+    total of the timeline is read off at each request row.
     """
     req = word_requests(spark, data_dir)
     toks = req.select(
-        "request_id", "requested_at", F.posexplode(tokens("args")).alias("pos", "word")
-    ).withColumn("_h", _hour("requested_at"))
+        "request_id", F.col("requested_at").alias("ts"), F.posexplode(tokens("args")).alias("pos", "word")
+    )
     occ = occurrences(lines(spark, data_dir, ["ts", "sentence"]))
-    fine = occ.groupBy("word", "ts").agg(F.count(F.lit(1)).alias("_n")).withColumn("_h", _hour())
-    hourly = fine.groupBy("word", "_h").agg(F.sum("_n").alias("_hn"))
-    before = (
-        toks.join(hourly.withColumnRenamed("_h", "_oh"), ["word"])
-        .where(F.col("_oh") < F.col("_h"))
-        .groupBy("request_id", "pos")
-        .agg(F.sum("_hn").alias("_before"))
+    per_instant = occ.groupBy("word", "ts").agg(F.count(F.lit(1)).alias("_n"))
+    timeline = per_instant.select(
+        "word", "ts", "_n", F.lit(0).alias("_kind"),
+        F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("int").alias("pos"),
+    ).unionByName(
+        toks.select("word", "ts", F.lit(0).cast("long").alias("_n"), F.lit(1).alias("_kind"), "request_id", "pos")
     )
-    within = (
-        toks.join(fine, ["word", "_h"])
-        .where(F.col("ts") <= F.col("requested_at"))
-        .groupBy("request_id", "pos")
-        .agg(F.sum("_n").alias("_within"))
+    run = counters.running_total(
+        timeline, ["word"], [F.col("ts"), F.col("_kind")], _hour(), F.col("_n"), "_count"
     )
-    out = toks.join(before, ["request_id", "pos"], "left").join(within, ["request_id", "pos"], "left")
-    total = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
-    return out.select(
-        "request_id", "pos", "word", F.when(total > 0, total).cast("long").alias("count")
+    answers = run.where(F.col("_kind") == 1)
+    return answers.select(
+        "request_id", "pos", "word", F.when(F.col("_count") > 0, F.col("_count")).cast("long").alias("count")
     )
 
 
