@@ -162,3 +162,29 @@ def throughput(spark: SparkSession, data_dir: str) -> DataFrame:
         message_log(spark, data_dir).select("topic", "partition", "offset", "timestamp")
     ).select("topic", "timestamp")
     return monitoring.throughput(recs)
+
+
+def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each replayed batch changed: records its last attempt covered that the
+    first did not (added) and the reverse (dropped), per consumer and txid."""
+    r = ranges(spark, data_dir)
+    replayed = r.groupBy("consumer", "txid").agg(
+        F.count_distinct("attempt").alias("attempts"),
+        F.min("attempt").alias("_first"), F.max("attempt").alias("_last"),
+    ).where(F.col("attempts") > 1)
+    att = logpos.attempt_ranges(r.join(replayed.select("consumer", "txid"), ["consumer", "txid"], "left_semi"))
+    ids = distinct_records(message_log(spark, data_dir).select("topic", "partition", "offset"))
+    cov = logpos.records_in_ranges(ids, att).join(replayed, ["consumer", "txid"])
+    in_first = (F.col("attempt") == F.col("_first")).cast("int")
+    in_last = (F.col("attempt") == F.col("_last")).cast("int")
+    per_record = cov.groupBy("consumer", "txid", "attempts", "topic", "partition", "offset").agg(
+        F.max(in_first).alias("f"), F.max(in_last).alias("l")
+    )
+    out = per_record.groupBy("consumer", "txid", "attempts").agg(
+        F.sum("f").cast("long").alias("first_records"),
+        F.sum("l").cast("long").alias("last_records"),
+        F.count_if((F.col("l") == 1) & (F.col("f") == 0)).alias("added"),
+        F.count_if((F.col("f") == 1) & (F.col("l") == 0)).alias("dropped"),
+    )
+    return out.select("consumer", "txid", F.col("attempts").cast("long").alias("attempts"),
+                      "first_records", "last_records", "added", "dropped")

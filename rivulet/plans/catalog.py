@@ -91,4 +91,7 @@ JOBS: dict[str, Job] = {
     # streaming
     "log_stream_read": streams.log_stream_read,
     "ingest_stream_equals_batch": streams.ingest_stream_equals_batch,
+    # monitoring added beside the above
+    "event_time_lag": reports.event_time_lag,
+    "replay_changes": batches.replay_changes,
 }

@@ -73,3 +73,30 @@ def top_pages_per_user(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
         ).alias("top_pages"),
     )
     return agg.select("userid", "pages", "top_pages")
+
+
+def event_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far app events' own time trails the log time, per hour of log time.
+
+    Counts records with a readable event time, those more than a minute, an
+    hour and a day behind the log timestamp, those ahead of it, and the largest
+    lag in whole seconds: the figures a stream's watermark delay is chosen from.
+    """
+    from rivulet.plans.ingest import api_events
+
+    ev = api_events(spark, data_dir).select("timestamp", "event_time")
+    hour = windows.slot_index("timestamp", 3600)
+    lag = F.unix_seconds("timestamp") - F.unix_seconds("event_time")
+    agg = ev.groupBy(hour.alias("_h")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count("event_time").alias("with_time"),
+        F.count_if(lag > 60).alias("late_1m"),
+        F.count_if(lag > 3600).alias("late_1h"),
+        F.count_if(lag > 86400).alias("late_1d"),
+        F.count_if(lag < 0).alias("ahead"),
+        F.max(lag).cast("long").alias("max_lag_s"),
+    )
+    return agg.select(
+        windows.slot_time("_h", 3600).alias("hour_start"),
+        "records", "with_time", "late_1m", "late_1h", "late_1d", "ahead", "max_lag_s",
+    )
