@@ -350,3 +350,13 @@ def test_reach_example_with_heavy_sharers(spark):
     items = spark.createDataFrame([("item1",), ("item2",), ("item3",), ("unknown",)], "item string")
     got = {r.item: r.reach for r in graph.reach_per_item(items, shares, follows, heavy=3, min_heavy_followers=5).collect()}
     assert got == {"item1": 16, "item2": 14, "item3": 7}
+
+
+def test_starting_offsets_json(spark):
+    import json
+
+    from rivulet.sources.connectors import starting_offsets_json
+
+    saved = spark.createDataFrame([("t", 0, 42), ("t", 1, None)], "topic string, partition int, saved_offset long")
+    assert json.loads(starting_offsets_json(saved)) == {"t": {"0": 42, "1": -1}}
+    assert json.loads(starting_offsets_json(saved, "earliest")) == {"t": {"0": 42, "1": -2}}
