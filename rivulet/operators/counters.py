@@ -24,17 +24,29 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` (default 1 per row) over the rows of the
     same key up to and including this one in ``order``.  ``block`` must be
-    non-decreasing in ``order``.  Null keys form their own group."""
+    non-decreasing in ``order``.  Null keys form their own group.
+
+    Rows are shuffled once, on (key, block); the running value inside a block and
+    the block's total come from windows over that partitioning.  Block totals are
+    then summed over earlier blocks on a table with one row per (key, block) and
+    joined back on the same (key, block) struct, so the large side is not
+    shuffled again and its lineage is computed once.
+    """
     v = F.lit(1).cast("long") if value is None else value.cast("long")
-    b = df.withColumn("_blk", block).withColumn("_v", v)
-    gk = keys + ["_blk"]
-    per_block = b.groupBy(*gk).agg(F.sum("_v").alias("_bs"))
-    w_before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_block.select(*gk, F.coalesce(F.sum("_bs").over(w_before), F.lit(0)).alias("_before"))
-    cond = [b[k].eqNullSafe(starts[k]) for k in gk]
-    j = b.join(starts, cond).select(b["*"], starts["_before"])
-    w_in = Window.partitionBy(*gk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return j.withColumn(name, F.col("_before") + F.sum("_v").over(w_in)).drop("_blk", "_before", "_v")
+    gk = F.struct(*[F.col(k) for k in keys], block.alias("_blk")).alias("_gk")
+    b = df.select("*", gk, v.alias("_v"))
+    w_in = Window.partitionBy("_gk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    w_all = Window.partitionBy("_gk")
+    x = b.select("*", F.sum("_v").over(w_in).alias("_in"), F.sum("_v").over(w_all).alias("_bs"))
+    blocks = x.groupBy("_gk").agg(F.first("_bs").alias("_bs"))
+    w_before = (
+        Window.partitionBy(*[F.col(f"_gk.{k}") for k in keys])
+        .orderBy(F.col("_gk._blk"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    starts = blocks.select("_gk", F.coalesce(F.sum("_bs").over(w_before), F.lit(0)).alias("_before"))
+    j = x.join(starts, ["_gk"])
+    return j.withColumn(name, F.col("_before") + F.col("_in")).drop("_gk", "_v", "_in", "_bs", "_before")
 
 
 def keyed_count(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
