@@ -77,16 +77,20 @@ def json_string(parsed: Column, path: str) -> Column:
     return F.when(kind == "STRING", F.try_variant_get(parsed, path, "string"))
 
 
-def parse_epoch(raw: Column | str) -> Column:
+def parse_epoch(raw: Column | str, unit: str = "s") -> Column:
     """Timestamp from text such as ``/Date(1411000000)/`` or ``/Date(1411000000-0700)/``.
 
     Takes the digits right after the last ``(`` that is followed by a digit, as
-    whole seconds since the epoch (a zone suffix is ignored, and a millisecond
-    value is still read as seconds).  Null without such digits or past year 9999.
+    whole ``unit`` (``"s"`` by default, or ``"ms"``) since the epoch; a zone
+    suffix is ignored.  Null without such digits or past year 9999.
     """
+    if unit not in ("s", "ms"):
+        raise ValueError("unit must be 's' or 'ms'")
     digits = F.regexp_extract(_c(raw), r"(?s)^.*\(([0-9]+)", 1)
-    secs = F.when(digits != "", digits).try_cast("long")
-    return F.when(secs <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
+    n = F.when(digits != "", digits).try_cast("long")
+    if unit == "ms":
+        return F.when(n <= F.lit(MAX_EPOCH_SECONDS * 1000 + 999), F.timestamp_millis(n))
+    return F.when(n <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(n))
 
 
 def event_type(text: Column | str) -> Column:

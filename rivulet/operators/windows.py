@@ -14,16 +14,18 @@ from pyspark.sql import functions as F
 from rivulet.operators.counters import running_total
 
 
-def slot_index(ts: Column | str, slide_s: int) -> Column:
-    """Epoch-aligned slot number of a timestamp for slots of ``slide_s`` seconds."""
+def slot_index(ts: Column | str, slide_s: int, origin_s: int = 0) -> Column:
+    """Slot number of a timestamp for slots of ``slide_s`` seconds, aligned to the
+    epoch or to ``origin_s`` seconds after it."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.floor(F.unix_micros(t) / F.lit(slide_s * 1_000_000)).cast("long")
+    shifted = F.unix_micros(t) - F.lit(origin_s * 1_000_000)
+    return F.floor(shifted / F.lit(slide_s * 1_000_000)).cast("long")
 
 
-def slot_time(slot: Column | str, slide_s: int) -> Column:
+def slot_time(slot: Column | str, slide_s: int, origin_s: int = 0) -> Column:
     """Start time of a slot."""
     s = F.col(slot) if isinstance(slot, str) else slot
-    return F.timestamp_micros(s * F.lit(slide_s * 1_000_000))
+    return F.timestamp_micros(s * F.lit(slide_s * 1_000_000) + F.lit(origin_s * 1_000_000))
 
 
 def slot_counts(df: DataFrame, key: str, ts: str, slide_s: int = 3) -> DataFrame:

@@ -54,9 +54,16 @@ def api_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.select("partition", "offset", "timestamp", *API_COLUMNS, "event")
 
 
-def ingest_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First app event per (event_time, event_type) in log order."""
+def ingest_api_events(spark: SparkSession, data_dir: str, keep_unparsed: bool = True) -> DataFrame:
+    """First app event per (event_time, event_type) in log order.
+
+    Every event whose extraction failed shares the (null, null) key; with
+    ``keep_unparsed=False`` those events are left out instead (see
+    ``payload_quarantine`` for where they go).
+    """
     ev = api_events(spark, data_dir)
+    if not keep_unparsed:
+        ev = ev.where(F.col("event_time").isNotNull() | F.col("event_type").isNotNull())
     first = first_per_key(ev, ["event_time", "event_type"], LOG_ORDER, ["event"])
     return first.select("event_time", "event_type", F.col("event").alias("event_object"))
 

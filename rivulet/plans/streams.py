@@ -66,22 +66,27 @@ def ingest_stream_equals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = ingest.read_table(spark, data_dir, "ingested_events")
     sinks = {job: (f"{root}/{job}/sink", f"{root}/{job}/checkpoint") for job in BATCH_FORMS}
     runs = {job: 0 for job in BATCH_FORMS}
+    read = {job: 0 for job in BATCH_FORMS}
     for step in range(2):
         if step == 1:
             stage_rest()
         for job, (sink, ckpt) in sinks.items():
-            runs[job] += stream_ingest.run_ingest(
+            stats = stream_ingest.run_ingest(
                 spark, job, path, sink, ckpt, existing if job == "raw" else None, max_files_per_trigger=1
             )
+            runs[job] += stats["batches"]
+            read[job] += stats["records"]
     rows = []
     for job, (sink, _) in sinks.items():
         streamed = stream_ingest.sink_table(spark, job, sink)
         batch = BATCH_FORMS[job](spark, data_dir).select(*streamed.columns)
         missing = batch.exceptAll(streamed).count()
         extra = streamed.exceptAll(batch).count()
-        rows.append((job, runs[job], streamed.count(), batch.count(), missing, extra, missing == 0 and extra == 0))
+        rows.append(
+            (job, runs[job], read[job], streamed.count(), batch.count(), missing, extra, missing == 0 and extra == 0)
+        )
     return spark.createDataFrame(
         rows,
-        "job string, micro_batches long, stream_rows long, batch_rows long, "
+        "job string, micro_batches long, records_read long, stream_rows long, batch_rows long, "
         "missing_rows long, extra_rows long, same boolean",
     )

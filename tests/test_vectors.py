@@ -360,3 +360,12 @@ def test_starting_offsets_json(spark):
     saved = spark.createDataFrame([("t", 0, 42), ("t", 1, None)], "topic string, partition int, saved_offset long")
     assert json.loads(starting_offsets_json(saved)) == {"t": {"0": 42, "1": -1}}
     assert json.loads(starting_offsets_json(saved, "earliest")) == {"t": {"0": 42, "1": -2}}
+
+
+def test_epoch_units_and_slot_origin(spark):
+    df = spark.createDataFrame([("/Date(1411000000123)/", "/Date(1411000000)/")], "ms string, s string")
+    r = df.select(parse_epoch("ms", "ms").alias("a"), parse_epoch("s").alias("b"), parse_epoch("ms").alias("c")).first()
+    assert r.a == dt.datetime(2014, 9, 18, 0, 26, 40, 123000) and r.b == T0 and r.c is None
+    ts = spark.createDataFrame([(dt.datetime(1970, 1, 1, 0, 0, 4),)], "t timestamp")
+    got = ts.select(windows.slot_index("t", 3).alias("a"), windows.slot_index("t", 3, 2).alias("b")).first()
+    assert (got.a, got.b) == (1, 0)
