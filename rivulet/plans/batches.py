@@ -188,3 +188,17 @@ def replay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.select("consumer", "txid", F.col("attempts").cast("long").alias("attempts"),
                       "first_records", "last_records", "added", "dropped")
+
+
+def fetch_stalls(spark: SparkSession, data_dir: str, factor: float = 20.0) -> DataFrame:
+    """Fetch calls whose latency is at least ``factor`` times their partition's median.
+
+    The median per (topic, partition) is an approximate percentile, a small
+    mergeable sketch per partition; stalls sit far above the threshold, so the
+    approximation does not decide which calls are listed.
+    """
+    m = read_table(spark, data_dir, "fetch_metrics")
+    med = m.groupBy("topic", "partition").agg(F.percentile_approx("latency_ms", 0.5, 10000).alias("_median"))
+    j = m.join(med, ["topic", "partition"])
+    out = j.where(F.col("latency_ms") >= F.col("_median") * factor)
+    return out.select("topic", "partition", "fetched_at", "latency_ms", "messages")

@@ -94,4 +94,5 @@ JOBS: dict[str, Job] = {
     # monitoring added beside the above
     "event_time_lag": reports.event_time_lag,
     "replay_changes": batches.replay_changes,
+    "fetch_stalls": batches.fetch_stalls,
 }
