@@ -79,3 +79,22 @@ def test_first_per_key_is_idempotent(spark, odd_dir):
         ["event_time", "event_type"], ["timestamp", "partition", "offset"], ["event_object"],
     )
     assert _same(once, again.select(*once.columns))
+
+
+def test_replayed_api_batches_are_idempotent(spark, small_dir, scratch):
+    sink = f"{scratch}/api"
+    stream_ingest.init_sink(spark, sink, "api")
+    handler = stream_ingest.batch_handler(spark, "api", sink)
+    log = message_log(spark, small_dir).where(F.col("topic") == "app-events")
+    bounds = [(0, 150), (150, 300), (300, 1 << 62)]
+    parts = [log.where((F.col("offset") >= lo) & (F.col("offset") < hi)) for lo, hi in bounds]
+    for i, p in enumerate(parts):
+        handler(p, i)
+    once = stream_ingest.sink_table(spark, "api", sink).collect()
+    handler(parts[2], 2)  # the last batch delivered again after a failure
+    handler(parts[1], 1)
+    handler(parts[2], 2)
+    again = stream_ingest.sink_table(spark, "api", sink).collect()
+    assert sorted(map(str, once)) == sorted(map(str, again))
+    want = ingest.ingest_api_events(spark, small_dir).collect()
+    assert sorted(map(str, once)) == sorted(map(str, want))
