@@ -223,3 +223,10 @@ def with_page_view(df: DataFrame, text: str) -> DataFrame:
             (F.col("_t").isNotNull() & F.col("_p").isNotNull()).alias("readable"),
         ]),
     )
+
+
+def with_user_id(df: DataFrame, text: str, name: str = "userid", field: str = "userId") -> DataFrame:
+    """Add the top-level integer user id of ``text`` (-1 when unreadable), parsing it once."""
+    parsed = df.withColumn("_v", parse_object(F.col(text)))
+    uid = F.coalesce(json_int(F.col("_v"), f"$.{field}"), F.lit(-1))
+    return parsed.select("*", computed_once([uid.alias(name)])).drop("_v")

@@ -19,7 +19,7 @@ from rivulet.functions.payload import (
     parse_epoch,
     parse_object,
     json_string,
-    user_id,
+    with_user_id,
 )
 from rivulet.operators.dedup import anti_join, first_per_key, latest_per_key
 from rivulet.plans.common import app_payloads, app_records, message_log, page_view_rows, topic_records
@@ -42,9 +42,8 @@ def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct app-event payload once, tagged with the user id read from it."""
-    return app_payloads(spark, data_dir).select(
-        user_id("event_object").alias("userid"), F.col("event_object").alias("event")
-    )
+    tagged = with_user_id(app_payloads(spark, data_dir), "event_object")
+    return tagged.select("userid", F.col("event_object").alias("event"))
 
 
 def api_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,8 +131,8 @@ def decode_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    recs = app_records(spark, data_dir, [])
-    return recs.select("partition", "offset", user_id("event").alias("userid"), "event")
+    recs = app_records(spark, data_dir, []).select("partition", "offset", "event")
+    return with_user_id(recs, "event").select("partition", "offset", "userid", "event")
 
 
 def extract_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
