@@ -58,6 +58,22 @@ BATCH_FORMS = {
 }
 
 
+def multiset_difference(left: DataFrame, right: DataFrame) -> tuple[int, int, int, int]:
+    """Row counts of both sides and the rows only in ``right`` / only in ``left``,
+    counting repeats, computed in one aggregation."""
+    cols = left.columns
+    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
+        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    r = per_row.agg(
+        F.sum("_l"), F.sum("_r"),
+        F.sum(F.greatest(F.col("_r") - F.col("_l"), F.lit(0))),
+        F.sum(F.greatest(F.col("_l") - F.col("_r"), F.lit(0))),
+    ).first()
+    return tuple(int(x or 0) for x in r)
+
+
 def ingest_stream_equals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ingest job streamed in micro-batches with a stop and restart, compared
     with its batch form: rows in each and rows missing or extra in the stream."""
@@ -80,10 +96,9 @@ def ingest_stream_equals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     for job, (sink, _) in sinks.items():
         streamed = stream_ingest.sink_table(spark, job, sink)
         batch = BATCH_FORMS[job](spark, data_dir).select(*streamed.columns)
-        missing = batch.exceptAll(streamed).count()
-        extra = streamed.exceptAll(batch).count()
+        n_stream, n_batch, missing, extra = multiset_difference(streamed, batch)
         rows.append(
-            (job, runs[job], read[job], streamed.count(), batch.count(), missing, extra, missing == 0 and extra == 0)
+            (job, runs[job], read[job], n_stream, n_batch, missing, extra, missing == 0 and extra == 0)
         )
     return spark.createDataFrame(
         rows,
