@@ -36,3 +36,13 @@ def test_ingest_stream_equals_batch(spark, small_dir):
     for r in rows:
         assert r.same, r
         assert r.micro_batches >= 2
+
+
+def test_bounded_dedup_horizon_still_copies_once(spark, small_dir, scratch):
+    log = message_log(spark, small_dir).select(*streams.LOG_COLUMNS)
+    path, sink, ckpt = f"{scratch}/log", f"{scratch}/sink", f"{scratch}/ckpt"
+    stage_slices(log, path, "offset", 1 << 30, 0, 0, files_per_slice=1)
+    copy_log_stream(spark, path, sink, ckpt, "app-events", "earliest", dedup_horizon="30 days")
+    got = read_delivered(spark, sink)
+    want = distinct_records(log.where(F.col("topic") == "app-events"))
+    assert got.count() == want.count()
