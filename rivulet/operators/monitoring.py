@@ -57,12 +57,12 @@ def throughput(records: DataFrame, ts: str = "timestamp", bucket_s: int = 5, gro
     per = records.groupBy(group, slot_index(ts, bucket_s).alias("_b")).agg(
         F.count(F.lit(1)).alias("rows_in_bucket")
     )
-    # One row per topic: as small as the topic count.
+    # One row per topic; adaptive execution broadcasts it once its size is known.
     starts = records.groupBy(group).agg(F.min(ts).alias("_start"))
     run = running_total(
         per, [group], [F.col("_b")], F.floor(F.col("_b") / 65536), F.col("rows_in_bucket"), "cumulative"
     )
-    j = run.join(F.broadcast(starts), [group])
+    j = run.join(starts, [group])
     end_us = (F.col("_b") + 1) * F.lit(bucket_s * 1_000_000)
     elapsed = (end_us - F.unix_micros("_start")) / F.lit(1_000_000.0)
     return j.select(

@@ -1,0 +1,21 @@
+"""Size-checked broadcasts.
+
+A side is broadcast only after counting it (up to one row past the limit);
+beyond the limit the join is left to the planner, which shuffles both sides.
+Use it for tables derived from small bookkeeping inputs, where the count is
+cheap.  Sides derived from large inputs are left to adaptive execution, which
+checks their actual size at run time before choosing a broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -72,9 +72,10 @@ def sliding_counts(
     )
     contrib = F.when(F.col("pos") < n, F.col("count")).otherwise(F.lit(0))
     if group:
-        # One row per group: as small as the number of feeds.
+        # One row per group (feed); adaptive execution broadcasts it once its
+        # size is known.
         starts = slots.groupBy(*group).agg(F.min("slot").alias("_k0"))
-        spread = spread.join(F.broadcast(starts), group)
+        spread = spread.join(starts, group)
     else:
         lo = first_slot if first_slot is not None else slots.agg(F.min("slot")).first()[0]
         spread = spread.withColumn("_k0", F.lit(0 if lo is None else lo).cast("long"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.payload import with_event_type
 from rivulet.operators import monitoring, state
 from rivulet.operators.counters import count_sum_sum, keyed_count, running_total
+from rivulet.operators.sizing import broadcast_if_small
 from rivulet.plans.common import app_records, message_log, page_view_rows
 from rivulet.sources import log as logpos
 from rivulet.sources.tables import distinct_records, read_table
@@ -27,7 +28,7 @@ def ranges(spark: SparkSession, data_dir: str, consumer: str | None = None) -> D
 def _consumer_records(spark: SparkSession, data_dir: str, consumer: str) -> DataFrame:
     """Distinct log record ids of the consumer's topic(s)."""
     topics = logpos.consumer_topic(ranges(spark, data_dir), consumer)
-    log = message_log(spark, data_dir).join(F.broadcast(topics), ["topic"], "left_semi")
+    log = message_log(spark, data_dir).join(broadcast_if_small(topics), ["topic"], "left_semi")
     return distinct_records(log.select("topic", "partition", "offset"))
 
 
@@ -44,7 +45,7 @@ def log_backlog_cap(
     """Start offset per partition, jumping to the head when the saved offset is unusable."""
     saved = logpos.saved_offsets(ranges(spark, data_dir), consumer)
     topics = logpos.consumer_topic(ranges(spark, data_dir), consumer)
-    log = message_log(spark, data_dir).join(F.broadcast(topics), ["topic"], "left_semi")
+    log = message_log(spark, data_dir).join(broadcast_if_small(topics), ["topic"], "left_semi")
     heads = logpos.head_offsets(log)
     return logpos.start_offsets(heads, saved, cap)
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.counters import running_total
+from rivulet.operators.sizing import broadcast_if_small
 from rivulet.sources.tables import LOG_SCHEMA
 
 RANGE_KEYS = ["consumer", "txid", "topic", "partition"]
@@ -51,11 +52,11 @@ def pending_records(records: DataFrame, saved: DataFrame) -> DataFrame:
     """Records at or after their partition's saved offset.
 
     A partition without a saved offset starts at the head, so it contributes
-    nothing: that is an inner join.  ``saved`` has one row per log partition, a
-    size bounded by the partition count, so it is broadcast.
+    nothing: that is an inner join.  ``saved`` has one row per log partition;
+    it is broadcast when its size check passes.
     """
-    s = saved.select("topic", "partition", "saved_offset")
-    return records.join(F.broadcast(s), ["topic", "partition"]).where(
+    s = broadcast_if_small(saved.select("topic", "partition", "saved_offset"))
+    return records.join(s, ["topic", "partition"]).where(
         F.col("offset") >= F.col("saved_offset")
     )
 
@@ -222,9 +223,9 @@ def read_log_stream(
             "errorifexists"
         ).parquet(heads_path)
         heads = spark.read.parquet(heads_path)
-    # One row per log partition: a size bounded by the partition count.
+    # One row per log partition, broadcast when its size check passes.
     return (
-        stream.join(F.broadcast(heads), ["topic", "partition"], "left")
+        stream.join(broadcast_if_small(heads), ["topic", "partition"], "left")
         .where(F.col("head_offset").isNull() | (F.col("offset") >= F.col("head_offset")))
         .drop("head_offset")
     )
