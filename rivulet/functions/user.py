@@ -123,6 +123,32 @@ def combine_per_key(
     return ordered.mapInPandas(final, schema)
 
 
+def _same_as(pdf: pd.DataFrame, cols: list[str], row: pd.Series) -> np.ndarray:
+    """Rows of ``pdf`` whose ``cols`` equal those of ``row`` (null equals null)."""
+    same = np.ones(len(pdf), dtype=bool)
+    for c in cols:
+        v = row[c]
+        same &= pdf[c].isna().to_numpy() if pd.isna(v) else (pdf[c] == v).to_numpy()
+    return same
+
+
+def _numbered_pieces(batches: Iterator[pd.DataFrame], cols: list[str]) -> Iterator[pd.DataFrame]:
+    """Sorted Arrow batches with ``_piece``: 0 for a group's first piece, one more
+    for each further batch the group continues into.  Groups are never gathered."""
+    last_row, last_piece = None, -1
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.reset_index(drop=True)
+        pieces = np.zeros(len(pdf), dtype=np.int64)
+        if last_row is not None:
+            cont = _same_as(pdf, cols, last_row)
+            pieces[cont] = last_piece + 1
+        pdf["_piece"] = pieces
+        last_row, last_piece = pdf.iloc[-1], int(pieces[-1])
+        yield pdf
+
+
 def ordered_fold(
     df: DataFrame,
     keys: list[str],
@@ -134,23 +160,26 @@ def ordered_fold(
 ) -> DataFrame:
     """Fold each key's rows in ``order`` with carried state.
 
-    Rows are hash-partitioned by (key, block) and sorted, then handed to ``fold``
-    in Arrow batches of complete (key, block) groups, sorted by key, ``_blk`` and
-    ``order``; ``fold`` returns one state row per group (keeping the key columns
-    and ``_blk``).  The block states are then sorted per key and handed to
-    ``merge``, which returns one final row per key.  ``block`` must be
-    non-decreasing in ``order`` (say, an hour of event time): it bounds the rows
-    any group holds, even for a hot key, and many small groups share one call.
+    Rows are hash-partitioned by (key, block) and sorted.  ``fold`` gets an
+    Arrow batch of such rows, with columns ``_blk`` and ``_piece``, and returns
+    one state row per (key, ``_blk``, ``_piece``), keeping those columns; a
+    group that spans batches arrives as several numbered pieces.  ``merge``
+    gets all piece states of complete keys, sorted by key, block and piece,
+    and returns one final row per key.  So ``fold`` and ``merge`` must form an
+    ordered fold (a monoid): first-wins, last-wins, counts, sums and min/max
+    all do.  ``block`` must be non-decreasing in ``order``.  Both functions
+    work on whole batches (vectorised), and no key or group is ever gathered
+    whole except as its small piece states.
     """
     key_fields = [df.schema[k] for k in keys]
-    blk = T.StructField("_blk", T.LongType())
-    block_schema = T.StructType(key_fields + [blk] + list(state_schema.fields))
+    extra = [T.StructField("_blk", T.LongType()), T.StructField("_piece", T.LongType())]
+    piece_schema = T.StructType(key_fields + extra + list(state_schema.fields))
     out_schema = T.StructType(key_fields + list(state_schema.fields))
     names = [f.name for f in state_schema.fields]
 
-    def per_block(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _complete_groups(batches, keys + ["_blk"]):
-            yield _nulls_as_none(fold(group)[keys + ["_blk"] + names], keys)
+    def per_piece(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in _numbered_pieces(batches, keys + ["_blk"]):
+            yield _nulls_as_none(fold(pdf)[keys + ["_blk", "_piece"] + names], keys)
 
     def per_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in _complete_groups(batches, keys):
@@ -158,8 +187,8 @@ def ordered_fold(
 
     b = df.withColumn("_blk", block.cast("long"))
     rows = b.repartition(*keys, "_blk").sortWithinPartitions(*keys, "_blk", *order)
-    states = rows.mapInPandas(per_block, block_schema)
-    states = states.repartition(*keys).sortWithinPartitions(*keys, "_blk")
+    states = rows.mapInPandas(per_piece, piece_schema)
+    states = states.repartition(*keys).sortWithinPartitions(*keys, "_blk", "_piece")
     return states.mapInPandas(per_key, out_schema)
 
 
@@ -174,11 +203,12 @@ def batch_processor(
 ) -> DataFrame:
     """Run user code over all rows of each batch, emitting after its last row.
 
-    ``process`` sees the rows of one chunk (one value of ``batch`` + ``chunk``,
-    e.g. one log partition of one txid) and returns partial rows; ``finish``
-    sees all partial rows of one batch and returns its output rows.  Rows are
-    hash-partitioned and sorted so that many chunks share one Python call and
-    no batch is ever gathered whole: only its partial rows are.
+    ``process`` sees rows of one chunk (one value of ``batch`` + ``chunk``,
+    e.g. one log partition of one txid), possibly in several pieces, and
+    returns partial rows; ``finish`` sees all partial rows of one batch and
+    returns its output rows, so it must combine partials of pieces as well as
+    of chunks.  Neither a chunk nor a batch is ever gathered whole: only the
+    batch's partial rows are.
     """
     b_fields = [df.schema[c] for c in batch]
     p_schema = T.StructType(b_fields + list(partial_schema.fields))
@@ -198,8 +228,9 @@ def batch_processor(
         return _nulls_as_none(pd.concat(outs, ignore_index=True), batch)
 
     def run_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for groups in _complete_groups(batches, chunk_keys):
-            yield each_group(groups, chunk_keys, process, p_names)
+        for pdf in batches:
+            if len(pdf):
+                yield each_group(pdf, chunk_keys, process, p_names)
 
     def run_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for groups in _complete_groups(batches, batch):

@@ -95,16 +95,16 @@ def user_reducer(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
     def first_wins(rows: pd.DataFrame) -> pd.DataFrame:
-        # Rows come sorted in log order within each (key_str, _blk) group.
-        first = rows.groupby(["key_str", "_blk"], sort=False).head(1)
+        # Rows of each piece arrive in log order: the first one of each wins.
+        first = rows.groupby(["key_str", "_blk", "_piece"], sort=False, dropna=False).head(1)
         return first.rename(columns={"partition": "first_partition", "offset": "first_offset"})
 
-    def earliest_block(states: pd.DataFrame) -> pd.DataFrame:
-        # Block states come sorted by block; the earliest block holds the first payload.
-        return states.groupby(["key_str"], sort=False).head(1)
+    def earliest(states: pd.DataFrame) -> pd.DataFrame:
+        # Piece states of each key arrive in order; the earliest one wins.
+        return states.groupby(["key_str"], sort=False, dropna=False).head(1)
 
     block = F.floor(F.unix_micros("timestamp") / F.lit(HOUR_US))
-    return user.ordered_fold(recs, ["key_str"], order, block, first_wins, earliest_block, schema)
+    return user.ordered_fold(recs, ["key_str"], order, block, first_wins, earliest, schema)
 
 
 def user_batch_processor(spark: SparkSession, data_dir: str, consumer: str = "api-ingest") -> DataFrame:
