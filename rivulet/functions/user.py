@@ -95,7 +95,8 @@ def combine_per_key(
     ``combine`` maps each value column to a pandas reduction (``"sum"``, ``"min"``,
     ``"max"`` ...) that merges partial values.  The combiner is applied inside each
     partition first, so only one partial row per key and Arrow batch is shuffled;
-    the final merge runs on key-sorted partitions, many keys per Python call.
+    the final merge runs on key-sorted partitions batch by batch, carrying one
+    running row, so a hot key's partials are never gathered at once.
     """
     names = [f.name for f in value_schema.fields]
     key_fields = [df.schema[k] for k in keys]
@@ -115,8 +116,22 @@ def combine_per_key(
             yield fold(vals)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _complete_groups(batches, keys):
-            yield fold(group)
+        # Partials arrive sorted by key; fold each batch and carry only the
+        # running row of its last key into the next one.
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            folded = fold(pdf)
+            last = _same_as(folded, keys, pdf.iloc[-1])
+            carry = folded[last].reset_index(drop=True)
+            done = folded[~last]
+            if len(done):
+                yield done
+        if carry is not None and len(carry):
+            yield carry
 
     parts = df.mapInPandas(partial, schema)
     ordered = parts.repartition(*keys).sortWithinPartitions(*keys)

@@ -63,3 +63,25 @@ def test_sketches_within_five_percent(spark, mid_dir):
     ex = page_view_rows(spark, mid_dir).groupBy("pagename").agg(F.count_distinct("userid").alias("exact"))
     rows = pv.join(ex, ["pagename"]).collect()
     assert rows and all(abs(r.visitors - r.exact) <= 0.05 * r.exact for r in rows)
+
+
+def test_hooks_with_groups_split_across_arrow_batches(spark, small_dir):
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = usercode.user_reducer(spark, small_dir)
+        recs = topic_records(spark, small_dir, "app-events").where(
+            F.col("key").isNotNull() & F.col("value").isNotNull()
+        ).select(decode_utf8("key").alias("key_str"), "timestamp", "partition", "offset", "event")
+        want = first_per_key(recs, ["key_str"], ["timestamp", "partition", "offset"], ["partition", "offset", "event"])
+        want = want.select("key_str", F.col("partition").alias("first_partition"), F.col("offset").alias("first_offset"), "event")
+        assert _same(got, want)
+        small = usercode.user_batch_processor(spark, small_dir).collect()
+        small_comb = usercode.user_combiner(spark, small_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    whole = usercode.user_batch_processor(spark, small_dir).collect()
+    assert sorted(map(str, small)) == sorted(map(str, whole))
+    assert got.count() > 0 and len(whole) > 0
+    whole_comb = usercode.user_combiner(spark, small_dir).collect()
+    assert sorted(map(str, small_comb)) == sorted(map(str, whole_comb))
