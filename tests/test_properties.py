@@ -40,21 +40,41 @@ def test_raw_ingest_rerun_appends_nothing(spark, small_dir, scratch):
 
 
 def test_replayed_micro_batch_is_idempotent(spark, small_dir, scratch):
-    sink = f"{scratch}/sink"
+    from rivulet.plans.streams import LOG_COLUMNS
+    from rivulet.streaming.files import stage_slices
+
+    log = message_log(spark, small_dir).select(*LOG_COLUMNS)
+    top = log.agg(F.max("offset")).first()[0]
+    path, sink, ckpt = f"{scratch}/log", f"{scratch}/sink", f"{scratch}/ckpt"
+    stage_slices(log, path, "offset", top // 4 + 1, 0, 3, files_per_slice=1)
     existing = read_table(spark, small_dir, "ingested_events")
     stream_ingest.init_sink(spark, sink, "raw")
     handler = stream_ingest.batch_handler(spark, "raw", sink, existing)
-    log = message_log(spark, small_dir).where(F.col("topic") == "app-events")
-    first, second = log.where(F.col("offset") < 100), log.where(F.col("offset") >= 100)
-    handler(first, 0)
-    handler(second, 1)
-    once = stream_ingest.sink_table(spark, "raw", sink).collect()
-    handler(second, 1)  # the same batch id delivered again after a failure
-    handler(first, 0)
-    handler(second, 1)
-    again = stream_ingest.sink_table(spark, "raw", sink).collect()
-    assert sorted(map(str, once)) == sorted(map(str, again))
-    assert len(once) == ingest.ingest_raw_events(spark, small_dir).count()
+    crashed = []
+
+    def flaky(batch, batch_id):
+        handler(batch, batch_id)
+        if batch_id == 1 and not crashed:
+            crashed.append(batch_id)
+            # A made-up failure after the batch's output is written but before Spark commits it.
+            raise RuntimeError("simulated failure")
+
+    def run():
+        q = (
+            stream_ingest.ingest_stream(spark, "raw", path)
+            .writeStream.foreachBatch(flaky)
+            .option("checkpointLocation", ckpt)
+            .trigger(availableNow=True)
+            .start()
+        )
+        q.awaitTermination()
+
+    with pytest.raises(Exception):
+        run()
+    run()  # the restart replays batch 1, then carries on
+    assert crashed == [1]
+    got = stream_ingest.sink_table(spark, "raw", sink)
+    assert _same(got, ingest.ingest_raw_events(spark, small_dir))
 
 
 def test_bucket_histogram_sums_to_words_seen(spark, small_dir):
