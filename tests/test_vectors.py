@@ -369,3 +369,27 @@ def test_epoch_units_and_slot_origin(spark):
     ts = spark.createDataFrame([(dt.datetime(1970, 1, 1, 0, 0, 4),)], "t timestamp")
     got = ts.select(windows.slot_index("t", 3).alias("a"), windows.slot_index("t", 3, 2).alias("b")).first()
     assert (got.a, got.b) == (1, 0)
+
+
+def test_hot_key_over_many_blocks_matches_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    # Made-up marks: key "hot" holds a third of the rows, spread over many hours.
+    for i in range(900):
+        key = "hot" if i % 3 == 0 else f"k{rnd.randrange(40)}"
+        rows.append((key, i, EPOCH + dt.timedelta(seconds=rnd.randrange(0, 40 * 3600))))
+    df = spark.createDataFrame(rows, "key string, seq long, ts timestamp")
+    out = windows.nth_previous_gap(df, "key", ["ts", "seq"], "ts", 3, F.lit(EPOCH).cast("timestamp"), block_s=3600)
+    got = {r.seq: r.gap_s for r in out.collect()}
+    run = counters.running_total(df, ["key"], [F.col("ts"), F.col("seq")], F.floor(F.unix_seconds("ts") / 3600), None, "n")
+    got_n = {r.seq: r.n for r in run.collect()}
+    by_key = {}
+    for k, s, t in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        by_key.setdefault(k, []).append((s, t))
+    for marks in by_key.values():
+        for i, (s, t) in enumerate(marks):
+            prev = marks[i - 2][1] if i >= 2 else EPOCH
+            assert got[s] == int((t - prev).total_seconds())
+            assert got_n[s] == i + 1
