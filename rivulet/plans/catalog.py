@@ -95,4 +95,5 @@ JOBS: dict[str, Job] = {
     "event_time_lag": reports.event_time_lag,
     "replay_changes": batches.replay_changes,
     "fetch_stalls": batches.fetch_stalls,
+    "ingest_user_events_by_user": ingest.ingest_user_events_by_user,
 }

@@ -46,6 +46,18 @@ def ingest_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.select("userid", F.col("event_object").alias("event"))
 
 
+def ingest_user_events_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user ingest keyed by user: the first app event per user id in log order.
+
+    Events whose user id cannot be read share the key -1, like every other
+    user id, so they keep one row as well.
+    """
+    recs = app_records(spark, data_dir, ["timestamp"]).select("partition", "offset", "timestamp", "event")
+    tagged = with_user_id(recs, "event")
+    first = first_per_key(tagged, ["userid"], LOG_ORDER, ["event"])
+    return first.select("userid", "event")
+
+
 def api_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extracted API events of all distinct app-events records with a payload."""
     recs = app_records(spark, data_dir, ["timestamp"]).select("partition", "offset", "timestamp", "event")
