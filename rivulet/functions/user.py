@@ -39,6 +39,24 @@ def table_function(df: DataFrame, fn: Callable[[dict], Iterable[tuple]], fields:
     return df.mapInPandas(run, schema)
 
 
+def lateral_table_function(
+    df: DataFrame, fn: Callable[..., Iterable[tuple]], fields_ddl: str, args: list[str]
+) -> DataFrame:
+    """The same kind of table function through Spark's Python UDTF API.
+
+    ``fn`` receives the values of ``args`` and yields tuples matching
+    ``fields_ddl`` (e.g. ``"pos int, word string"``); the UDTF is Arrow-batched
+    and joined laterally, so each input row is followed by its output rows.
+    """
+
+    class _TableFunction:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    function = F.udtf(_TableFunction, returnType=fields_ddl, useArrow=True)
+    return df.lateralJoin(function(*[F.col(a).outer() for a in args]))
+
+
 def predicate(fn: Callable[[pd.Series], pd.Series]) -> Callable[[Column], Column]:
     """Wrap a vectorised ``Series -> bool Series`` function as a filter column."""
 

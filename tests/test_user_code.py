@@ -85,3 +85,13 @@ def test_hooks_with_groups_split_across_arrow_batches(spark, small_dir):
     assert got.count() > 0 and len(whole) > 0
     whole_comb = usercode.user_combiner(spark, small_dir).collect()
     assert sorted(map(str, small_comb)) == sorted(map(str, whole_comb))
+
+
+def test_lateral_udtf_equals_table_function(spark, small_dir):
+    from rivulet.functions import user
+
+    src = words.lines(spark, small_dir, ["sentence"]).select("line_id", "sentence")
+    got = user.lateral_table_function(
+        src, lambda s: usercode.split_on_spaces({"sentence": s}), "pos int, word string", ["sentence"]
+    )
+    assert _same(got.select("line_id", "pos", "word"), words.tokenise(spark, small_dir))
