@@ -183,3 +183,35 @@ def test_global_count_store_skips_stored_txids(spark, small_dir, scratch):
     want = batches.global_count(spark, small_dir).orderBy(F.col("txid").desc()).first()
     got = final.first()
     assert (got["count"], got.txid) == (want.total, want.txid)
+
+
+def test_trending_pages_stream_equals_batch(spark, small_dir, scratch):
+    import datetime as dt
+
+    from rivulet.plans import reports
+    from rivulet.plans.streams import LOG_COLUMNS
+    from rivulet.sources.log import read_log_stream
+    from rivulet.streaming.logread import dedup_records
+    from rivulet.streaming.pageviews import classify_page_views
+    from rivulet.streaming.windows import sliding_count_stream
+
+    log = message_log(spark, small_dir).select(*LOG_COLUMNS)
+    top = log.agg(F.max("offset")).first()[0]
+    path = f"{scratch}/log"
+    stage_slices(log, path, "offset", top // 2 + 1, 0, 1, files_per_slice=2)
+
+    def run():
+        s = dedup_records(read_log_stream(spark, path, "page-views", max_files_per_trigger=1))
+        views = classify_page_views(s).where(F.col("reason").isNull()).select("timestamp", "pagename")
+        sliding_count_stream(spark, views, "pagename", "timestamp", f"{scratch}/out", f"{scratch}/ckpt",
+                             window_s=300, slide_s=60, lateness="30 days", top_n=10)
+
+    run()
+    # A made-up page view far later closes every real window.
+    late = dt.datetime(2100, 1, 1)
+    sentinel = b'{"time":1,"userid":1,"pagename":"zzsentinel"}'
+    row = [(None, sentinel, "page-views", 0, 10**9, late), (None, sentinel, "page-views", 0, 10**9 + 1, late + dt.timedelta(days=60))]
+    spark.createDataFrame(row, log.schema).write.parquet(f"{path}/slice=late")
+    run()
+    got = spark.read.parquet(f"{scratch}/out/top").where(F.col("pagename") != "zzsentinel").drop("batch")
+    assert _same(got, reports.trending_pages(spark, small_dir))
