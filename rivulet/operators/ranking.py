@@ -48,7 +48,9 @@ def top_n_of_updates(
     return top_n(checked, key, count, n, [seq])
 
 
-def merge_rankings(rankings: list[DataFrame], key: str, count: str = "count", seq: str = "tick_end", n: int = 10) -> DataFrame:
+def merge_rankings(
+    rankings: list[DataFrame], key: str, count: str = "count", seq: str = "tick_end", n: int = 10
+) -> DataFrame:
     """Merge partial rankings by replacement: per key the entry with the greatest
     ``seq`` (ties to the larger count) wins, counts are never added, zero counts
     are dropped, and the top N of the rest is returned."""

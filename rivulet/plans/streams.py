@@ -35,7 +35,9 @@ def _stage_in_two_steps(spark: SparkSession, data_dir: str, root: str):
     return path, lambda: stage_slices(log, path, "offset", size, half, SLICES - 1, files_per_slice=1)
 
 
-def log_stream_read(spark: SparkSession, data_dir: str, topic: str = "app-events", start: str = "earliest") -> DataFrame:
+def log_stream_read(
+    spark: SparkSession, data_dir: str, topic: str = "app-events", start: str = "earliest"
+) -> DataFrame:
     """Every distinct record of ``topic``, delivered by a stream that was stopped
     and restarted half-way through the log."""
     root = work_dir(spark, "log_stream_read")

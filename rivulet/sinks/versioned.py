@@ -46,7 +46,9 @@ def commit(spark: SparkSession, path: str, df: DataFrame) -> int:
     return nxt
 
 
-def merge_into(spark: SparkSession, path: str, new: DataFrame, keys: list[str], initial: DataFrame | None = None) -> int:
+def merge_into(
+    spark: SparkSession, path: str, new: DataFrame, keys: list[str], initial: DataFrame | None = None
+) -> int:
     """Upsert ``new`` into the table at ``path`` (matching keys replaced, the rest
     inserted) and commit the result as one new version."""
     old = read_current(spark, path)
