@@ -60,6 +60,8 @@ class PieceCounter(dict):
             for letter, state in self._next[parent].items():
                 if state in ends:
                     self._settled[state] = 1
+                elif not parent:
+                    self._settled[state] = len(letter.encode())
                 else:
                     self._left[state], self._settled[state] = self._step(
                         self._left[parent], letter, self._settled[parent]
