@@ -29,11 +29,14 @@ from rivulet.sources.tables import read_table
 #: Texts of each kind, positive and unlabelled, that the model is fitted on.
 SAMPLE_ROWS = 8_000
 
-HIDDEN = 16
-STEPS = 1_500
+#: Small and held back, so that single texts of a small sample can't be learned by heart.
+HIDDEN = 8
+STEPS = 700
+SHRINKAGE = 0.03
 BATCH = 512
 
 _PUNCTUATION = np.array([b for b in range(33, 127) if not chr(b).isalnum()])
+_SIGNS = np.array([b for b in _PUNCTUATION if chr(b) not in ".,;:'\"()-"])
 
 
 def text_features(text: bytes | None) -> list[float]:
@@ -45,6 +48,7 @@ def text_features(text: bytes | None) -> list[float]:
     n = max(1, len(words))
     repeats = sum(map(eq, words, words[1:]))
     classes = [counts[48:58].sum(), counts[65:91].sum(), counts[97:123].sum(), counts[128:].sum(), counts[10]]
+    classes.append(counts[_SIGNS].sum())
     shares = np.sqrt(np.concatenate([counts[_PUNCTUATION], classes]) / size)
     return [*shares.tolist(), (repeats / n) ** 0.5, len(set(words)) / n, np.log1p(n) / 10, min(1.0, size / n / 50)]
 
@@ -95,7 +99,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int =
         x = (np.concatenate([p, u]) - mean) / scale
         grads = _gradients(weights, x, np.concatenate([by_p, by_u]))
         for k, g in enumerate(grads):
-            g = g + 1e-4 * weights[k]
+            g = g + SHRINKAGE * weights[k]
             first[k] = 0.9 * first[k] + 0.1 * g
             second[k] = 0.999 * second[k] + 0.001 * g * g
             rate = 0.01 * min(1.0, 2 * (1 - step / (STEPS + 1)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from rivulet.llm import byte_tokens, chat, decontaminate, packing
+from rivulet.llm import byte_tokens, chat, decontaminate, exact_dedup, packing
 
 
 def sha256(text):
@@ -194,7 +194,13 @@ def test_pipeline_keeps_clean_documents(spark, mid_dir):
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, mid_dir).cache()
         assert docs.columns == columns
-        assert 0.8 * before < docs.count() <= before
+        assert docs.count() <= before
+    labels = spark.read.parquet(f"{mid_dir}/labels.parquet").where("quality = 1")
+    everything = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    # Texts labelled good that are neither copies nor contaminated stay.
+    good = exact_dedup.drop_copies(everything).join(labels, "doc_id", "left_semi")
+    good = decontaminate.drop_contaminated(good, spark.read.parquet(f"{mid_dir}/benchmark.parquet"))
+    assert good.join(docs, "doc_id", "left_anti").count() <= 0.05 * good.count()
     packed = packing.pack_documents(docs)
     assert packed.select("doc_id").distinct().count() == docs.count()
     again = corpus_pipeline.run(spark, mid_dir)

@@ -85,7 +85,7 @@ def test_close_pairs(radius):
     rng = np.random.default_rng(radius)
     bits = rng.integers(0, 2**63, 40, dtype=np.uint64)[rng.integers(0, 40, 300)]
     for _ in range(4):
-        bits = bits ^ (rng.integers(0, 2, 300).astype(np.uint64) << rng.integers(0, 64, 300).astype(np.uint64))
+        bits[::2] ^= rng.integers(0, 2, 150).astype(np.uint64) << rng.integers(0, 64, 150).astype(np.uint64)
     bucket = np.sort(rng.integers(0, 7, 300))
     near = {
         (i, j)
