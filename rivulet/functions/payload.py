@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Whitespace allowed around a JSON text.
-JSON_SPACE = " \t\r\n"
+# What a text that is one JSON object looks like from outside.
+_BRACED = r"(?s)\A[ \t\r\n]*\{.*\}[ \t\r\n]*\z"
 # The last instant a timestamp can hold: 9999-12-31 23:59:59 UTC, in epoch seconds.
 MAX_EPOCH_SECONDS = 253402300799
 # JSON number kinds as named by schema_of_variant.
@@ -34,16 +34,21 @@ def key_value_map(key_str: Column | str, text: Column | str) -> Column:
 
 
 def parse_object(text: Column | str) -> Column:
-    """Parse text into a VARIANT when it is a JSON object; null otherwise.
+    """Parse text into a VARIANT when it is exactly one JSON object; null otherwise.
 
-    Spark's parser stops after the first complete value, so ``{...} junk`` would
-    parse; requiring the trimmed text to start with ``{`` and end with ``}``
-    rejects such tails as well as arrays, scalars, ``null`` and empty text.
+    Spark's parser stops after the first complete value and ignores what follows.
+    So the text is parsed as the first element of an array whose second element is
+    the text's own hash: the hash is found there only if nothing but one value
+    stands before it.
     """
     t = _c(text)
-    trimmed = F.btrim(t, F.lit(JSON_SPACE))
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(t))
+    seal = F.xxhash64(t)
+    sealed = F.concat(F.lit("["), t, F.lit(","), seal.cast("string"), F.lit("]"))
+    # The lambda names the parsed value, so that it is parsed once and used twice.
+    return F.transform(
+        F.array(F.when(t.rlike(_BRACED), F.try_parse_json(sealed))),
+        lambda v: F.when(F.try_variant_get(v, "$[1]", "long") == seal, F.variant_get(v, "$[0]", "variant")),
+    )[0]
 
 
 def is_object(parsed: Column) -> Column:
@@ -65,7 +70,7 @@ def json_int(parsed: Column, path: str) -> Column:
     return (
         F.when(numeric, F.try_variant_get(parsed, path, "int"))
         .when(
-            (kind == "STRING") & as_text.rlike(r"^[+-]?[0-9]+$"),
+            (kind == "STRING") & as_text.rlike(r"\A[+-]?[0-9]+\z"),
             F.try_variant_get(parsed, path, "int"),
         )
     )

@@ -3,7 +3,7 @@ WITH last AS (
     SELECT consumer, topic, partition, txid, arg_max(start_offset, attempt) AS s, arg_max(next_offset, attempt) AS n
     FROM batch_ranges GROUP BY ALL
 ),
-meta AS (SELECT consumer, topic, partition, max(next_offset) AS consumed_to FROM batch_ranges GROUP BY ALL),
+meta AS (SELECT consumer, topic, partition, max(n) AS consumed_to FROM last GROUP BY ALL),
 offs AS (
     SELECT m.consumer, m.topic, m.partition, o AS off FROM meta m, range(0, m.consumed_to) r(o)
 ),

@@ -72,7 +72,7 @@ def batch_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["consumer", "topic", "partition"]
     last = logpos.effective_ranges(r, "last")
     cov = monitoring.coverage(last, keys)
-    meta = r.groupBy(*keys).agg(F.max("next_offset").alias("consumed_to"))
+    meta = last.groupBy(*keys).agg(F.max("next_offset").alias("consumed_to"))
     replays = (
         r.groupBy(*keys, "txid").agg(F.count_distinct("attempt").alias("_a"))
         .groupBy(*keys).agg(F.count_if(F.col("_a") > 1).alias("replayed_batches"))
@@ -98,14 +98,19 @@ def batch_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_count(spark: SparkSession, data_dir: str, consumer: str = "api-ingest") -> DataFrame:
-    """Replay-safe running total of records consumed, each txid applied once."""
-    first = logpos.effective_ranges(ranges(spark, data_dir, consumer), "first").select(
+    """Replay-safe running total of records consumed, each txid applied once.
+
+    A txid whose ranges hold no record has a row too, with 0.
+    """
+    taken = ranges(spark, data_dir, consumer)
+    first = logpos.effective_ranges(taken, "first").select(
         "txid", "topic", "partition", "start_offset", "next_offset"
     )
     recs = _consumer_records(spark, data_dir, consumer).select("topic", "partition", "offset")
-    per = logpos.records_in_ranges(recs, first).groupBy("txid").agg(F.count(F.lit(1)).alias("batch_rows"))
+    held = logpos.records_in_ranges(recs, first).groupBy("txid").agg(F.count(F.lit(1)).alias("batch_rows"))
+    per = taken.select("txid").distinct().join(held, "txid", "left").fillna(0, "batch_rows")
     run = running_total(per, [], [F.col("txid")], F.floor(F.col("txid") / 4096), F.col("batch_rows"), "total")
-    return run.select("txid", "batch_rows", "total")
+    return run.select("txid", "batch_rows", "total").orderBy("txid")
 
 
 def batch_page_views(spark: SparkSession, data_dir: str, consumer: str = "view-counter") -> DataFrame:

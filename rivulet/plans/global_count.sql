@@ -5,7 +5,7 @@ first AS (
     FROM batch_ranges WHERE consumer = 'api-ingest' GROUP BY ALL
 ),
 per AS (
-    SELECT f.txid, count(*) AS batch_rows FROM first f JOIN drec d
+    SELECT f.txid, count(d."offset") AS batch_rows FROM first f LEFT JOIN drec d
       ON d.topic = f.topic AND d.partition = f.partition AND d."offset" >= f.s AND d."offset" < f.n
     GROUP BY f.txid
 )

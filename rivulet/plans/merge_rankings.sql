@@ -13,7 +13,7 @@ sliding AS (
     SELECT c.source, c.word, c.tick,
            CAST(coalesce((SELECT sum(s.c) FROM slots s WHERE s.source = c.source AND s.word = c.word
                           AND s.slot BETWEEN c.tick - 2 AND c.tick), 0) AS BIGINT) AS count
-    FROM cand c JOIN bounds b ON c.source = b.source
+    FROM cand c JOIN bounds b ON c.source = b.source AND c.tick <= b.k1
 ),
 latest AS (SELECT source, word, arg_max(count, tick) AS count, max(tick) AS tick FROM sliding GROUP BY ALL),
 part AS (

@@ -1,4 +1,2 @@
--- All rows of the three feeds.
-SELECT source, line_id, ts, sentence FROM sentence_log WHERE source = 'wire-a'
-UNION ALL SELECT source, line_id, ts, sentence FROM sentence_log WHERE source = 'wire-b'
-UNION ALL SELECT source, line_id, ts, sentence FROM sentence_log WHERE source = 'ticker'
+-- All rows of all feeds.
+SELECT source, line_id, ts, sentence FROM sentence_log

@@ -11,7 +11,6 @@ from rivulet.operators.dedup import latest_per_key
 from rivulet.sources.log import assign_batches as cut_batches
 from rivulet.sources.tables import distinct_copies, read_table
 
-FEEDS = ["wire-a", "wire-b", "ticker"]
 HOUR_S = 3600
 
 
@@ -58,13 +57,8 @@ def tokenise(spark: SparkSession, data_dir: str, empty: str = "drop_trailing") -
 
 
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feeds merged into one stream by position, every row kept."""
-    log = read_table(spark, data_dir, "sentence_log")
-    feeds = [log.where(F.col("source") == f).select("source", "line_id", "ts", "sentence") for f in FEEDS]
-    out = feeds[0]
-    for f in feeds[1:]:
-        out = out.union(f)
-    return out
+    """All feeds of the log as one stream, whatever they are called, every row kept."""
+    return read_table(spark, data_dir, "sentence_log").select("source", "line_id", "ts", "sentence")
 
 
 def assign_batches(spark: SparkSession, data_dir: str, take: int = 3) -> DataFrame:
@@ -166,16 +160,26 @@ def sliding_counts(spark: SparkSession, data_dir: str, window_s: int = 9, slide_
 
 
 def top_n_updates(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Words ranked by their latest sliding count (a newer count replaces older ones)."""
-    sliding = sliding_counts(spark, data_dir)
+    """Words ranked by their latest sliding count (a newer count replaces older ones).
+
+    Later ticks than the end of the last slot with data only set words to 0 and are left out.
+    """
+    last = word_slots(spark, data_dir).agg(windows.slot_time(F.max("slot") + 1, 3))
+    sliding = sliding_counts(spark, data_dir).where(F.col("tick_end") <= last.scalar())
     return ranking.top_n_of_updates(sliding, "word", "count", "tick_end", n).select(
         "rank", "word", "count", "tick_end"
     )
 
 
 def merge_rankings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Per-feed rankings of latest sliding counts, merged by replacement."""
-    sliding = windows.sliding_counts(word_slots(spark, data_dir, 3, by_feed=True), "word", 9, 3, ["source"])
+    """Per-feed rankings of latest sliding counts, merged by replacement.
+
+    Every feed's ticks end with its own last slot with data.
+    """
+    slots = word_slots(spark, data_dir, 3, by_feed=True)
+    last = slots.groupBy("source").agg(windows.slot_time(F.max("slot") + 1, 3).alias("last_tick"))
+    sliding = windows.sliding_counts(slots, "word", 9, 3, ["source"])
+    sliding = sliding.join(last, "source").where(F.col("tick_end") <= F.col("last_tick")).drop("last_tick")
     latest = latest_per_key(sliding, ["source", "word"], [F.col("tick_end"), F.col("count")], ["count", "tick_end"])
     partial = ranking.top_n_per_group(latest, ["source"], "word", "count", 10)
     return ranking.merge_rankings([partial], "word", "count", "tick_end", n).select(

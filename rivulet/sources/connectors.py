@@ -37,7 +37,7 @@ def read_kafka_stream(
     topic: str,
     starting_offsets: str = "latest",
     max_offsets_per_trigger: int | None = None,
-    fail_on_data_loss: bool = False,
+    fail_on_data_loss: bool = True,
 ) -> DataFrame:
     """A Kafka topic as a stream in the log schema.
 

@@ -40,7 +40,7 @@ def test_page_view_stream(spark, small_dir, scratch):
     bad = spark.read.parquet(f"{scratch}/quarantine")
     pv = log.where(F.col("topic") == "page-views").select("partition", "offset").distinct().count()
     assert views.count() + bad.count() == pv
-    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"tombstone", "no_time", "no_pagename"}
+    assert {r.reason for r in bad.select("reason").distinct().collect()} <= {"tombstone", "not_json", "no_time", "no_pagename"}
 
 
 def test_reach_requests_as_stream(spark, small_dir, scratch):

@@ -3,13 +3,17 @@ sequences, ranking cases, payload variants, batched words, reach, the join and
 replayed state."""
 
 import datetime as dt
+import random
+from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.functions.payload import api_event_columns, decode_utf8, page_view_columns, parse_epoch
+from rivulet.functions.payload import api_event_columns, decode_utf8, page_view_columns, parse_epoch, with_user_id
 from rivulet.functions.text import append_suffix, delimited_line, tokens
 from rivulet.operators import counters, graph, joins, ranking, state, windows
+from rivulet.plans import batches
 from rivulet.plans.words import request_totals
 from rivulet.sources.log import assign_batches
 
@@ -199,25 +203,25 @@ def test_tokenise_null_gives_nothing(spark):
     assert df.select(F.explode(tokens("s"))).count() == 0
 
 
+# Made-up lines of harbour and weather talk.
 SENTENCES = [
-    "the cow jumped over the moon",
-    "the man went to the store and bought some candy",
-    "four score and seven years ago",
-    "how many apples can you eat",
-    "to be or not to be the person",
+    "rain over the harbour and rain over the hills",
+    "a tug pulls two barges past the old pier",
+    "fog",
+    "two gulls follow the tug",
 ]
 
 
 def test_word_counts_and_request_totals(spark):
     lines = spark.createDataFrame([(s,) for s in SENTENCES], "sentence string")
     occ = lines.select(F.explode(tokens("sentence")).alias("word"))
-    assert occ.count() == 36
+    want = Counter(w for s in SENTENCES for w in s.split(" "))
     counts = counters.keyed_count(occ, ["word"])
-    got = {r.word: r["count"] for r in counts.collect()}
-    assert (got["the"], got["to"], got["and"], got["be"]) == (5, 3, 2, 2)
-    req = spark.createDataFrame([(1, "cat the dog jumped"), (2, "the the"), (3, "cat"), (4, None)], "request_id long, args string")
+    assert {r.word: r["count"] for r in counts.collect()} == want
+    requests = {1: "rain snow the tug", 2: "two two", 3: "snow", 4: None}
+    req = spark.createDataFrame(list(requests.items()), "request_id long, args string")
     totals = {r.request_id: r.total for r in request_totals(req, counts).collect()}
-    assert totals == {1: 6, 2: 10, 3: 0, 4: 0}
+    assert totals == {i: sum(want[w] for w in (args or "").split()) for i, args in requests.items()}
 
 
 def test_suffixes(spark):
@@ -232,79 +236,89 @@ def test_bulk_line_escaping(spark):
     assert got == ["a\\|b\\\\c\\nd\\re|\\N", "|x"]
 
 
+# Made-up words in three log partitions, cut into batches of four words per partition.
 BATCH_WORDS = {
-    0: "cat dog chicken cat dog apple",
-    1: "cat dog apple banana",
-    2: "cat cat cat cat cat dog dog dog dog",
+    0: "oak elm oak fir oak elm yew ash oak",
+    1: "fir fir elm",
+    2: "ash oak oak oak oak oak yew elm",
 }
+TAKE = 4
+
+
+def _batches():
+    """Word counts of every batch, in order."""
+    out = {}
+    for text in BATCH_WORDS.values():
+        for i, word in enumerate(text.split()):
+            out.setdefault(i // TAKE + 1, Counter())[word] += 1
+    return sorted(out.items())
 
 
 def _batched(spark):
-    rows = [(p, o, w) for p, ws in BATCH_WORDS.items() for o, w in enumerate(ws.split())]
-    df = spark.createDataFrame(rows, "partition int, offset long, word string")
-    return assign_batches(df, 3)
+    rows = [(p, o, w) for p, text in BATCH_WORDS.items() for o, w in enumerate(text.split())]
+    return assign_batches(spark.createDataFrame(rows, "partition int, offset long, word string"), TAKE)
 
 
 def test_batched_words_counts_and_totals(spark):
     b = _batched(spark)
     totals = b.groupBy("txid").count()
     run = counters.running_total(totals, [], [F.col("txid")], F.lit(0), F.col("count"), "total")
-    assert [r.total for r in run.orderBy("txid").collect()] == [9, 16, 19]
+    sizes = [sum(words.values()) for _, words in _batches()]
+    assert [r.total for r in run.orderBy("txid").collect()] == list(accumulate(sizes))
+    want, seen = {}, Counter()
+    for txid, words in _batches():
+        for word, n in words.items():
+            want[txid, word] = (seen[word] + n, seen[word] or None)
+        seen += words
     cwp = counters.count_with_previous(b, "word")
-    got = {(r.txid, r.word): (r["count"], r.prev_count) for r in cwp.collect()}
-    assert got == {
-        (1, "cat"): (5, None), (1, "dog"): (2, None), (1, "chicken"): (1, None), (1, "apple"): (1, None),
-        (2, "cat"): (8, 5), (2, "dog"): (4, 2), (2, "apple"): (2, 1), (2, "banana"): (1, None),
-        (3, "dog"): (7, 4),
-    }
+    assert {(r.txid, r.word): (r["count"], r.prev_count) for r in cwp.collect()} == want
 
 
-def test_bucket_histogram_sizes(spark):
+@pytest.mark.parametrize("size", [10, 3])
+def test_bucket_histogram_sizes(spark, size):
     cwp = counters.count_with_previous(_batched(spark), "word")
-    h10 = counters.bucket_histogram(counters.bucket_deltas(cwp, "word", 10))
-    assert {(r.txid, r.bucket): r.words for r in h10.collect()} == {(1, 0): 4, (2, 0): 5}
-    h3 = counters.bucket_histogram(counters.bucket_deltas(cwp, "word", 3))
-    assert {(r.txid, r.bucket): r.words for r in h3.collect()} == {
-        (1, 0): 3, (1, 1): 1, (2, 0): 3, (2, 1): 1, (2, 2): 1, (3, 1): 0, (3, 2): 2,
-    }
-
-
-FOLLOWERS = {
-    "sally": "bob tim alice adam jim chris jai",
-    "bob": "sally nathan jim mary david vivian",
-    "tim": "alex",
-    "nathan": "sally bob adam harry chris vivian emily jordan",
-    "adam": "david carissa",
-    "mike": "john bob",
-    "john": "alice nathan jim mike bob",
-}
-SHARERS = {
-    "item1": "sally bob tim george nathan",
-    "item2": "adam david sally nathan",
-    "item3": "tim mike john",
-}
+    found = counters.bucket_histogram(counters.bucket_deltas(cwp, "word", size)).collect()
+    seen, held = Counter(), {}
+    for txid, words in _batches():
+        seen += words
+        held[txid] = Counter(n // size for n in seen.values())
+    assert found and all(r.words == held[r.txid][r.bucket] for r in found)
+    # Every bucket that a word enters or leaves in a batch is reported.
+    assert {b for b in held[1]} == {r.bucket for r in found if r.txid == 1}
+
+
+@pytest.mark.parametrize("heavy_followers", [10_000, 4, 1])
+def test_reach_of_a_random_graph(spark, heavy_followers):
+    rng = random.Random(8)
+    users = [f"u{i}" for i in range(30)]
+    follows = {(rng.choice(users), rng.choice(users)) for _ in range(120)}
+    shares = {(f"item{rng.randint(0, 5)}", rng.choice(users)) for _ in range(25)}
+    items = sorted({i for i, _ in shares}) + ["never shared"]
+    got = graph.reach_per_item(
+        spark.createDataFrame([(i,) for i in items], "item string"),
+        spark.createDataFrame(sorted(shares), "item string, sharer string"),
+        spark.createDataFrame(sorted(follows), "sharer string, follower string"),
+        heavy_followers,
+    )
+    want = {i: len({f for s, f in follows if (i, s) in shares}) for i in items[:-1]}
+    assert {r.item: r.reach for r in got.collect()} == want
 
 
-def test_reach_example(spark):
-    shares = spark.createDataFrame([(i, s) for i, ss in SHARERS.items() for s in ss.split()], "item string, sharer string")
-    follows = spark.createDataFrame([(s, f) for s, fs in FOLLOWERS.items() for f in fs.split()], "sharer string, follower string")
-    items = spark.createDataFrame([("item1",), ("item2",), ("item3",), ("unknown",)], "item string")
-    got = {r.item: r.reach for r in graph.reach_per_item(items, shares, follows).collect()}
-    assert got == {"item1": 16, "item2": 14, "item3": 7}
+def test_single_join_and_rejects(spark):
+    noon = dt.datetime(2026, 3, 2, 12)
 
+    def at(seconds):
+        return noon + dt.timedelta(seconds=seconds)
 
-def test_single_join_example(spark):
-    base = dt.datetime(2026, 3, 2)
-    gender = [(i, "male" if i % 2 == 0 else "female", base) for i in range(10)]
-    age = [(i, i + 20, base + dt.timedelta(seconds=5)) for i in range(9, -1, -1)]
-    gender += [(10, "male", base), (11, "female", base), (11, "male", base), (12, "female", base)]
-    age += [(11, 40, base), (12, 50, base + dt.timedelta(minutes=11)), (13, 60, base)]
+    # Made-up people: 21 and 22 join, each other one shows a reason not to.
+    gender = [(21, "female", at(0)), (22, None, at(40)), (30, "male", at(0)), (31, "female", at(0)), (31, "male", at(1)), (33, "male", at(0))]
+    age = [(21, 34, at(30)), (22, 61, at(12)), (31, 19, at(2)), (32, 45, at(0)), (33, 27, at(31))]
     g = spark.createDataFrame(gender, "id long, gender string, ts timestamp")
     a = spark.createDataFrame(age, "id long, age int, ts timestamp")
     joined, status = joins.single_join({"gender": g, "age": a}, "ts", 30)
-    assert sorted(tuple(r) for r in joined.collect()) == [(i, "male" if i % 2 == 0 else "female", i + 20) for i in range(10)]
+    assert sorted((tuple(r) for r in joined.collect())) == [(21, "female", 34), (22, None, 61)]
     rej = {r.id: r.reason for r in joins.reject_reasons(status, ["id"], ["gender", "age"]).collect()}
-    assert rej == {10: "missing_age", 11: "duplicate_gender", 12: "timeout", 13: "missing_gender"}
+    assert rej == {30: "missing_age", 31: "duplicate_gender", 32: "missing_gender", 33: "timeout"}
 
 
 def test_state_replay_case(spark):
@@ -340,18 +354,10 @@ def test_reach_heavy_sharer_split_is_exact(spark, mid_dir, threshold):
     follows = lookups._follows(spark, mid_dir)
     items = shares.select("item").distinct()
     plain = graph.two_hop(items, shares, follows).groupBy("item").agg(F.count_distinct("follower").alias("reach"))
-    split = graph.reach_per_item(items, shares, follows, heavy=8, min_heavy_followers=threshold * 20)
+    split = graph.reach_per_item(items, shares, follows, heavy_followers=threshold * 20)
     assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
 
 
-def test_reach_example_with_heavy_sharers(spark):
-    shares = spark.createDataFrame([(i, s) for i, ss in SHARERS.items() for s in ss.split()], "item string, sharer string")
-    follows = spark.createDataFrame([(s, f) for s, fs in FOLLOWERS.items() for f in fs.split()], "sharer string, follower string")
-    items = spark.createDataFrame([("item1",), ("item2",), ("item3",), ("unknown",)], "item string")
-    got = {r.item: r.reach for r in graph.reach_per_item(items, shares, follows, heavy=3, min_heavy_followers=5).collect()}
-    assert got == {"item1": 16, "item2": 14, "item3": 7}
-
-
 def test_starting_offsets_json(spark):
     import json
 
@@ -393,3 +399,40 @@ def test_hot_key_over_many_blocks_matches_brute_force(spark):
             prev = marks[i - 2][1] if i >= 2 else EPOCH
             assert got[s] == int((t - prev).total_seconds())
             assert got_n[s] == i + 1
+
+
+@pytest.mark.parametrize(
+    "text, user",
+    [
+        ('{"userId":1}', 1),
+        (' {"a":[1,{"b":2}],"userId":3}\n', 3),
+        ('{"userId":"+7"}', 7),
+        # Corrupted on purpose: more than one JSON object, or less.
+        ('{"userId":1}}', -1),
+        ('{"userId":1} {"userId":2}', -1),
+        ('{"userId":1},{"userId":2}', -1),
+        ('{"userId":1}] {"a":2}', -1),
+        ('{"userId":1},5] {}', -1),
+        ('{"userId":1', -1),
+        ('[{"userId":1}]', -1),
+        ('{"userId":"7\\n"}', -1),
+    ],
+)
+def test_only_one_whole_json_object_is_read(spark, text, user):
+    row = spark.createDataFrame([(text,)], "t string")
+    assert with_user_id(row, "t").first().userid == user
+
+
+def test_batches_without_records_keep_their_row(spark, scratch):
+    log = spark.createDataFrame([("app-events", 0, o) for o in range(6)], "topic string, partition int, offset long")
+    log.withColumns({"key": F.lit(None).cast("binary"), "value": F.lit(None).cast("binary"), "timestamp": F.lit(EPOCH)}).write.parquet(f"{scratch}/message_log.parquet")
+    # The replay of batch 2 is shorter than its first attempt; batch 3 is empty.
+    taken = [(1, 1, 0, 3), (2, 1, 3, 6), (2, 2, 3, 5), (3, 1, 6, 6)]
+    spark.createDataFrame(
+        [("api-ingest", t, a, "i", "app-events", 0, s, n, EPOCH) for t, a, s, n in taken],
+        "consumer string, txid long, attempt int, instance_id string, topic string, partition int, "
+        "start_offset long, next_offset long, emitted_at timestamp",
+    ).write.parquet(f"{scratch}/batch_ranges.parquet")
+    assert [tuple(r) for r in batches.global_count(spark, scratch).collect()] == [(1, 3, 3), (2, 3, 6), (3, 0, 6)]
+    audit = batches.batch_coverage_audit(spark, scratch).first()
+    assert (audit.consumed_to, audit.covered, audit.gaps, audit.replayed_batches) == (6, 5, 1, 1)
