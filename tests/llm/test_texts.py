@@ -1,5 +1,6 @@
 """Operators that look at one text at a time: quality, language, tokens, private data, main text."""
 
+import hashlib
 import random
 import re
 
@@ -173,6 +174,19 @@ def test_private_data_of_odd_texts(spark):
     ]
 
 
+def test_private_data_of_every_document(spark, odd_dir):
+    found = {r.doc_id: r for r in private_data.document_private_data(spark, odd_dir).collect()}
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet").collect()
+    assert len(found) == len(docs)
+    order = {k: i for i, k in enumerate(("email", "ip", "card", "phone"))}
+    for doc in docs:
+        spans = sorted(plain_patterns(doc.text or ""), key=lambda s: (s[0], order[s[2]]))
+        row = found[doc.doc_id]
+        assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for a, b, k in spans).encode()).hexdigest()
+        assert (row.n_email, row.n_phone) == tuple(sum(s[2] == k for s in spans) for k in ("email", "phone"))
+        assert {f"{k}:{a}:{b}" for a, b, k in spans} <= set(row.spans.split(","))
+
+
 MENU = "<nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>"
 
 
