@@ -46,17 +46,14 @@ def log_stream_read(
     copy_log_stream(spark, path, sink, ckpt, topic, start)
     stage_rest()
     copy_log_stream(spark, path, sink, ckpt, topic, start)
-    try:
-        return read_delivered(spark, sink).select(*LOG_COLUMNS)
-    except Exception:
-        # Nothing was delivered (start='latest' with no new records).
-        return spark.createDataFrame([], message_log(spark, data_dir).schema).select(*LOG_COLUMNS)
+    return read_delivered(spark, sink).select(*LOG_COLUMNS)
 
 
 BATCH_FORMS = {
     "raw": ingest.ingest_raw_events,
     "user": ingest.ingest_user_events,
     "api": ingest.ingest_api_events,
+    "session": ingest.ingest_api_events_by_session,
 }
 
 

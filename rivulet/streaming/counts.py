@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.dedup import latest_per_key
+from rivulet.streaming.batches import read_sink, write_batch
 
 
 def count_stream(stream: DataFrame, keys: list[str], sink: str, checkpoint: str) -> None:
@@ -18,7 +18,7 @@ def count_stream(stream: DataFrame, keys: list[str], sink: str, checkpoint: str)
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        write_batch(batch, sink, batch, batch_id)
 
     q = (
         counts.writeStream.outputMode("update")
@@ -31,6 +31,9 @@ def count_stream(stream: DataFrame, keys: list[str], sink: str, checkpoint: str)
 
 
 def current_counts(spark: SparkSession, sink: str, key_schema: str, keys: list[str]) -> DataFrame:
-    """The latest count per key from the per-batch updates."""
-    updates = spark.read.schema(f"{key_schema}, count long, batch long").parquet(sink)
-    return latest_per_key(updates, keys, [F.col("batch")], ["count"])
+    """The latest count per key from the per-batch updates.
+
+    Counts only grow, so the latest is the largest, also when a new deployment has
+    started to count from the beginning again.
+    """
+    return read_sink(spark, sink, f"{key_schema}, count long").groupBy(*keys).agg(F.max("count").alias("count"))

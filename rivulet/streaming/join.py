@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rivulet.streaming.batches import write_batch
+
 OUT_SCHEMA = "id long, gender string, age int, reason string, gender_rows long, age_rows long"
 STATE_SCHEMA = (
     "gender_rows long, age_rows long, gender string, age int, gender_ts long, age_ts long, "
@@ -113,12 +115,10 @@ def single_join_stream(
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch.where(F.col("reason").isNull()).select("id", "gender", "age").write.mode("overwrite").parquet(
-            f"{joined_sink}/batch={batch_id}"
-        )
-        batch.where(F.col("reason").isNotNull()).select("id", "reason", "gender_rows", "age_rows").write.mode(
-            "overwrite"
-        ).parquet(f"{rejects_sink}/batch={batch_id}")
+        joined = batch.where(F.col("reason").isNull()).select("id", "gender", "age")
+        rejects = batch.where(F.col("reason").isNotNull()).select("id", "reason", "gender_rows", "age_rows")
+        write_batch(joined, joined_sink, batch, batch_id, ["id"])
+        write_batch(rejects, rejects_sink, batch, batch_id, ["id"])
 
     q = (
         decided.writeStream.outputMode("append")

@@ -1,12 +1,14 @@
 """Streams over log folders: restarts neither repeat nor skip, and streamed
 ingest equals the batch jobs."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from rivulet.plans import streams
+from rivulet.plans import ingest, streams
 from rivulet.plans.common import message_log
-from rivulet.sources.tables import distinct_records
+from rivulet.sources.tables import distinct_records, read_table
 from rivulet.streaming.files import stage_slices
+from rivulet.streaming.ingest import run_ingest, sink_table
 from rivulet.streaming.logread import copy_log_stream, read_delivered
 
 
@@ -32,7 +34,7 @@ def test_latest_start_skips_existing_then_delivers_new(spark, small_dir, scratch
 
 def test_ingest_stream_equals_batch(spark, small_dir):
     rows = streams.ingest_stream_equals_batch(spark, small_dir).collect()
-    assert {r.job for r in rows} == {"raw", "user", "api"}
+    assert {r.job for r in rows} == {"raw", "user", "api", "session"}
     for r in rows:
         assert r.same, r
         assert r.micro_batches >= 2
@@ -46,3 +48,24 @@ def test_bounded_dedup_horizon_still_copies_once(spark, small_dir, scratch):
     got = read_delivered(spark, sink)
     want = distinct_records(log.where(F.col("topic") == "app-events"))
     assert got.count() == want.count()
+
+
+def test_new_checkpoint_keeps_the_sink(spark, small_dir, scratch):
+    """A second deployment reads the log again and adds only what the first one lacked."""
+    log = message_log(spark, small_dir).select(*streams.LOG_COLUMNS)
+    path = f"{scratch}/log"
+    stage_slices(log, path, "offset", 300, 0, 1, files_per_slice=1)
+    existing = read_table(spark, small_dir, "ingested_events")
+    for job in ("raw", "session"):
+        run_ingest(spark, job, path, f"{scratch}/{job}", f"{scratch}/{job}-first", existing)
+    stage_slices(log, path, "offset", 300, 2, 40, files_per_slice=1)
+    for job, batch in (("raw", ingest.ingest_raw_events), ("session", ingest.ingest_api_events_by_session)):
+        run_ingest(spark, job, path, f"{scratch}/{job}", f"{scratch}/{job}-second", existing, max_files_per_trigger=20)
+        got = sink_table(spark, job, f"{scratch}/{job}")
+        assert streams.multiset_difference(got, batch(spark, small_dir).select(*got.columns))[2:] == (0, 0)
+
+
+def test_sink_without_a_column_is_refused(spark, small_dir, scratch):
+    spark.createDataFrame([("x",)], "event_object string").write.parquet(f"{scratch}/sink/run=old/batch=0")
+    with pytest.raises(ValueError, match="event_type"):
+        run_ingest(spark, "raw", small_dir, f"{scratch}/sink", f"{scratch}/checkpoint")

@@ -6,6 +6,7 @@ from rivulet.operators import graph, state
 from rivulet.plans import batches, ingest, lookups, words
 from rivulet.plans.common import message_log
 from rivulet.sources.tables import read_table
+from rivulet.streaming.batches import read_sink
 from rivulet.streaming.files import stage_slices
 from rivulet.streaming.pageviews import page_view_stream
 from rivulet.streaming.requests import answer_stream
@@ -35,8 +36,8 @@ def test_page_view_stream(spark, small_dir, scratch):
     path = f"{scratch}/log"
     stage_slices(log, path, "offset", top // 2 + 1, 0, 1, files_per_slice=1)
     page_view_stream(spark, path, f"{scratch}/views", f"{scratch}/quarantine", f"{scratch}/ckpt", console=False)
-    views = spark.read.schema("partition int, offset long, time long, userid string, pagename string, batch long").parquet(f"{scratch}/views")
-    assert _same(views.drop("batch"), ingest.page_view_ingest(spark, small_dir))
+    views = read_sink(spark, f"{scratch}/views", "partition int, offset long, time long, userid string, pagename string")
+    assert _same(views.drop("run", "batch"), ingest.page_view_ingest(spark, small_dir))
     bad = spark.read.parquet(f"{scratch}/quarantine")
     pv = log.where(F.col("topic") == "page-views").select("partition", "offset").distinct().count()
     assert views.count() + bad.count() == pv
@@ -91,11 +92,11 @@ def test_single_join_stream_equals_batch(spark, small_dir, scratch):
     gs = spark.readStream.schema(g.schema).parquet(f"{scratch}/gender")
     as_ = spark.readStream.schema(a.schema).parquet(f"{scratch}/age")
     single_join_stream(spark, gs, as_, *args)
-    joined = spark.read.schema("id long, gender string, age int, batch long").parquet(f"{scratch}/joined")
-    rejects = spark.read.schema("id long, reason string, gender_rows long, age_rows long, batch long").parquet(f"{scratch}/rejects")
+    joined = read_sink(spark, f"{scratch}/joined", "id long, gender string, age int")
+    rejects = read_sink(spark, f"{scratch}/rejects", "id long, reason string, gender_rows long, age_rows long")
     assert joined.groupBy("id").count().where("count > 1").count() == 0
-    assert _same(joined.drop("batch"), join_jobs.single_join(spark, small_dir))
-    assert _same(rejects.drop("batch"), join_jobs.single_join_rejects(spark, small_dir))
+    assert _same(joined.drop("run", "batch"), join_jobs.single_join(spark, small_dir))
+    assert _same(rejects.drop("run", "batch"), join_jobs.single_join_rejects(spark, small_dir))
 
 
 def test_sliding_counts_stream_emits_complete_ticks(spark, small_dir, scratch):
