@@ -11,10 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions.payload import with_event_type
+from rivulet.functions.payload import decode_utf8, with_event_type
 from rivulet.operators import monitoring, state
 from rivulet.operators.counters import count_sum_sum, keyed_count, running_total
-from rivulet.operators.sizing import broadcast_if_small
 from rivulet.plans.common import app_records, message_log, page_view_rows
 from rivulet.sources import log as logpos
 from rivulet.sources.tables import distinct_records, read_table
@@ -28,7 +27,7 @@ def ranges(spark: SparkSession, data_dir: str, consumer: str | None = None) -> D
 def _consumer_records(spark: SparkSession, data_dir: str, consumer: str) -> DataFrame:
     """Distinct log record ids of the consumer's topic(s)."""
     topics = logpos.consumer_topic(ranges(spark, data_dir), consumer)
-    log = message_log(spark, data_dir).join(broadcast_if_small(topics), ["topic"], "left_semi")
+    log = message_log(spark, data_dir).join(topics, ["topic"], "left_semi")
     return distinct_records(log.select("topic", "partition", "offset"))
 
 
@@ -45,7 +44,7 @@ def log_backlog_cap(
     """Start offset per partition, jumping to the head when the saved offset is unusable."""
     saved = logpos.saved_offsets(ranges(spark, data_dir), consumer)
     topics = logpos.consumer_topic(ranges(spark, data_dir), consumer)
-    log = message_log(spark, data_dir).join(broadcast_if_small(topics), ["topic"], "left_semi")
+    log = message_log(spark, data_dir).join(topics, ["topic"], "left_semi")
     heads = logpos.head_offsets(log)
     return logpos.start_offsets(heads, saved, cap)
 
@@ -208,3 +207,23 @@ def fetch_stalls(spark: SparkSession, data_dir: str, factor: float = 20.0) -> Da
     j = m.join(med, ["topic", "partition"])
     out = j.where(F.col("latency_ms") >= F.col("_median") * factor)
     return out.select("topic", "partition", "fetched_at", "latency_ms", "messages")
+
+
+def batch_load_audit(spark: SparkSession, data_dir: str, consumer: str = "api-ingest") -> DataFrame:
+    """Per consumer batch, how many of its distinct payloads reached the raw-event sink table.
+
+    Batches with missing payloads are the ones to replay.
+    """
+    taken = ranges(spark, data_dir, consumer)
+    last = logpos.effective_ranges(taken, "last").select("txid", "topic", "partition", "start_offset", "next_offset")
+    log = message_log(spark, data_dir).where("value is not null")
+    records = log.select("topic", "partition", "offset", decode_utf8("value").alias("event_object"))
+    held = logpos.records_in_ranges(records, last).select("txid", "event_object").distinct()
+    sink = read_table(spark, data_dir, "ingested_events").select("event_object", F.lit(1).alias("found")).distinct()
+    counted = (
+        held.join(sink, "event_object", "left")
+        .groupBy("txid")
+        .agg(F.count("*").alias("payloads"), F.count("found").alias("loaded"))
+    )
+    out = taken.select("txid").distinct().join(counted, "txid", "left").fillna(0, ["payloads", "loaded"])
+    return out.withColumn("missing", F.col("payloads") - F.col("loaded"))

@@ -1,7 +1,8 @@
-"""All ready-made jobs by name, for the command line and for tests."""
+"""The ready-made jobs by name: every public function of the job modules that takes a session and a folder."""
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,90 +11,17 @@ from rivulet.plans import batches, ingest, joins, lookups, reports, streams, use
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    # ingest and extraction
-    "ingest_raw_events": ingest.ingest_raw_events,
-    "ingest_user_events": ingest.ingest_user_events,
-    "ingest_api_events": ingest.ingest_api_events,
-    "ingest_api_events_by_session": ingest.ingest_api_events_by_session,
-    "ingest_first_per_batch": ingest.ingest_first_per_batch,
-    "sink_upsert": ingest.sink_upsert,
-    "keyed_table_read": ingest.keyed_table_read,
-    "decode_payloads": ingest.decode_payloads,
-    "decode_key_value": ingest.decode_key_value,
-    "extract_user": ingest.extract_user,
-    "extract_event_type": ingest.extract_event_type,
-    "extract_api_event": ingest.extract_api_event,
-    "parse_epoch": ingest.parse_epoch_times,
-    "project_event_types": ingest.project_event_types,
-    "drop_null_fields": ingest.drop_null_fields,
-    "payload_quarantine": ingest.payload_quarantine,
-    "ingest_audit": ingest.ingest_audit,
-    "log_sink_publish": ingest.log_sink_publish,
-    "bulk_export": ingest.bulk_export,
-    "page_view_ingest": ingest.page_view_ingest,
-    # words, windows and rankings
-    "word_count": words.word_count,
-    "running_word_count": words.running_word_count,
-    "tokenise": words.tokenise,
-    "union_feeds": words.union_feeds,
-    "assign_batches": words.assign_batches,
-    "count_with_previous": words.count_with_previous,
-    "bucket_deltas": words.bucket_deltas,
-    "bucket_histogram": words.bucket_histogram,
-    "term_total": words.term_total,
-    "live_count_lookup": words.live_count_lookup,
-    "slot_counts": words.slot_counts,
-    "sliding_counts": words.sliding_counts,
-    "top_n_updates": words.top_n_updates,
-    "merge_rankings": words.merge_rankings,
-    "trending_words": words.trending_words,
-    # lookups and graph
-    "reach": lookups.reach,
-    "two_hop_expansion": lookups.two_hop_expansion,
-    "distinct_followers_per_request": lookups.distinct_followers_per_request,
-    "reach_all_items": lookups.reach_all_items,
-    "follower_lookup": lookups.follower_lookup,
-    "adjacency_table": lookups.adjacency_table,
-    "expand_list": lookups.expand_list,
-    "unique_visitors": lookups.unique_visitors,
-    "exclaim_requests": lookups.exclaim_requests,
-    # consumer bookkeeping and state
-    "log_start_position": batches.log_start_position,
-    "log_backlog_cap": batches.log_backlog_cap,
-    "log_replay_range": batches.log_replay_range,
-    "consumer_lag": batches.consumer_lag,
-    "batch_coverage_audit": batches.batch_coverage_audit,
-    "global_count": batches.global_count,
-    "batch_page_views": batches.batch_page_views,
-    "state_transactional": batches.state_transactional,
-    "state_opaque": batches.state_opaque,
-    "event_type_counts": batches.event_type_counts,
-    "fetch_count_sums": batches.fetch_count_sums,
-    "fetch_stats": batches.fetch_stats,
-    "throughput": batches.throughput,
-    # reports
-    "approx_daily_users": reports.approx_daily_users,
-    "approx_page_visitors": reports.approx_page_visitors,
-    "nth_previous_gap": reports.nth_previous_gap,
-    "trending_event_types": reports.trending_event_types,
-    "trending_pages": reports.trending_pages,
-    "top_pages_per_user": reports.top_pages_per_user,
-    # joins
-    "single_join": joins.single_join,
-    "single_join_rejects": joins.single_join_rejects,
-    # user code
-    "user_table_function": usercode.user_table_function,
-    "user_filter": usercode.user_filter,
-    "user_combiner": usercode.user_combiner,
-    "user_reducer": usercode.user_reducer,
-    "user_batch_processor": usercode.user_batch_processor,
-    # streaming
-    "log_stream_read": streams.log_stream_read,
-    "ingest_stream_equals_batch": streams.ingest_stream_equals_batch,
-    # monitoring added beside the above
-    "event_time_lag": reports.event_time_lag,
-    "replay_changes": batches.replay_changes,
-    "fetch_stalls": batches.fetch_stalls,
-    "ingest_user_events_by_user": ingest.ingest_user_events_by_user,
-}
+
+def _jobs(module) -> dict[str, Job]:
+    own = {n: f for n, f in inspect.getmembers(module, inspect.isfunction) if f.__module__ == module.__name__}
+    return {
+        n: f for n, f in own.items() if n[0] != "_" and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+#: Jobs that compute their result from a whole dump, and those that run a stream or write a sink.
+BATCH_JOBS = {n: f for module in (batches, ingest, joins, lookups, reports, usercode, words) for n, f in _jobs(module).items()}
+STREAM_JOBS = _jobs(streams)
+
+#: By one name each; where a job has both forms, the stream.
+JOBS: dict[str, Job] = BATCH_JOBS | STREAM_JOBS

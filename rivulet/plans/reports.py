@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.payload import decode_utf8, with_event_type
 from rivulet.operators import counters, ranking, windows
+from rivulet.plans import ingest
 from rivulet.plans.common import app_records, page_view_rows, topic_records
-from rivulet.sources.tables import APP_EVENTS
+from rivulet.sources.tables import APP_EVENTS, read_table
 
 DAY_S = 86400
 
@@ -100,3 +101,43 @@ def event_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         windows.slot_time("_h", 3600).alias("hour_start"),
         "records", "with_time", "late_1m", "late_1h", "late_1d", "ahead", "max_lag_s",
     )
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per app session: its events, users, first and last event time, and events per type.
+
+    An event that was sent several times counts once.
+    """
+    events = ingest.ingest_api_events_by_session(spark, data_dir).where("app_session_id is not null")
+    whole = events.groupBy("app_session_id").agg(
+        F.count("*").alias("events"),
+        F.count_distinct("user_id").alias("users"),
+        F.min("event_time").alias("started_at"),
+        F.max("event_time").alias("ended_at"),
+    )
+    per_type = events.groupBy("app_session_id", "event_type").agg(F.count("*").alias("n"))
+    named = F.when(F.col("event_type").isNotNull(), F.struct("event_type", "n"))
+    types = per_type.groupBy("app_session_id").agg(F.map_from_entries(F.collect_list(named)).alias("types"))
+    return whole.join(types, "app_session_id")
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users first seen on each day, how many had a record on each later day.
+
+    ``days_later`` 0 is the size of the group.
+    """
+    days = (
+        read_table(spark, data_dir, "message_log")
+        .where((F.col("topic") == APP_EVENTS) & F.col("key").isNotNull())
+        .select(
+            decode_utf8("key").alias("user"),
+            F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / DAY_S).cast("int")).alias("day"),
+        )
+        .distinct()
+    )
+    first = days.groupBy("user").agg(F.min("day").alias("first_day"))
+    return (
+        days.join(first, "user")
+        .groupBy("first_day", F.date_diff("day", "first_day").alias("days_later"))
+        .agg(F.count("*").alias("users"))
+    )

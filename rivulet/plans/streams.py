@@ -1,23 +1,32 @@
-"""Streaming jobs run end to end over a log folder derived from ``message_log``.
+"""Streaming jobs run end to end over the tables: each reads its table as a stream, writes
+its sink, and returns what the sink then holds.
 
-The log table is laid out as offset slices (as an exporter would write it), the
-stream is run over the first half, stopped, and restarted after the second half
-arrives.  What the sinks hold at the end is returned.
+``ingest_stream_equals_batch`` lays the log out as a growing folder, stops the streams
+half-way, restarts them, and compares the sinks with the batch jobs.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.joins import reject_reasons
 from rivulet.plans import ingest
 from rivulet.plans.common import message_log
 from rivulet.session import work_dir
+from rivulet.sources.log import table_stream
+from rivulet.sources.tables import APP_EVENTS, read_table, table_path
 from rivulet.streaming import ingest as stream_ingest
+from rivulet.streaming import words
+from rivulet.streaming.batches import read_sink
 from rivulet.streaming.files import stage_slices
+from rivulet.streaming.join import follow_feed, joined_feeds
+from rivulet.streaming.latest import follow_latest, latest_events
 from rivulet.streaming.logread import copy_log_stream, read_delivered
+from rivulet.streaming.pageviews import VIEW_SCHEMA, page_view_stream
 
 SLICES = 4
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
@@ -35,18 +44,105 @@ def _stage_in_two_steps(spark: SparkSession, data_dir: str, root: str):
     return path, lambda: stage_slices(log, path, "offset", size, half, SLICES - 1, files_per_slice=1)
 
 
+def _delivered(spark: SparkSession, data_dir: str, topic: str, start: str | dt.datetime) -> DataFrame:
+    root = work_dir(spark, "log-stream")
+    copy_log_stream(spark, table_path(data_dir, "message_log"), f"{root}/records", f"{root}/checkpoint", topic, start)
+    return read_delivered(spark, f"{root}/records").select(*LOG_COLUMNS)
+
+
 def log_stream_read(
-    spark: SparkSession, data_dir: str, topic: str = "app-events", start: str = "earliest"
+    spark: SparkSession, data_dir: str, topic: str = APP_EVENTS, start: str = "earliest"
 ) -> DataFrame:
-    """Every distinct record of ``topic``, delivered by a stream that was stopped
-    and restarted half-way through the log."""
-    root = work_dir(spark, "log_stream_read")
-    path, stage_rest = _stage_in_two_steps(spark, data_dir, root)
-    sink, ckpt = f"{root}/delivered", f"{root}/checkpoint"
-    copy_log_stream(spark, path, sink, ckpt, topic, start)
-    stage_rest()
-    copy_log_stream(spark, path, sink, ckpt, topic, start)
-    return read_delivered(spark, sink).select(*LOG_COLUMNS)
+    """Every distinct record of ``topic``, as a stream over the log delivers it."""
+    return _delivered(spark, data_dir, topic, start)
+
+
+def log_read_from_time(
+    spark: SparkSession,
+    data_dir: str,
+    topic: str = APP_EVENTS,
+    start_time: dt.datetime = dt.datetime(2026, 3, 5, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """What a new consumer of ``topic`` gets that starts every partition at a chosen time.
+
+    A partition is read from its first offset logged at or after that time, later offsets
+    with earlier times included.
+    """
+    return _delivered(spark, data_dir, topic, start_time)
+
+
+def _ingested(spark: SparkSession, data_dir: str, job: str, existing: DataFrame | None = None) -> DataFrame:
+    root = work_dir(spark, f"ingest-{job}")
+    log = table_path(data_dir, "message_log")
+    stream_ingest.run_ingest(spark, job, log, f"{root}/sink", f"{root}/checkpoint", existing)
+    return stream_ingest.sink_table(spark, job, f"{root}/sink")
+
+
+def ingest_raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that the raw event ingest adds to ``ingested_events``, reading the log as a stream."""
+    return _ingested(spark, data_dir, "raw", read_table(spark, data_dir, "ingested_events"))
+
+
+def ingest_user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sink of the user event ingest after reading the log as a stream."""
+    return _ingested(spark, data_dir, "user")
+
+
+def ingest_api_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sink of the API event ingest after reading the log as a stream."""
+    return _ingested(spark, data_dir, "api")
+
+
+def ingest_api_events_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sink of the API event ingest keyed by session after reading the log as a stream."""
+    return _ingested(spark, data_dir, "session")
+
+
+def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's newest app event, kept up to date from the log as a stream.
+
+    Users whose newest record is a tombstone have no row.
+    """
+    root = work_dir(spark, "latest-events")
+    follow_latest(spark, table_path(data_dir, "message_log"), f"{root}/table", f"{root}/checkpoint")
+    return latest_events(spark, f"{root}/table")
+
+
+def page_view_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page views that the stream over the log stores; unreadable ones go to its quarantine."""
+    root = work_dir(spark, "page-views")
+    log = table_path(data_dir, "message_log")
+    page_view_stream(spark, log, f"{root}/views", f"{root}/quarantine", f"{root}/checkpoint", console=False)
+    return read_sink(spark, f"{root}/views", VIEW_SCHEMA).drop("run", "batch")
+
+
+def _joined(spark: SparkSession, data_dir: str, timeout_s: float) -> tuple[DataFrame, DataFrame]:
+    root = work_dir(spark, "joined-feeds")
+    schemas = {"gender": "id long, gender string, ts timestamp", "age": "id long, age int, ts timestamp"}
+    for name, schema in schemas.items():
+        feed = table_stream(spark, table_path(data_dir, f"{name}_feed"), schema)
+        follow_feed(feed, f"{root}/{name}", f"{root}/{name}-checkpoint")
+    return joined_feeds(spark, {n: (f"{root}/{n}", s) for n, s in schemas.items()}, timeout_s=timeout_s)
+
+
+def single_join(spark: SparkSession, data_dir: str, timeout_s: float = 30.0) -> DataFrame:
+    """Ids with exactly one gender and one age row at most ``timeout_s`` apart, from streamed feeds."""
+    return _joined(spark, data_dir, timeout_s)[0].select("id", "gender", "age")
+
+
+def single_join_rejects(spark: SparkSession, data_dir: str, timeout_s: float = 30.0) -> DataFrame:
+    """Ids of the streamed feeds that could not be joined, with the reason."""
+    return reject_reasons(_joined(spark, data_dir, timeout_s)[1], ["id"], ["gender", "age"])
+
+
+def _line_stream(spark: SparkSession, data_dir: str, root: str) -> str:
+    words.word_count_stream(spark, table_path(data_dir, "sentence_log"), f"{root}/counts", f"{root}/checkpoint")
+    return f"{root}/counts"
+
+
+def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of every distinct word over all feeds, counted as a stream."""
+    return words.current_counts(spark, _line_stream(spark, data_dir, work_dir(spark, "word-count")))
 
 
 BATCH_FORMS = {

@@ -9,11 +9,13 @@ overlap its bin instead of every range of its partition.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.operators.counters import running_total
-from rivulet.operators.sizing import broadcast_if_small
 from rivulet.sources.tables import LOG_SCHEMA
 
 RANGE_KEYS = ["consumer", "txid", "topic", "partition"]
@@ -52,10 +54,9 @@ def pending_records(records: DataFrame, saved: DataFrame) -> DataFrame:
     """Records at or after their partition's saved offset.
 
     A partition without a saved offset starts at the head, so it contributes
-    nothing: that is an inner join.  ``saved`` has one row per log partition;
-    it is broadcast when its size check passes.
+    nothing: that is an inner join.
     """
-    s = broadcast_if_small(saved.select("topic", "partition", "saved_offset"))
+    s = saved.select("topic", "partition", "saved_offset")
     return records.join(s, ["topic", "partition"]).where(
         F.col("offset") >= F.col("saved_offset")
     )
@@ -185,47 +186,69 @@ def assign_batches(lines: DataFrame, take: int = 3, block_rows: int = 1 << 16) -
     return numbered.withColumn("txid", F.floor((F.col("_k") - 1) / take) + 1).drop("_k")
 
 
+def table_stream(
+    spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A parquet table, one file or a folder of them, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def first_offsets(log: DataFrame, start: str | dt.datetime) -> DataFrame:
+    """Per partition the offset at which a new consumer starts.
+
+    ``latest`` is the offset after the last record.  A time stands for the smallest
+    offset of a record logged then or later; a partition without one has no row.
+    """
+    by_partition = log.groupBy("topic", "partition")
+    if start == "latest":
+        return by_partition.agg((F.max("offset") + 1).alias("first_offset"))
+    if not isinstance(start, dt.datetime):
+        raise ValueError("start must be 'earliest', 'latest' or a time")
+    since = F.when(F.col("timestamp") >= F.lit(start), F.col("offset"))
+    return by_partition.agg(F.min(since).alias("first_offset")).where("first_offset is not null")
+
+
 def read_log_stream(
     spark: SparkSession,
     path: str,
     topic: str | None = None,
-    start: str = "earliest",
+    start: str | dt.datetime = "earliest",
     progress_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a log dump folder as a stream, with the declared log schema.
+    """Read a log dump as a stream, with the declared log schema.
 
-    Progress per file (and so per partition) is kept by the query's checkpoint.
-    ``start='latest'`` on a first run records each partition's head in
-    ``progress_dir`` and delivers only records beyond it; later runs reuse the
-    recorded heads, so nothing is delivered twice or skipped.
+    The query's checkpoint keeps what has been read.  With another ``start`` than
+    ``earliest`` (see ``first_offsets``), the first run records the start of every
+    partition in ``progress_dir``, and later runs keep to it: nothing is delivered twice
+    or skipped.  A partition that appears later is read from its beginning after
+    ``latest``, and not at all after a time that none of its records had reached.
     """
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(path)
+    stream = table_stream(spark, path, LOG_SCHEMA, max_files_per_trigger)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
     if start == "earliest":
         return stream
-    if start != "latest":
-        raise ValueError("start must be 'earliest' or 'latest'")
     if progress_dir is None:
-        raise ValueError("start='latest' needs a progress_dir to remember the heads")
-    heads_path = f"{progress_dir.rstrip('/')}/start_heads"
-    try:
-        heads = spark.read.parquet(heads_path)
-    except Exception:
-        batch = spark.read.schema(LOG_SCHEMA).parquet(path)
+        raise ValueError("a start other than 'earliest' needs a progress_dir to remember it")
+    starts = f"{progress_dir.rstrip('/')}/first_offsets"
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{starts}/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        log = spark.read.schema(LOG_SCHEMA).parquet(path)
         if topic is not None:
-            batch = batch.where(F.col("topic") == topic)
-        head_offsets(batch).select("topic", "partition", "head_offset").write.mode(
-            "errorifexists"
-        ).parquet(heads_path)
-        heads = spark.read.parquet(heads_path)
-    # One row per log partition, broadcast when its size check passes.
+            log = log.where(F.col("topic") == topic)
+        first_offsets(log, start).write.mode("overwrite").parquet(starts)
+    kind = "left" if start == "latest" else "inner"
+    first = spark.read.parquet(starts)
     return (
-        stream.join(broadcast_if_small(heads), ["topic", "partition"], "left")
-        .where(F.col("head_offset").isNull() | (F.col("offset") >= F.col("head_offset")))
-        .drop("head_offset")
+        stream.join(first, ["topic", "partition"], kind)
+        .where(F.col("offset") >= F.coalesce("first_offset", F.lit(0)))
+        .drop("first_offset")
     )

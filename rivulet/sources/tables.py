@@ -23,9 +23,13 @@ APP_EVENTS = "app-events"
 PAGE_VIEWS = "page-views"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def distinct_records(log: DataFrame) -> DataFrame:

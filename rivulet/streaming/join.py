@@ -1,130 +1,36 @@
-"""The two-feed join as a stream: each id is decided once, when no more rows for
-it can arrive, and emitted either as a joined row or as a reject.
+"""The one-shot join over streamed feeds.
 
-Rows of both feeds are tagged and grouped by id with
-``applyInPandasWithState``.  The state per id holds the row counts per feed and
-the first row of each; an event-time timeout fires once the watermark passes the
-id's first time plus ``timeout + grace``, which bounds the state by the timeout.
-A decided id keeps a small marker until ``horizon`` later, so a stray late row
-cannot emit it twice; rows behind the watermark are dropped by Spark.
+Whether a key joins depends on all its rows: a second row of one feed, however late,
+turns a joined key into a reject.  No bounded state can know that in advance.  So the
+streams only store the rows that arrive, each batch once, and the join is decided when
+its result is read.  It then equals the batch join over the same rows, in whatever
+slices and order they came, and has each key once, joined or rejected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from rivulet.streaming.batches import write_batch
-
-OUT_SCHEMA = "id long, gender string, age int, reason string, gender_rows long, age_rows long"
-STATE_SCHEMA = (
-    "gender_rows long, age_rows long, gender string, age int, gender_ts long, age_ts long, "
-    "first_ts long, decided boolean"
-)
-
-
-def tag_feeds(gender: DataFrame, age: DataFrame) -> DataFrame:
-    g = gender.select("id", F.lit("gender").alias("side"), "gender", F.lit(None).cast("int").alias("age"), "ts")
-    a = age.select("id", F.lit("age").alias("side"), F.lit(None).cast("string").alias("gender"), "age", "ts")
-    return g.unionByName(a)
-
-
-def decide(timeout_s: float, grace_s: float, horizon_s: float):
-    timeout_ms, grace_ms, horizon_ms = int(timeout_s * 1000), int(grace_s * 1000), int(horizon_s * 1000)
 
-    def run(key: tuple, batches: Iterator[pd.DataFrame], st: GroupState) -> Iterator[pd.DataFrame]:
-        (id_,) = key
-        if st.hasTimedOut:
-            g_rows, a_rows, gender, age, g_ts, a_ts, first_ts, decided = st.get
-            if decided:
-                st.remove()
-                return
-            joined = g_rows == 1 and a_rows == 1 and abs(g_ts - a_ts) <= timeout_ms
-            if joined:
-                reason = None
-            elif g_rows >= 2:
-                reason = "duplicate_gender"
-            elif a_rows >= 2:
-                reason = "duplicate_age"
-            elif a_rows == 0:
-                reason = "missing_age"
-            elif g_rows == 0:
-                reason = "missing_gender"
-            else:
-                reason = "timeout"
-            st.update((g_rows, a_rows, None, None, None, None, first_ts, True))
-            st.setTimeoutTimestamp(max(first_ts + timeout_ms + grace_ms + horizon_ms, st.getCurrentWatermarkMs() + 1))
-            yield pd.DataFrame(
-                [(id_, gender if joined else None, age if joined else None, reason, g_rows, a_rows)],
-                columns=["id", "gender", "age", "reason", "gender_rows", "age_rows"],
-            )
-            return
-        if st.exists:
-            g_rows, a_rows, gender, age, g_ts, a_ts, first_ts, decided = st.get
-        else:
-            g_rows, a_rows, gender, age, g_ts, a_ts, first_ts, decided = 0, 0, None, None, None, None, None, False
-        for pdf in batches:
-            if decided:
-                continue
-            pdf = pdf.sort_values("ts", kind="stable")
-            for side, val, ts in zip(pdf["side"], pdf["gender"].where(pdf["side"] == "gender", pdf["age"]), pdf["ts"]):
-                t = int(pd.Timestamp(ts).value // 1_000_000)
-                first_ts = t if first_ts is None else min(first_ts, t)
-                if side == "gender":
-                    g_rows += 1
-                    if g_ts is None or t < g_ts:
-                        gender, g_ts = val, t
-                else:
-                    a_rows += 1
-                    if a_ts is None or t < a_ts:
-                        age, a_ts = (None if pd.isna(val) else int(val)), t
-        st.update((g_rows, a_rows, gender, age, g_ts, a_ts, first_ts, decided))
-        if not decided:
-            st.setTimeoutTimestamp(max(first_ts + timeout_ms + grace_ms, st.getCurrentWatermarkMs() + 1))
-        return
-        yield
+from rivulet.operators import joins
+from rivulet.streaming.batches import read_sink, write_batch
 
-    return run
 
+def follow_feed(feed: DataFrame, sink: str, checkpoint: str) -> None:
+    """Store everything available in a streamed feed, then stop."""
+    query = feed.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch, batch_id))
+    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-def single_join_stream(
-    spark: SparkSession,
-    gender: DataFrame,
-    age: DataFrame,
-    joined_sink: str,
-    rejects_sink: str,
-    checkpoint: str,
-    timeout_s: float = 30.0,
-    lateness: str = "10 minutes",
-    grace_s: float = 600.0,
-    horizon_s: float = 86400.0,
-) -> None:
-    """Run the join over streaming feeds until everything available is read.
 
-    ``lateness`` is the watermark delay (how far out of order rows may arrive);
-    ``grace_s`` is how long after an id's first row a second row of the same
-    side can still turn it into a duplicate.
-    """
-    tagged = tag_feeds(gender, age).withWatermark("ts", lateness)
-    decided = tagged.groupBy("id").applyInPandasWithState(
-        decide(timeout_s, grace_s, horizon_s), OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+def stored_feed(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The rows of a feed.  Of several deployments, each of which read it from the start, the furthest counts."""
+    rows = read_sink(spark, sink, schema)
+    furthest = rows.groupBy("run").count().orderBy(F.desc("count"), "run").first()
+    return rows.where(F.col("run") == (furthest.run if furthest else "")).drop("run", "batch")
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.where(F.col("reason").isNull()).select("id", "gender", "age")
-        rejects = batch.where(F.col("reason").isNotNull()).select("id", "reason", "gender_rows", "age_rows")
-        write_batch(joined, joined_sink, batch, batch_id, ["id"])
-        write_batch(rejects, rejects_sink, batch, batch_id, ["id"])
 
-    q = (
-        decided.writeStream.outputMode("append")
-        .foreachBatch(route)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def joined_feeds(
+    spark: SparkSession, sinks: dict[str, tuple[str, str]], time_col: str = "ts", timeout_s: float = 30.0
+) -> tuple[DataFrame, DataFrame]:
+    """Joined keys and the status of all keys (see ``joins.single_join``) from ``name: (sink, schema)``."""
+    return joins.single_join({n: stored_feed(spark, *s) for n, s in sinks.items()}, time_col, timeout_s)

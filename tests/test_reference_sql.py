@@ -2,27 +2,29 @@
 
 import pytest
 
-from rivulet.plans.catalog import JOBS
+from rivulet.plans.catalog import BATCH_JOBS, JOBS, STREAM_JOBS
 from rivulet.plans.sql import available, reference_sql
 from rivulet.testing import compare
 
-WITH_SQL = [n for n in available() if n in JOBS]
-# Heavy on purpose (streams with restarts); covered by the streaming tests.
-SLOW = {"log_stream_read"}
+FORMS = [
+    pytest.param(job, name, id=f"{name}-{form}")
+    for form, jobs in (("batch", BATCH_JOBS), ("stream", STREAM_JOBS))
+    for name, job in sorted(jobs.items())
+    if name in available()
+]
 
 
 def test_every_sql_file_names_a_job():
     assert set(available()) <= set(JOBS)
-    assert len(WITH_SQL) >= 60
 
 
-@pytest.mark.parametrize("name", [n for n in WITH_SQL if n not in SLOW])
-def test_small_scale(spark, small_dir, name):
-    ok, msg = compare(JOBS[name](spark, small_dir), reference_sql(name), small_dir)
+@pytest.mark.parametrize("job, name", FORMS)
+def test_small_scale(spark, small_dir, job, name):
+    ok, msg = compare(job(spark, small_dir), reference_sql(name), small_dir)
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", [n for n in WITH_SQL if n not in SLOW])
-def test_odd_rows(spark, odd_dir, name):
-    ok, msg = compare(JOBS[name](spark, odd_dir), reference_sql(name), odd_dir)
+@pytest.mark.parametrize("job, name", FORMS)
+def test_odd_rows(spark, odd_dir, job, name):
+    ok, msg = compare(job(spark, odd_dir), reference_sql(name), odd_dir)
     assert ok, msg

@@ -3,11 +3,13 @@
 from pyspark.sql import functions as F
 
 from rivulet.operators import graph, state
-from rivulet.plans import batches, ingest, lookups, words
+from rivulet.operators.joins import reject_reasons
+from rivulet.plans import batches, ingest, joins, lookups, words
 from rivulet.plans.common import message_log
 from rivulet.sources.tables import read_table
 from rivulet.streaming.batches import read_sink
 from rivulet.streaming.files import stage_slices
+from rivulet.streaming.join import follow_feed, joined_feeds
 from rivulet.streaming.pageviews import page_view_stream
 from rivulet.streaming.requests import answer_stream
 from rivulet.streaming.state import run_batches
@@ -71,32 +73,23 @@ def test_state_tables_batch_by_batch_with_restart(spark, small_dir, scratch):
             assert _same(final.select("event_type", "count", "prev_count", "txid"), want)
 
 
-def test_single_join_stream_equals_batch(spark, small_dir, scratch):
-    import datetime as dt
-
-    from rivulet.plans import joins as join_jobs
-    from rivulet.streaming.join import single_join_stream
-
-    g = read_table(spark, small_dir, "gender_feed")
-    a = read_table(spark, small_dir, "age_feed")
-    g.write.parquet(f"{scratch}/gender/part=0")
-    a.write.parquet(f"{scratch}/age/part=0")
-    gs = spark.readStream.schema(g.schema).parquet(f"{scratch}/gender")
-    as_ = spark.readStream.schema(a.schema).parquet(f"{scratch}/age")
-    args = (f"{scratch}/joined", f"{scratch}/rejects", f"{scratch}/ckpt")
-    single_join_stream(spark, gs, as_, *args)
-    # A later row on each feed moves the watermark past every real id (made up for the test).
-    late = dt.datetime(2100, 1, 1)
-    spark.createDataFrame([(-1, "x", late)], g.schema).write.parquet(f"{scratch}/gender/part=1")
-    spark.createDataFrame([(-1, 1, late)], a.schema).write.parquet(f"{scratch}/age/part=1")
-    gs = spark.readStream.schema(g.schema).parquet(f"{scratch}/gender")
-    as_ = spark.readStream.schema(a.schema).parquet(f"{scratch}/age")
-    single_join_stream(spark, gs, as_, *args)
-    joined = read_sink(spark, f"{scratch}/joined", "id long, gender string, age int")
-    rejects = read_sink(spark, f"{scratch}/rejects", "id long, reason string, gender_rows long, age_rows long")
-    assert joined.groupBy("id").count().where("count > 1").count() == 0
-    assert _same(joined.drop("run", "batch"), join_jobs.single_join(spark, small_dir))
-    assert _same(rejects.drop("run", "batch"), join_jobs.single_join_rejects(spark, small_dir))
+def test_single_join_stream_equals_batch(spark, odd_dir, scratch):
+    """Both feeds arrive in slices with restarts between, and are read again by a second deployment."""
+    schemas = {"gender": "id long, gender string, ts timestamp", "age": "id long, age int, ts timestamp"}
+    sinks = {name: (f"{scratch}/{name}/sink", schema) for name, schema in schemas.items()}
+    for part in range(3):
+        for name, schema in schemas.items():
+            feed = read_table(spark, odd_dir, f"{name}_feed")
+            feed.where(F.pmod(F.hash("ts"), F.lit(3)) == part).write.parquet(f"{scratch}/{name}/in/part={part}")
+            stream = spark.readStream.schema(schema).parquet(f"{scratch}/{name}/in").select(*feed.columns)
+            follow_feed(stream, sinks[name][0], f"{scratch}/{name}/checkpoint")
+            if part == 1:
+                follow_feed(stream, sinks[name][0], f"{scratch}/{name}/second-checkpoint")
+    joined, status = joined_feeds(spark, sinks)
+    rejects = reject_reasons(status, ["id"], ["gender", "age"])
+    assert joined.count() and rejects.count()
+    assert _same(joined.select("id", "gender", "age"), joins.single_join(spark, odd_dir))
+    assert _same(rejects, joins.single_join_rejects(spark, odd_dir))
 
 
 def test_sliding_counts_stream_emits_complete_ticks(spark, small_dir, scratch):
