@@ -12,11 +12,15 @@ from rivulet.plans import batches, ingest, joins, lookups, reports, streams, use
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+def _is_job(function: Callable) -> bool:
+    """Whether a session and a folder are all that it needs."""
+    needed = [n for n, p in inspect.signature(function).parameters.items() if p.default is p.empty]
+    return needed == ["spark", "data_dir"]
+
+
 def _jobs(module) -> dict[str, Job]:
     own = {n: f for n, f in inspect.getmembers(module, inspect.isfunction) if f.__module__ == module.__name__}
-    return {
-        n: f for n, f in own.items() if n[0] != "_" and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"]
-    }
+    return {n: f for n, f in own.items() if n[0] != "_" and _is_job(f)}
 
 
 #: Jobs that compute their result from a whole dump, and those that run a stream or write a sink.

@@ -1,49 +1,28 @@
 """Streaming jobs run end to end over the tables: each reads its table as a stream, writes
 its sink, and returns what the sink then holds.
-
-``ingest_stream_equals_batch`` lays the log out as a growing folder, stops the streams
-half-way, restarts them, and compares the sinks with the batch jobs.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.operators.joins import reject_reasons
-from rivulet.plans import ingest
-from rivulet.plans.common import message_log
 from rivulet.session import work_dir
 from rivulet.sources.log import table_stream
 from rivulet.sources.tables import APP_EVENTS, read_table, table_path
 from rivulet.streaming import ingest as stream_ingest
 from rivulet.streaming import words
 from rivulet.streaming.batches import read_sink
-from rivulet.streaming.files import stage_slices
 from rivulet.streaming.join import follow_feed, joined_feeds
 from rivulet.streaming.latest import follow_latest, latest_events
 from rivulet.streaming.logread import copy_log_stream, read_delivered
 from rivulet.streaming.pageviews import VIEW_SCHEMA, page_view_stream
 
-SLICES = 4
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
 
-def _stage_in_two_steps(spark: SparkSession, data_dir: str, root: str):
-    """Stage the log as SLICES offset slices; returns (path, stage_rest) where
-    ``stage_rest()`` writes the second half."""
-    log = message_log(spark, data_dir).select(*LOG_COLUMNS)
-    top = log.agg(F.max("offset")).first()[0] or 0
-    size = max(1, math.ceil((top + 1) / SLICES))
-    path = f"{root}/log"
-    half = SLICES // 2
-    stage_slices(log, path, "offset", size, 0, half - 1, files_per_slice=1)
-    return path, lambda: stage_slices(log, path, "offset", size, half, SLICES - 1, files_per_slice=1)
-
-
 def _delivered(spark: SparkSession, data_dir: str, topic: str, start: str | dt.datetime) -> DataFrame:
     root = work_dir(spark, "log-stream")
     copy_log_stream(spark, table_path(data_dir, "message_log"), f"{root}/records", f"{root}/checkpoint", topic, start)
@@ -143,60 +122,3 @@ def _line_stream(spark: SparkSession, data_dir: str, root: str) -> str:
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of every distinct word over all feeds, counted as a stream."""
     return words.current_counts(spark, _line_stream(spark, data_dir, work_dir(spark, "word-count")))
-
-
-BATCH_FORMS = {
-    "raw": ingest.ingest_raw_events,
-    "user": ingest.ingest_user_events,
-    "api": ingest.ingest_api_events,
-    "session": ingest.ingest_api_events_by_session,
-}
-
-
-def multiset_difference(left: DataFrame, right: DataFrame) -> tuple[int, int, int, int]:
-    """Row counts of both sides and the rows only in ``right`` / only in ``left``,
-    counting repeats, computed in one aggregation."""
-    cols = left.columns
-    tagged = left.select(*cols, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionByName(
-        right.select(*cols, F.lit(0).alias("_l"), F.lit(1).alias("_r"))
-    )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
-    r = per_row.agg(
-        F.sum("_l"), F.sum("_r"),
-        F.sum(F.greatest(F.col("_r") - F.col("_l"), F.lit(0))),
-        F.sum(F.greatest(F.col("_l") - F.col("_r"), F.lit(0))),
-    ).first()
-    return tuple(int(x or 0) for x in r)
-
-
-def ingest_stream_equals_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each ingest job streamed in micro-batches with a stop and restart, compared
-    with its batch form: rows in each and rows missing or extra in the stream."""
-    root = work_dir(spark, "ingest_stream_equals_batch")
-    path, stage_rest = _stage_in_two_steps(spark, data_dir, root)
-    existing = ingest.read_table(spark, data_dir, "ingested_events")
-    sinks = {job: (f"{root}/{job}/sink", f"{root}/{job}/checkpoint") for job in BATCH_FORMS}
-    runs = {job: 0 for job in BATCH_FORMS}
-    read = {job: 0 for job in BATCH_FORMS}
-    for step in range(2):
-        if step == 1:
-            stage_rest()
-        for job, (sink, ckpt) in sinks.items():
-            stats = stream_ingest.run_ingest(
-                spark, job, path, sink, ckpt, existing if job == "raw" else None, max_files_per_trigger=1
-            )
-            runs[job] += stats["batches"]
-            read[job] += stats["records"]
-    rows = []
-    for job, (sink, _) in sinks.items():
-        streamed = stream_ingest.sink_table(spark, job, sink)
-        batch = BATCH_FORMS[job](spark, data_dir).select(*streamed.columns)
-        n_stream, n_batch, missing, extra = multiset_difference(streamed, batch)
-        rows.append(
-            (job, runs[job], read[job], n_stream, n_batch, missing, extra, missing == 0 and extra == 0)
-        )
-    return spark.createDataFrame(
-        rows,
-        "job string, micro_batches long, records_read long, stream_rows long, batch_rows long, "
-        "missing_rows long, extra_rows long, same boolean",
-    )

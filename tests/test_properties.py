@@ -41,15 +41,14 @@ def test_raw_ingest_rerun_appends_nothing(spark, small_dir, scratch):
 
 def test_replayed_micro_batch_is_idempotent(spark, small_dir, scratch):
     from rivulet.plans.streams import LOG_COLUMNS
-    from rivulet.streaming.files import stage_slices
+    from slices import stage_slices
 
     log = message_log(spark, small_dir).select(*LOG_COLUMNS)
     top = log.agg(F.max("offset")).first()[0]
     path, sink, ckpt = f"{scratch}/log", f"{scratch}/sink", f"{scratch}/ckpt"
     stage_slices(log, path, "offset", top // 4 + 1, 0, 3, files_per_slice=1)
     existing = read_table(spark, small_dir, "ingested_events")
-    stream_ingest.init_sink(spark, sink, "raw")
-    handler = stream_ingest.batch_handler(spark, "raw", sink, existing)
+    handler = stream_ingest.batch_handler("raw", sink, existing)
     crashed = []
 
     def flaky(batch, batch_id):
@@ -103,8 +102,7 @@ def test_first_per_key_is_idempotent(spark, odd_dir):
 
 def test_replayed_api_batches_are_idempotent(spark, small_dir, scratch):
     sink = f"{scratch}/api"
-    stream_ingest.init_sink(spark, sink, "api")
-    handler = stream_ingest.batch_handler(spark, "api", sink)
+    handler = stream_ingest.batch_handler("api", sink)
     log = message_log(spark, small_dir).where(F.col("topic") == "app-events")
     bounds = [(0, 150), (150, 300), (300, 1 << 62)]
     parts = [log.where((F.col("offset") >= lo) & (F.col("offset") < hi)) for lo, hi in bounds]

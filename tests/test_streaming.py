@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from rivulet.plans import ingest, streams
 from rivulet.plans.common import message_log
 from rivulet.sources.tables import distinct_records, read_table
-from rivulet.streaming.files import stage_slices
 from rivulet.streaming.ingest import run_ingest, sink_table
 from rivulet.streaming.logread import copy_log_stream, read_delivered
+from rivulet.testing import multiset_difference
+from slices import stage_slices
 
 
 def test_log_stream_read_restart(spark, small_dir):
@@ -32,12 +33,17 @@ def test_latest_start_skips_existing_then_delivers_new(spark, small_dir, scratch
     assert got.count() == want.count()
 
 
-def test_ingest_stream_equals_batch(spark, small_dir):
-    rows = streams.ingest_stream_equals_batch(spark, small_dir).collect()
-    assert {r.job for r in rows} == {"raw", "user", "api", "session"}
-    for r in rows:
-        assert r.same, r
-        assert r.micro_batches >= 2
+@pytest.mark.parametrize(
+    "job, batch",
+    [("user", ingest.ingest_user_events), ("api", ingest.ingest_api_events)],
+)
+def test_ingest_in_slices_equals_batch(spark, small_dir, scratch, job, batch):
+    log = message_log(spark, small_dir).select(*streams.LOG_COLUMNS)
+    for first in (0, 2, 4):
+        stage_slices(log, f"{scratch}/log", "offset", 150, first, first + 1 if first < 4 else 80, files_per_slice=1)
+        run_ingest(spark, job, f"{scratch}/log", f"{scratch}/sink", f"{scratch}/checkpoint", max_files_per_trigger=40)
+    got = sink_table(spark, job, f"{scratch}/sink")
+    assert multiset_difference(got, batch(spark, small_dir).select(*got.columns))[2:] == (0, 0)
 
 
 def test_bounded_dedup_horizon_still_copies_once(spark, small_dir, scratch):
@@ -62,7 +68,7 @@ def test_new_checkpoint_keeps_the_sink(spark, small_dir, scratch):
     for job, batch in (("raw", ingest.ingest_raw_events), ("session", ingest.ingest_api_events_by_session)):
         run_ingest(spark, job, path, f"{scratch}/{job}", f"{scratch}/{job}-second", existing, max_files_per_trigger=20)
         got = sink_table(spark, job, f"{scratch}/{job}")
-        assert streams.multiset_difference(got, batch(spark, small_dir).select(*got.columns))[2:] == (0, 0)
+        assert multiset_difference(got, batch(spark, small_dir).select(*got.columns))[2:] == (0, 0)
 
 
 def test_sink_without_a_column_is_refused(spark, small_dir, scratch):

@@ -8,12 +8,12 @@ from rivulet.plans import batches, ingest, joins, lookups, words
 from rivulet.plans.common import message_log
 from rivulet.sources.tables import read_table
 from rivulet.streaming.batches import read_sink
-from rivulet.streaming.files import stage_slices
 from rivulet.streaming.join import follow_feed, joined_feeds
 from rivulet.streaming.pageviews import page_view_stream
 from rivulet.streaming.requests import answer_stream
 from rivulet.streaming.state import run_batches
 from rivulet.streaming.words import current_counts, word_count_stream
+from slices import stage_slices
 
 
 def _same(a, b):
