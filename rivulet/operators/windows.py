@@ -97,7 +97,7 @@ def nth_previous_gap(
     ts: str,
     n: int = 3,
     start: Column | None = None,
-    block_s: int = 3600,
+    block_s: int = 60,
 ) -> DataFrame:
     """Whole seconds since a key's n-th most recent mark, this one included.
 

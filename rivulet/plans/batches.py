@@ -34,8 +34,8 @@ def _consumer_records(spark: SparkSession, data_dir: str, consumer: str) -> Data
 def log_start_position(spark: SparkSession, data_dir: str, consumer: str = "api-ingest") -> DataFrame:
     """Records the consumer still has to read, from its saved offsets."""
     saved = logpos.saved_offsets(ranges(spark, data_dir), consumer)
-    recs = _consumer_records(spark, data_dir, consumer).select("topic", "partition", "offset")
-    return logpos.pending_records(recs, saved).select("topic", "partition", "offset")
+    log = message_log(spark, data_dir).select("topic", "partition", "offset")
+    return distinct_records(logpos.pending_records(log, saved).select("topic", "partition", "offset"))
 
 
 def log_backlog_cap(

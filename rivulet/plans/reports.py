@@ -35,7 +35,9 @@ def nth_previous_gap(spark: SparkSession, data_dir: str, n: int = 3) -> DataFram
     recs = topic_records(spark, data_dir, APP_EVENTS, ["timestamp", "key"]).where(F.col("key").isNotNull()).select(
         decode_utf8("key").alias("key_str"), "partition", "offset", "timestamp"
     )
-    start = recs.agg(F.min("timestamp")).first()[0]
+    # Copies can't change a minimum, so the raw log will do.
+    log = read_table(spark, data_dir, "message_log").where((F.col("topic") == APP_EVENTS) & F.col("key").isNotNull())
+    start = log.agg(F.min("timestamp")).first()[0]
     gaps = windows.nth_previous_gap(
         recs, "key_str", ["timestamp", "partition", "offset"], "timestamp", n, F.lit(start)
     )

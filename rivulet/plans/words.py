@@ -11,7 +11,8 @@ from rivulet.operators.dedup import latest_per_key
 from rivulet.sources.log import assign_batches as cut_batches
 from rivulet.sources.tables import distinct_copies, read_table
 
-HOUR_S = 3600
+#: Rows of a word are numbered in blocks of so many seconds, so that a frequent word is spread over many tasks.
+BLOCK_S = 60
 
 
 def lines(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -28,8 +29,8 @@ def occurrences(df: DataFrame, empty: str = "drop_trailing") -> DataFrame:
     return df.select(*keep, F.posexplode(tokens("sentence", empty)).alias("pos", "word"))
 
 
-def _hour(ts: str = "ts"):
-    return F.floor(F.unix_micros(F.col(ts)) / F.lit(HOUR_S * 1_000_000))
+def _block(ts: str = "ts"):
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(BLOCK_S * 1_000_000))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every occurrence, the count of that word so far (by ts, line_id, pos)."""
     occ = occurrences(lines(spark, data_dir, ["ts", "sentence"]))
     run = counters.running_total(
-        occ, ["word"], [F.col("ts"), F.col("line_id"), F.col("pos")], _hour(), name="count"
+        occ, ["word"], [F.col("ts"), F.col("line_id"), F.col("pos")], _block(), name="count"
     )
     return run.select("line_id", "pos", "word", "count")
 
@@ -131,7 +132,7 @@ def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         toks.select("word", "ts", F.lit(0).cast("long").alias("_n"), F.lit(1).alias("_kind"), "request_id", "pos")
     )
     run = counters.running_total(
-        timeline, ["word"], [F.col("ts"), F.col("_kind")], _hour(), F.col("_n"), "_count"
+        timeline, ["word"], [F.col("ts"), F.col("_kind")], _block(), F.col("_n"), "_count"
     )
     answers = run.where(F.col("_kind") == 1)
     return answers.select(

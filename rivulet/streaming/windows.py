@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from rivulet.operators import ranking
 from rivulet.operators.windows import slot_index, sliding_counts, window_slots
+from rivulet.streaming.batches import run_id
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema + ", batch long").parquet(path)
+def emitted(spark: SparkSession, out: str, what: str) -> DataFrame:
+    """All ``ticks`` or ``top`` rows; what several deployments emitted alike is there once."""
+    return spark.read.parquet(f"{out}/run=*/{what}").drop("batch").distinct()
 
 
 def sliding_count_stream(
@@ -29,16 +31,18 @@ def sliding_count_stream(
     ts: str,
     out: str,
     checkpoint: str,
+    lateness: str,
     window_s: int = 9,
     slide_s: int = 3,
-    lateness: str = "1 minute",
     top_n: int | None = 5,
 ) -> None:
     """Run sliding counts (and, with ``top_n``, per-tick rankings) over ``events``.
 
-    ``out`` receives ``slots/``, ``ticks/`` (key, tick_end, count,
-    window_length_s) and ``top/`` (tick_end, rank, key, count), one folder per
-    batch id.
+    ``lateness`` is how far behind the newest event one may come and still count.
+
+    ``out`` receives ``ticks`` (key, tick_end, count, window_length_s) and ``top``
+    (tick_end, rank, key, count), see ``emitted``.  Each micro-batch reads only its own
+    slots, those of the last window, and how far the ticks have got.
     """
     n = window_slots(window_s, slide_s)
     slot_counts = (
@@ -47,32 +51,35 @@ def sliding_count_stream(
         .agg(F.count(F.lit(1)).alias("count"))
         .select(key, slot_index(F.col("w.start"), slide_s).alias("slot"), "count")
     )
-    key_type = dict(events.dtypes)[key]
-    slot_schema = f"`{key}` {key_type}, slot long, count long"
-    tick_schema = f"`{key}` {key_type}, tick_end timestamp, count long, window_length_s long"
+    slot_schema = f"`{key}` {dict(events.dtypes)[key]}, slot long, count long"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/slots/batch={batch_id}")
-        done = _read(spark, f"{out}/slots", slot_schema).where(F.col("batch") <= batch_id)
-        lo, hi = done.agg(F.min("slot"), F.max("slot")).first()
-        if hi is None:
-            return
-        emitted = _read(spark, f"{out}/ticks", tick_schema).where(F.col("batch") < batch_id)
-        last = emitted.agg(F.max(F.floor(F.unix_seconds("tick_end") / slide_s) - 1)).first()[0]
-        last_tick = lo - 1 if last is None else int(last)
-        if hi <= last_tick:
-            return
-        recent = done.where(F.col("slot") > F.lit(last_tick - n)).drop("batch")
-        ticks = sliding_counts(recent, key, window_s, slide_s, first_slot=lo)
-        tick_no = F.floor(F.unix_seconds("tick_end") / slide_s) - 1
-        new = ticks.where((tick_no > F.lit(last_tick)) & (tick_no <= F.lit(hi)))
-        new.write.mode("overwrite").parquet(f"{out}/ticks/batch={batch_id}")
-        if top_n:
-            written = spark.read.parquet(f"{out}/ticks/batch={batch_id}")
-            top = ranking.top_n_per_group(written.where(F.col("count") > 0), ["tick_end"], key, "count", top_n)
-            top.select("tick_end", "rank", key, "count").write.mode("overwrite").parquet(f"{out}/top/batch={batch_id}")
+        own = f"{out}/run={run_id(batch)}"
+
+        def written(rows: DataFrame, what: str) -> DataFrame:
+            rows.write.mode("overwrite").parquet(f"{own}/{what}/batch={batch_id}")
+            return spark.read.schema(rows.schema).parquet(f"{own}/{what}/batch={batch_id}")
+
+        first, last, window = None, None, spark.createDataFrame([], slot_schema)
+        if batch_id:
+            first, last = spark.read.parquet(f"{own}/reached/batch={batch_id - 1}").first()
+            window = spark.read.schema(slot_schema).parquet(f"{own}/window/batch={batch_id - 1}")
+        slots = written(batch, "slots")
+        low, high = slots.agg(F.min("slot"), F.max("slot")).first()
+        if high is not None:
+            first = low if first is None else first
+            window = window.unionByName(slots)
+            ticks = sliding_counts(window, key, window_s, slide_s, first_slot=first)
+            tick = F.floor(F.unix_seconds("tick_end") / slide_s) - 1
+            ticks = written(ticks.where((tick > F.lit(first - 1 if last is None else last)) & (tick <= F.lit(high))), "ticks")
+            if top_n:
+                top = ranking.top_n_per_group(ticks.where(F.col("count") > 0), ["tick_end"], key, "count", top_n)
+                written(top.select("tick_end", "rank", key, "count"), "top")
+            last = high
+            window = window.where(F.col("slot") > F.lit(last - n))
+        written(window, "window")
+        written(spark.createDataFrame([(first, last)], "first_slot long, last_tick long"), "reached")
 
-    spark.createDataFrame([], tick_schema).write.mode("ignore").parquet(f"{out}/ticks/batch=-1")
     q = (
         slot_counts.writeStream.outputMode("append")
         .foreachBatch(emit)

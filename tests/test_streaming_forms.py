@@ -96,7 +96,7 @@ def test_sliding_counts_stream_emits_complete_ticks(spark, small_dir, scratch):
     import datetime as dt
 
     from rivulet.functions.text import tokens
-    from rivulet.streaming.windows import sliding_count_stream
+    from rivulet.streaming.windows import emitted, sliding_count_stream
 
     lines = read_table(spark, small_dir, "sentence_log")
     schema = lines.schema
@@ -115,10 +115,10 @@ def test_sliding_counts_stream_emits_complete_ticks(spark, small_dir, scratch):
     spark.createDataFrame([(-1, "x", 0, -1, late, "zzsentinel")], schema).write.parquet(f"{path}/slice=late")
     spark.createDataFrame([(-2, "x", 0, -2, late + dt.timedelta(days=2), "zzsentinel")], schema).write.parquet(f"{path}/slice=later")
     run()
-    ticks = spark.read.parquet(f"{scratch}/out/ticks").where(F.col("word") != "zzsentinel").drop("batch")
+    ticks = emitted(spark, f"{scratch}/out", "ticks").where(F.col("word") != "zzsentinel")
     assert ticks.groupBy("word", "tick_end").count().where("count > 1").count() == 0
     assert _same(ticks, words.sliding_counts(spark, small_dir))
-    top = spark.read.parquet(f"{scratch}/out/top").where(F.col("word") != "zzsentinel").drop("batch")
+    top = emitted(spark, f"{scratch}/out", "top").where(F.col("word") != "zzsentinel")
     assert _same(top, words.trending_words(spark, small_dir))
 
 
@@ -187,7 +187,7 @@ def test_trending_pages_stream_equals_batch(spark, small_dir, scratch):
     from rivulet.sources.log import read_log_stream
     from rivulet.streaming.logread import dedup_records
     from rivulet.streaming.pageviews import classify_page_views
-    from rivulet.streaming.windows import sliding_count_stream
+    from rivulet.streaming.windows import emitted, sliding_count_stream
 
     log = message_log(spark, small_dir).select(*LOG_COLUMNS)
     top = log.agg(F.max("offset")).first()[0]
@@ -207,5 +207,5 @@ def test_trending_pages_stream_equals_batch(spark, small_dir, scratch):
     row = [(None, sentinel, "page-views", 0, 10**9, late), (None, sentinel, "page-views", 0, 10**9 + 1, late + dt.timedelta(days=60))]
     spark.createDataFrame(row, log.schema).write.parquet(f"{path}/slice=late")
     run()
-    got = spark.read.parquet(f"{scratch}/out/top").where(F.col("pagename") != "zzsentinel").drop("batch")
+    got = emitted(spark, f"{scratch}/out", "top").where(F.col("pagename") != "zzsentinel")
     assert _same(got, reports.trending_pages(spark, small_dir))
