@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from rivulet.sources.tables import read_table
 
 BLOCKS = frozenset(
-    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
+    "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -38,7 +38,9 @@ NO_CONTENT = frozenset(
     "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea "
     "title".split()
 )
-NO_CONTENT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+NO_CONTENT_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
 
 #: Words of a class or id that mark an element as no content.
 NO_CONTENT_NAMES = re.compile(

@@ -181,13 +181,15 @@ def held_out(doc_id: Column) -> Column:
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     """Fit on the documents that aren't held out; those labelled good are the positives."""
-    return train(docs.where(~held_out(F.col("doc_id"))), labels.where((F.col("quality") == 1) & ~held_out(F.col("doc_id"))))
+    learned = ~held_out(F.col("doc_id"))
+    return train(docs.where(learned), labels.where((F.col("quality") == 1) & learned))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document by a model trained on the ``labels`` table."""
     docs = read_table(spark, data_dir, "documents")
     model = train_on_labels(docs, read_table(spark, data_dir, "labels"))
-    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int")
+    scored = docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(F.col("text"), model).alias("score")
     )
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
