@@ -24,7 +24,9 @@ def _jobs(module) -> dict[str, Job]:
 
 
 #: Jobs that compute their result from a whole dump, and those that run a stream or write a sink.
-BATCH_JOBS = {n: f for module in (batches, ingest, joins, lookups, reports, usercode, words) for n, f in _jobs(module).items()}
+BATCH_JOBS: dict[str, Job] = {}
+for _module in (batches, ingest, joins, lookups, reports, usercode, words):
+    BATCH_JOBS |= _jobs(_module)
 STREAM_JOBS = _jobs(streams)
 
 #: By one name each; where a job has both forms, the stream.

@@ -71,7 +71,8 @@ def sliding_count_stream(
             window = window.unionByName(slots)
             ticks = sliding_counts(window, key, window_s, slide_s, first_slot=first)
             tick = F.floor(F.unix_seconds("tick_end") / slide_s) - 1
-            ticks = written(ticks.where((tick > F.lit(first - 1 if last is None else last)) & (tick <= F.lit(high))), "ticks")
+            reached = first - 1 if last is None else last
+            ticks = written(ticks.where((tick > F.lit(reached)) & (tick <= F.lit(high))), "ticks")
             if top_n:
                 top = ranking.top_n_per_group(ticks.where(F.col("count") > 0), ["tick_end"], key, "count", top_n)
                 written(top.select("tick_end", "rank", key, "count"), "top")
