@@ -7,7 +7,9 @@ to most is the core of the article.  The lowest density on the way from there up
 body is the threshold: elements beside that way belong to the article if they reach it.
 
 Elements that say by their name, role or class that they are no content (menus, forms,
-adverts, comments and the like) are left out first.  Character references are decoded,
+adverts, comments and the like) are left out first.  Wrappers say such things too
+("has-sidebar", a form around the whole page), so an element stays if it holds an article
+or most of the text, and its density decides.  Character references are decoded,
 white space inside a block becomes one space, and blocks are joined by an empty line.
 Null and empty pages, and pages without text, give an empty text.  Broken markup is read
 as browsers do: a new paragraph ends the one before, and a page may stop anywhere.
@@ -33,11 +35,12 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-#: Elements that never hold an article's text.
-NO_CONTENT = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea "
-    "title".split()
-)
+#: Elements whose text is never part of the page's prose.
+NO_PROSE = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
+
+#: Elements that seldom hold an article's text.
+BESIDE_ARTICLES = frozenset("aside dialog footer header menu nav".split())
+ARTICLES = frozenset(["article", "main"])
 NO_CONTENT_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
@@ -50,6 +53,9 @@ NO_CONTENT_NAMES = re.compile(
     re.IGNORECASE,
 )
 
+#: Classes of an article element that is a reader's comment.
+COMMENT = re.compile(r"(?:^|\s)comment(?:$|[\s_-])", re.IGNORECASE)
+
 #: Elements that an element of the same kind ends, and the element that limits this.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -70,12 +76,15 @@ class PageTree(HTMLParser):
         self.tags = ["#page"]
         self.parents = [0]
         self.dropped = [False]
+        self.doubtful = [False]  # says that it is no content, but may hold the article
+        self.article = [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self._open = [0]
         self._count: Counter[str] = Counter()
         self._block = 0
         self.feed(html)
         self.close()
+        self._drop_no_content()
 
     def _pop(self, names: set[str]) -> None:
         """End open elements up to and including the innermost of these names."""
@@ -87,7 +96,10 @@ class PageTree(HTMLParser):
                 return
 
     def _is_no_content(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in NO_CONTENT or tag == "header" and not (self._count["article"] or self._count["main"]):
+        if tag == "header":
+            if not (self._count["article"] or self._count["main"]):
+                return True
+        elif tag in BESIDE_ARTICLES or tag in ("form", "head"):
             return True
         if tag in ("html", "body", "article", "main"):
             attrs = [(k, v) for k, v in attrs if k == "class" and tag == "article"]
@@ -115,7 +127,9 @@ class PageTree(HTMLParser):
                     self._pop(ended)
                     break
         parent = self._open[-1]
-        self.dropped.append(self.dropped[parent] or self._is_no_content(tag, attrs))
+        self.dropped.append(self.dropped[parent] or tag in NO_PROSE)
+        self.doubtful.append(self._is_no_content(tag, attrs))
+        self.article.append(tag in ARTICLES and not COMMENT.search(dict(attrs).get("class") or ""))
         self._open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
@@ -128,6 +142,37 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.texts.append((self._open[-1], self._block, data))
 
+    def _drop_no_content(self) -> None:
+        """Drop doubtful elements, but none with an article or most of the text outside links.
+
+        Where a page has one article, only its text counts, as a long footer or form beside it is no wrapper.
+        An article that is short for its page may be a teaser, and then this holds only for footers and the like.
+        """
+        n = len(self.tags)
+        in_link, in_article = [False] * n, [False] * n
+        for i in range(1, n):
+            in_link[i] = in_link[self.parents[i]] or self.tags[i] == "a"
+            in_article[i] = in_article[self.parents[i]] or self.article[i]
+        prose, article_prose = [0] * n, [0] * n
+        for element, _, text in self.texts:
+            if not self.dropped[element] and not in_link[element]:
+                size = len(text.strip())
+                prose[element] += size
+                article_prose[element] += size * in_article[element]
+        holds, articles = [False] * n, 0
+        for i in range(n - 1, 0, -1):
+            parent = self.parents[i]
+            prose[parent] += prose[i]
+            article_prose[parent] += article_prose[i]
+            articles += self.article[i] and not holds[i]
+            holds[i] |= self.article[i]
+            holds[parent] |= holds[i]
+        one, short = articles == 1 and article_prose[0] > 0, 4 * article_prose[0] < prose[0]
+        for i in range(1, n):
+            counted = article_prose if one and (not short or self.tags[i] in BESIDE_ARTICLES) else prose
+            stays = not self.doubtful[i] or holds[i] or 2 * counted[i] > counted[0]
+            self.dropped[i] |= self.dropped[self.parents[i]] or not stays
+
 
 def _densities(page: PageTree) -> tuple[list[float], list[float]]:
     """Density of every element, and the sum of its children's."""
@@ -166,6 +211,7 @@ def _chosen(page: PageTree) -> list[bool]:
     while way[-1]:
         way.append(page.parents[way[-1]])
     threshold = min(density[i] for i in way)
+    on_way = set(way)
     for i in way:
         if page.tags[i] in ("article", "main"):
             core = i
@@ -176,7 +222,7 @@ def _chosen(page: PageTree) -> list[bool]:
         if page.dropped[i]:
             continue
         if i == core or i and chosen[page.parents[i]]:
-            chosen[i] = True
+            chosen[i] = i in on_way or not page.doubtful[i] or density[i] >= threshold
         elif i not in above and page.parents[i] in above and not named:
             chosen[i] = density[i] >= threshold or page.tags[i] in HEADINGS
     return chosen

@@ -188,6 +188,7 @@ def test_private_data_of_every_document(spark, odd_dir):
 
 
 MENU = "<nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>"
+STORY = "A long story, told in a few words that say what happened and why."
 
 
 @pytest.mark.parametrize(
@@ -207,6 +208,16 @@ MENU = "<nav><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></nav>"
         ),
         ("<article><p>Text<script>if (a<b) '</p>'</script> goes on</article><form><p>Your long name and address</form>", "Text goes on"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"<div class=content-sidebar-wrap>{MENU}<main><p>{STORY}</main><div class=sidebar>More</div></div>", STORY),
+        (f"<article class='post has-sidebar'><p>{STORY}<div class=share>Tell it</div></article>", STORY),
+        (f"<main><div class=no-comments><p>{STORY}</div></main>", STORY),
+        (f"<form id=page>{MENU}<div><p>{STORY}</div><div class=newsletter>Your address</div></form>", STORY),
+        (
+            f"<div class=elementor-widget-theme-post-content><p>{STORY}<p>{STORY}</div>"
+            "<div><article><h3><a href=/a>Next</a></h3>Soon.</article></div>",
+            f"{STORY}\n\n{STORY}",
+        ),
+        (f"<article><p>{STORY}</article><div id=comments><article class=comment-body>{STORY * 2}</article></div>", STORY),
     ],
 )
 def test_main_text(html, text):
