@@ -5,7 +5,10 @@ pattern; check digits and ranges rule out lookalikes.  Secrets (keys, tokens, pa
 have no form of their own.  They are found by a linear-chain conditional random field
 over the shapes of words: which kinds of characters a word has, how long it is, and
 what stands around it.  It is trained on a small labelled table and decoded by Viterbi,
-for all lines of a batch at once.  Texts never leave the executors.
+for all lines of a batch at once.  It also finds the other kinds where their form is not
+exact, such as a mistyped card number.  Its spans stand beside those found by pattern,
+also where they overlap, unless one of the same kind covers them.  Texts never leave the
+executors.
 
 Offsets count code points, ends are exclusive.  Null and empty texts have no spans.
 """
@@ -13,6 +16,7 @@ Offsets count code points, ends are exclusive.  Null and empty texts have no spa
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -89,6 +93,11 @@ _VISIBLE[:33] = _VISIBLE[127] = False
 _LENGTHS = np.array([2, 4, 8, 16, 32])
 SHAPES = 32 * 6 + 128
 
+#: The sort of every shape: letters, digits or both, short or long; other characters are sorts of their own.
+_KINDS, _SIZES = np.divmod(np.arange(32 * 6), 6)
+_WORD_SORTS = ((_KINDS & 1) + 2 * (_KINDS > 1)) * 2 + (_SIZES > 2)
+SORTS = np.concatenate([_WORD_SORTS, np.arange(8, 8 + 129)])
+
 #: Neighbours whose shapes count, relative to the word.
 AROUND = (-2, -1, 0, 1, 2)
 
@@ -131,48 +140,52 @@ class WordTagger:
         around = self._around(shapes, line)
         return sum(self.shape[k][around[k]] for k in range(len(AROUND)))
 
-    def fit(self, shapes: np.ndarray, line: np.ndarray, labels: np.ndarray, steps: int = 300) -> None:
-        """Raise the likelihood of the labels by gradient steps with momentum and light shrinkage."""
+    def fit(self, shapes: np.ndarray, line: np.ndarray, labels: np.ndarray, steps: int = 200) -> None:
+        """Raise the likelihood of the labels by gradient steps, shorter where many were made, with light shrinkage.
+
+        Shapes of one sort also learn together, so that a rare shape is judged like its kin.
+        """
         around = self._around(shapes, line)
-        first = np.nonzero(np.diff(line, prepend=-1))[0]
-        bounds = list(zip(first, [*first[1:], len(line)]))
+        begins = np.diff(line, prepend=-1) != 0
+        row = np.cumsum(begins) - 1
+        place = np.arange(len(line)) - np.nonzero(begins)[0][row]
         k = self.follows.shape[0]
-        goal_follows = np.zeros((k, k))
-        same = line[1:] == line[:-1]
-        np.add.at(goal_follows, (labels[:-1][same], labels[1:][same]), 1)
-        speed = [np.zeros_like(self.shape), np.zeros_like(self.follows)]
+        goal = np.zeros((k, k))
+        np.add.at(goal, (labels[:-1][~begins[1:]], labels[1:][~begins[1:]]), 1)
+        parts = [self.shape, np.zeros((len(AROUND), SORTS.max() + 1, k)), self.follows]
+        made = [np.full_like(w, 1e-6) for w in parts]
         for _ in range(steps):
-            score = self.scores(shapes, line)
-            chance, follows = np.zeros_like(score), np.zeros((k, k))
-            for a, b in bounds:
-                self._expect(score[a:b], chance[a:b], follows)
+            score = sum(parts[0][j][around[j]] + parts[1][j][SORTS[around[j]]] for j in range(len(AROUND)))
+            chance, follows = self._expect(score, row, place)
             off = np.eye(k)[labels] - chance
-            step = [np.zeros_like(self.shape), goal_follows - follows]
+            step = [np.zeros_like(parts[0]), np.zeros_like(parts[1]), goal - follows]
             for j in range(len(AROUND)):
                 np.add.at(step[0][j], around[j], off)
-            for v, g, w in zip(speed, step, (self.shape, self.follows)):
-                v *= 0.8
-                v += 0.05 * (g - 0.02 * w)
-                w += v
-
-    def _expect(self, score: np.ndarray, chance: np.ndarray, follows: np.ndarray) -> None:
-        """Chance of every label at every word of one line; adds the expected label pairs to ``follows``."""
-        n = len(score)
+                np.add.at(step[1][j], SORTS[around[j]], off)
+            for w, m, g in zip(parts, made, step):
+                g -= 0.05 * w
+                m += g * g
+                w += 0.3 * g / np.sqrt(m)
+        self.shape += parts[1][:, SORTS]
+
+    def _expect(self, score: np.ndarray, row: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Chance of every label at every word, and the expected label pairs, for all lines at once."""
         up = np.exp(self.follows)
-        each = np.exp(score - score.max(axis=1, keepdims=True))
-        before, after = np.empty_like(each), np.empty_like(each)
-        before[0], after[-1] = each[0] / each[0].sum(), 1
-        for i in range(1, n):
-            before[i] = before[i - 1] @ up * each[i]
-            before[i] /= before[i].sum()
-        for i in range(n - 2, -1, -1):
-            after[i] = up @ (each[i + 1] * after[i + 1])
-            after[i] /= after[i].sum()
-        chance[:] = before * after
-        chance /= chance.sum(axis=1, keepdims=True)
-        for i in range(n - 1):
-            pair = before[i][:, None] * up * (each[i + 1] * after[i + 1])[None, :]
-            follows += pair / pair.sum()
+        shape = (row[-1] + 1, place.max() + 1, score.shape[1])
+        each, there = np.ones(shape), np.zeros(shape[:2], bool)
+        each[row, place] = np.exp(score - score.max(axis=1, keepdims=True))
+        there[row, place] = True
+        before, after = each.copy(), np.ones(shape)
+        for i in range(1, shape[1]):
+            before[:, i] *= before[:, i - 1] @ up
+            before[:, i] /= before[:, i].sum(axis=1, keepdims=True)
+        for i in range(shape[1] - 2, -1, -1):
+            back = (each[:, i + 1] * after[:, i + 1]) @ up.T
+            after[:, i] = np.where(there[:, i + 1, None], back / back.sum(axis=1, keepdims=True), 1)
+        chance = (before * after)[row, place]
+        pairs = before[:, :-1, :, None] * up * (each * after)[:, 1:, None, :]
+        pairs /= pairs.sum(axis=(2, 3), keepdims=True)
+        return chance / chance.sum(axis=1, keepdims=True), pairs[there[:, 1:]].sum(axis=0)
 
     def decode(self, shapes: np.ndarray, line: np.ndarray) -> np.ndarray:
         """The likeliest labels of all lines: one Viterbi step at a time for all lines that go on."""
@@ -225,40 +238,54 @@ def train(examples: list[str] = EXAMPLES) -> WordTagger:
 BATCH_BYTES = 1 << 22
 
 
-def secrets(texts: list[bytes], tagger: WordTagger) -> list[list[tuple[int, int]]]:
-    """For every UTF-8 text the byte spans of its secrets: tagged words of at least 16 letters and digits."""
+def tagged_spans(texts: list[bytes], tagger: WordTagger) -> list[list[Span]]:
+    """For every UTF-8 text the byte spans that the tagger finds: neighbouring words of one kind.
+
+    Only card and phone numbers go on after white space.
+    """
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     starts, ends, shapes, line = word_shapes(data)
-    tagged = np.nonzero(tagger.decode(shapes, line) == KINDS.index(SECRET) + 1)[0]
-    found: list[list[tuple[int, int]]] = [[] for _ in texts]
+    labels = tagger.decode(shapes, line)
+    found: list[list[Span]] = [[] for _ in texts]
+    tagged = np.nonzero(labels)[0]
+    if not len(tagged):
+        return found
+    a, b = tagged[:-1], tagged[1:]
+    spaced = np.isin(labels[b], [KINDS.index(k) + 1 for k in ("card", "phone")])
+    joined = (b == a + 1) & (labels[a] == labels[b]) & (line[a] == line[b]) & (spaced | (ends[a] == starts[b]))
+    first, last = tagged[np.concatenate([[True], ~joined])], tagged[np.concatenate([~joined, [True]])]
     begins = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    for i in tagged.tolist():
-        word = data[starts[i] : ends[i]]
-        kinds = np.bitwise_or.reduce(_BITS[word])
-        if len(word) >= 16 and kinds & 1 and kinds & 14 and not kinds & 16:
-            owner = int(np.searchsorted(begins, starts[i], side="right")) - 1
-            found[owner].append((int(starts[i] - begins[owner]), int(ends[i] - begins[owner])))
+    owners = np.searchsorted(begins, starts[first], side="right") - 1
+    for owner, i, j in zip(owners.tolist(), first.tolist(), last.tolist()):
+        begin = begins[owner]
+        found[owner].append((int(starts[i] - begin), int(ends[j] - begin), KINDS[labels[i] - 1]))
     return found
 
 
-def text_spans(texts: list[str], tagger: WordTagger) -> Iterator[list[Span]]:
-    """All spans of every text, ordered by start and kind."""
+def text_spans(texts: list[str], tagger: WordTagger) -> Iterator[list[tuple[int, int, str, bool]]]:
+    """All spans of every text, ordered by start and kind, and whether they have the exact form of their kind."""
     data = [t.encode() for t in texts]
-    for text, raw, found in zip(texts, data, secrets(data, tagger)):
-        spans = pattern_spans(text)
-        for start, stop in found:
-            begin = start if text.isascii() else len(raw[:start].decode())
-            end = begin + stop - start
-            if all(end <= a or b <= begin for a, b, _ in spans):
-                spans.append((begin, end, SECRET))
-        yield sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+    for text, raw, found in zip(texts, data, tagged_spans(data, tagger)):
+        exact = pattern_spans(text)
+        spans = [(*s, True) for s in exact]
+        of_kind = {kind: [(a, b) for a, b, k in exact if k == kind] for kind in KINDS}
+        at = end = 0
+        for start, stop, kind in found:
+            begin = end + len(raw[at:start].decode())
+            at, end = stop, begin + len(raw[start:stop].decode())
+            before = bisect_right(of_kind[kind], (begin, len(text) + 1))
+            if not before or of_kind[kind][before - 1][1] < end:
+                spans.append((begin, end, kind, False))
+        yield sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
 def private_spans(text: Column, tagger: WordTagger) -> Column:
-    """Spans of a text as an array of ``start, stop, kind``."""
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("kind", pa.string())]))
+    """Spans of a text as an array of ``start, stop, kind, exact``."""
+    kind = pa.list_(
+        pa.struct([("start", pa.int64()), ("stop", pa.int64()), ("kind", pa.string()), ("exact", pa.bool_())])
+    )
 
-    @F.arrow_udf("array<struct<start:long,stop:long,kind:string>>")
+    @F.arrow_udf("array<struct<start:long,stop:long,kind:string,exact:boolean>>")
     def spans(batch: pa.Array) -> pa.Array:
         out, held, size = [], [], 0
         for text in batch:
@@ -268,13 +295,16 @@ def private_spans(text: Column, tagger: WordTagger) -> Column:
                 out += text_spans(held, tagger)
                 held, size = [], 0
         out += text_spans(held, tagger)
-        return pa.array([[{"start": a, "stop": b, "kind": k} for a, b, k in s] for s in out], kind)
+        return pa.array([[{"start": a, "stop": b, "kind": k, "exact": e} for a, b, k, e in s] for s in out], kind)
 
     return spans(text)
 
 
 def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every row of the ``documents`` table."""
+    """Personal data in every row of the ``documents`` table.
+
+    The counts and ``base_sha256`` are of spans with an exact form, ``spans`` lists all.
+    """
     docs = read_table(spark, data_dir, "documents").select(
         "doc_id", private_spans(F.col("text"), train()).alias("spans")
     )
@@ -283,7 +313,7 @@ def document_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
     def of_kinds(*kinds: str) -> Column:
-        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+        return F.filter("spans", lambda s: s["exact"] & s["kind"].isin(*kinds))
 
     return docs.select(
         "doc_id",

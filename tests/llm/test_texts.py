@@ -174,6 +174,21 @@ def test_private_data_of_odd_texts(spark):
     ]
 
 
+def test_secrets_of_several_words_short_ones_and_beside_card_digits():
+    # The keys and passwords are made up for this test.
+    keys = {
+        'api_key = "{}"': "5e1f7b9a-3c28-4d06-9f4b-82a7d0c3e615",
+        'secret = "{}" and more': "tY7u/Kp2QwXe+R4sZ/Lm9VbNc0+Hd8Jg/F3a",
+        "password: {}": "n4Vs81q",
+        'token = "{}"': "ab4111111111111111cdef0123ab45cd67ef89ab",
+    }
+    texts = [line.format(key) for line, key in keys.items()]
+    found = list(private_data.text_spans(texts, private_data.train()))
+    for text, key, spans in zip(texts, keys.values(), found):
+        assert [text[a:b] for a, b, kind, _ in spans if kind == "secret"] == [key]
+    assert [texts[3][a:b] for a, b, kind, _ in found[3] if kind == "card"] == ["4111111111111111"]
+
+
 def test_private_data_of_every_document(spark, odd_dir):
     found = {r.doc_id: r for r in private_data.document_private_data(spark, odd_dir).collect()}
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").collect()
