@@ -5,6 +5,7 @@ are the opposite.  Every element of a page gets a density, its characters per ta
 scaled down the more of them are links.  The element whose children's densities add up
 to most is the core of the article.  The lowest density on the way from there up to the
 body is the threshold: elements beside that way belong to the article if they reach it.
+An article or main element around the core is kept whole, with its short paragraphs.
 
 Elements that say by their name, role or class that they are no content (menus, forms,
 adverts, comments and the like) are left out first.  Wrappers say such things too
@@ -216,14 +217,13 @@ def _chosen(page: PageTree) -> list[bool]:
         if page.tags[i] in ("article", "main"):
             core = i
     above = set(way[way.index(core) + 1 :])
-    named = page.tags[core] in ("article", "main")
     chosen = [False] * len(sums)
     for i in range(len(sums)):
         if page.dropped[i]:
             continue
         if i == core or i and chosen[page.parents[i]]:
             chosen[i] = i in on_way or not page.doubtful[i] or density[i] >= threshold
-        elif i not in above and page.parents[i] in above and not named:
+        elif i not in above and page.parents[i] in above:
             chosen[i] = density[i] >= threshold or page.tags[i] in HEADINGS
     return chosen
 

@@ -232,6 +232,11 @@ STORY = "A long story, told in a few words that say what happened and why."
             "<div><article><h3><a href=/a>Next</a></h3>Soon.</article></div>",
             f"{STORY}\n\n{STORY}",
         ),
+        (
+            f"<body><h1>Title</h1><article><p>{STORY}<p>Short.<p>{STORY}</article><section><p>{STORY}</section>"
+            "<div><a href=/a>One</a> <a href=/b>Two</a></div>",
+            f"Title\n\n{STORY}\n\nShort.\n\n{STORY}\n\n{STORY}",
+        ),
         (f"<article><p>{STORY}</article><div id=comments><article class=comment-body>{STORY * 2}</article></div>", STORY),
     ],
 )
