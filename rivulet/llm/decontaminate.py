@@ -7,8 +7,8 @@ that also occurs in some item.  Where the run is as long as a window, the last
 contaminated when hits make up at least ``MIN_SHARE`` of its words.
 
 A word is a run of ASCII letters, digits and non-ASCII characters; case is ignored
-for A-Z.  Null texts have no words, and items without words are ignored, as are items
-with a null id.  No items leave every text clean.  Long items are cut with an overlap
+for A-Z.  Null texts have no words, and items without words are ignored.  Items with a
+null id count like others but aren't listed.  No items leave every text clean.  Long items are cut with an overlap
 that loses no window, and the parts are dealt to blocks of about ``BLOCK_WORDS``
 words: one automaton each, one pass over the texts each.
 """
@@ -41,7 +41,7 @@ PART_WORDS = 2_000
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _LOWER_WORDS = bytes(b + 32 if 65 <= b <= 90 else b if WORD.match(bytes([b])) else 32 for b in range(256))
 
-Item = tuple[int, list[bytes]]
+Item = tuple[int | None, list[bytes]]
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -97,8 +97,8 @@ class ItemAutomaton:
             self.link[new] = self._branch(last, word)
         return new
 
-    def _window_ends(self, items: list[Item], window: int) -> list[tuple[tuple[int, frozenset[int]], ...]]:
-        own: dict[int, dict[int, set[int]]] = {}
+    def _window_ends(self, items: list[Item], window: int) -> list[tuple[tuple[int, frozenset[int | None]], ...]]:
+        own: dict[int, dict[int, set[int | None]]] = {}
         for item, sequence in items:
             size = min(window, len(sequence))
             state = 0
@@ -109,18 +109,18 @@ class ItemAutomaton:
                     while self.length[self.link[end]] >= size:
                         end = self.link[end]
                     own.setdefault(end, {}).setdefault(size, set()).add(item)
-        ends: list[tuple[tuple[int, frozenset[int]], ...]] = [()] * len(self.next)
+        ends: list[tuple[tuple[int, frozenset[int | None]], ...]] = [()] * len(self.next)
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
             found = tuple((size, frozenset(ids)) for size, ids in own.get(state, {}).items())
             ends[state] = found + ends[self.link[state]]
         return ends
 
-    def matches(self, text: list[bytes]) -> tuple[list[tuple[int, int]], set[int]]:
+    def matches(self, text: list[bytes]) -> tuple[list[tuple[int, int]], set[int | None]]:
         """Spans of hit words, apart and in order, and the items whose windows occur."""
         following, link, length, windows = self.next, self.link, self.length, self.windows
         start = following[0]
         spans: list[tuple[int, int]] = []
-        items: set[int] = set()
+        items: set[int | None] = set()
         state = run = 0
         for place, word in enumerate(text, 1):
             target = following[state].get(word) if state else start.get(word)
@@ -157,10 +157,8 @@ def _item_parts(items: DataFrame, window: int) -> DataFrame:
             columns = [pa.array(ids, pa.int64()), pa.array(texts, pa.binary()), pa.array(sizes, pa.int64())]
             yield pa.record_batch(columns, ["item_id", "words", "size"])
 
-    named = items.where("item_id is not null").select(
-        F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text")
-    )
-    return named.mapInArrow(parts, "item_id long, words binary, size long").where("size > 0")
+    texts = items.select(F.col("item_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(parts, "item_id long, words binary, size long").where("size > 0")
 
 
 def _matched(docs: DataFrame, block: list[Item], window: int) -> DataFrame:
@@ -176,7 +174,7 @@ def _matched(docs: DataFrame, block: list[Item], window: int) -> DataFrame:
                 hits, found = automaton.matches(sequence)
                 sizes.append(len(sequence))
                 spans.append([{"start": a, "stop": b} for a, b in hits])
-                items.append(sorted(found))
+                items.append(sorted(found - {None}))
             columns = [pa.array(sizes, pa.int64()), pa.array(spans, span), pa.array(items, pa.list_(pa.int64()))]
             yield pa.record_batch(
                 [batch["doc_id"], batch["content"], *columns], ["doc_id", "content", "n_words", "spans", "items"]
@@ -192,7 +190,7 @@ def _matched(docs: DataFrame, block: list[Item], window: int) -> DataFrame:
 
 def _joined(left: DataFrame, right: DataFrame) -> DataFrame:
     """Put the hits of a further block beside those found so far; equal rows have equal hits."""
-    more = right.where("size(items) > 0").select(
+    more = right.where("size(spans) > 0").select(
         F.col("doc_id").alias("id"),
         F.col("content").alias("hash"),
         F.col("spans").alias("more_spans"),

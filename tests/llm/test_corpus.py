@@ -125,6 +125,18 @@ def test_contaminated_documents(spark, block_words):
     assert left.count() == sum(not w[-1] for w in want)
 
 
+@pytest.mark.parametrize("block_words", [100_000, 4])
+def test_items_without_id_count(spark, block_words):
+    docs = spark.createDataFrame([(1, "so a b c d"), (2, "e f"), (3, "none")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "a b c d"), (7, "e f"), (8, "g h i")], "item_id long, text string")
+    found = decontaminate.find_passages(docs, items, block_words=block_words).collect()
+    assert sorted((r.doc_id, r.n_hit, r["items"], r.contaminated) for r in found) == [
+        (1, 4, [], True),
+        (2, 2, [7], True),
+        (3, 0, [], False),
+    ]
+
+
 def test_no_items_leave_all_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
