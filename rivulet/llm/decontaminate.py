@@ -277,10 +277,38 @@ def cut_passages(text: str, spans: Iterable[tuple[int, int]]) -> str:
     kept, end = [], 0
     for start, stop in sorted(spans):
         kept.append(data[end : places[start][0]])
-        end = places[stop - 1][1]
+        end = max(end, places[stop - 1][1])
     return b"".join([*kept, data[end:]]).decode()
 
 
+def drop_passages(docs: DataFrame, items: DataFrame, **limits) -> DataFrame:
+    """All documents with all their columns, their texts without what they share with the test items."""
+
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, found in zip(texts.to_pylist(), spans.to_pylist()):
+            out.append(cut_passages(text, [(s["start"], s["stop"]) for s in found]) if found else text)
+        return pa.array(out, pa.string())
+
+    no_id = F.lit(-(2**63))
+    hits = (
+        find_passages(docs, items, **limits)
+        .where("size(spans) > 0")
+        .select(F.coalesce("doc_id", no_id).alias("id"), "content", "spans")
+        .dropDuplicates(["id", "content"])
+    )
+    rows = docs.select(
+        F.struct("*").alias("document"),
+        F.coalesce(F.col("doc_id").cast("long"), no_id).alias("id"),
+        F.xxhash64("text").alias("content"),
+    )
+    text = cut(F.col("document")["text"], F.col("spans")).alias("text")
+    return rows.join(hits, ["id", "content"], "left").select(
+        *[text if c == "text" else F.col("document")[c].alias(c) for c in docs.columns]
+    )
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contamination of the whole ``documents`` table by the ``benchmark`` table."""
     found = find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

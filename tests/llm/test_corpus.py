@@ -148,6 +148,23 @@ def test_cut_passages():
     text = "Keep this, but the Answer is 42 -- not. End"
     assert decontaminate.cut_passages(text, [(3, 7)]) == "Keep this, but  -- not. End"
     assert decontaminate.cut_passages("é a b", [(0, 3)]) == ""
+    assert decontaminate.cut_passages("a b c d e", [(0, 4), (1, 2)]) == " e"
+
+
+@pytest.mark.parametrize("block_words", [100_000, 4])
+def test_documents_without_their_passages(spark, block_words):
+    docs = [(1, "So: A b, c d! End", 5), (1, "So: A b, c d! End", 6), (None, "é e f", 7), (2, None, 8), (3, "none", 9)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, content int")
+    items = spark.createDataFrame([(4, "a b c d"), (7, "e f")], "item_id long, text string")
+    left = decontaminate.drop_passages(docs, items, block_words=block_words)
+    assert left.columns == docs.columns
+    assert sorted(map(tuple, left.collect()), key=lambda r: r[2]) == [
+        (1, "So: ! End", 5),
+        (1, "So: ! End", 6),
+        (None, "é ", 7),
+        (2, None, 8),
+        (3, "none", 9),
+    ]
 
 
 @pytest.fixture(scope="module")
