@@ -49,6 +49,24 @@ def running_total(
     return j.withColumn(name, F.col("_before") + F.col("_in")).drop("_gk", "_v", "_in", "_bs", "_before")
 
 
+def counts_at(
+    occurrences: DataFrame, requests: DataFrame, key: str, ts: str, value: str, block_s: int = 60
+) -> DataFrame:
+    """Add ``total`` to requests: the sum of ``value`` over the key's occurrences up to the request's time.
+
+    Requests are merged into their key's timeline as rows worth 0, after occurrences of the
+    same instant, and the block-wise running total is read off at them.  So no request meets
+    all occurrences of its key.
+    """
+    others = [c for c in requests.columns if c not in (key, ts)]
+    timeline = occurrences.select(key, ts, F.col(value).alias("_n"), F.lit(0).alias("_kind")).unionByName(
+        requests.select("*", F.lit(0).alias("_n"), F.lit(1).alias("_kind")), allowMissingColumns=True
+    )
+    block = F.floor(F.unix_micros(ts) / F.lit(block_s * 1_000_000))
+    run = running_total(timeline, [key], [F.col(ts), F.col("_kind")], block, F.col("_n"), "total")
+    return run.where("_kind = 1").select(key, ts, *others, "total")
+
+
 def keyed_count(df: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
     """Rows per key (null is a key); partial counts are merged map-side."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

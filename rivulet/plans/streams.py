@@ -7,14 +7,17 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rivulet.operators.groups import merged_feeds
 from rivulet.operators.joins import reject_reasons
 from rivulet.session import work_dir
 from rivulet.sources.log import table_stream
 from rivulet.sources.tables import APP_EVENTS, read_table, table_path
 from rivulet.streaming import ingest as stream_ingest
-from rivulet.streaming import words
+from rivulet.streaming import live_words, words
 from rivulet.streaming.batches import read_sink
+from rivulet.streaming.groups import follow_groups, matched_groups
 from rivulet.streaming.join import follow_feed, joined_feeds
 from rivulet.streaming.latest import follow_latest, latest_events
 from rivulet.streaming.logread import copy_log_stream, read_delivered
@@ -114,6 +117,55 @@ def single_join_rejects(spark: SparkSession, data_dir: str, timeout_s: float = 3
     return reject_reasons(_joined(spark, data_dir, timeout_s)[1], ["id"], ["gender", "age"])
 
 
+CHECKOUT_FEEDS = {
+    "checkout": "user_id long, device string, total_cents long, ts timestamp",
+    "payment": "user_id long, device string, method string, ts timestamp",
+    "receipt": "user_id long, device string, receipt string, ts timestamp",
+}
+
+
+def _checkouts(spark: SparkSession, data_dir: str, timeout_s: float) -> DataFrame:
+    feeds = {n: table_stream(spark, table_path(data_dir, f"{n}_feed"), s) for n, s in CHECKOUT_FEEDS.items()}
+    rows, key = merged_feeds(feeds, ["user_id", "device", "total_cents", "method", "receipt"])
+    root = work_dir(spark, "checkouts")
+    follow_groups(rows, key, len(feeds), root, timeout_s)
+    return matched_groups(spark, rows, key, root, timeout_s)
+
+
+def checkout_join(spark: SparkSession, data_dir: str, timeout_s: float = 30.0) -> DataFrame:
+    """A row for each time that a checkout, its payment and its receipt met within the timeout, from streamed feeds."""
+    done = _checkouts(spark, data_dir, timeout_s).where("feed is null")
+    return done.select("user_id", "device", F.col("ts").alias("opened_at"), "total_cents", "method", "receipt")
+
+
+def checkout_join_rejects(spark: SparkSession, data_dir: str, timeout_s: float = 30.0) -> DataFrame:
+    """The rows of the three feeds that are in no complete checkout, with the name of their feed."""
+    names = F.array(*[F.lit(n) for n in CHECKOUT_FEEDS])
+    return _checkouts(spark, data_dir, timeout_s).where("feed is not null").withColumn("feed", names[F.col("feed")])
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_stream(spark, table_path(data_dir, "sentence_log"), words.LINE_SCHEMA)
+
+
+def running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word that arrives on the stream of lines, its number of occurrences so far."""
+    root = work_dir(spark, "running-counts")
+    live_words.follow_word_counts(_lines(spark, data_dir), root)
+    return live_words.running_counts(live_words.count_updates(spark, root))
+
+
+def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count of each requested word at the time of its request, kept right while lines arrive."""
+    path = table_path(data_dir, "lookup_requests")
+    requests = table_stream(spark, path, "request_id long, function string, args string, requested_at timestamp")
+    requests = requests.where("function = 'words'").select("request_id", F.col("requested_at").alias("ts"), "args")
+    lines = _lines(spark, data_dir).select("line_id", "ts", "sentence")
+    root = work_dir(spark, "live-lookups")
+    live_words.follow_lookups(lines.unionByName(requests, allowMissingColumns=True), root)
+    return live_words.answers(spark, root)
+
+
 def _line_stream(spark: SparkSession, data_dir: str, root: str) -> str:
     words.word_count_stream(spark, table_path(data_dir, "sentence_log"), f"{root}/counts", f"{root}/checkpoint")
     return f"{root}/counts"

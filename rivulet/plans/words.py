@@ -112,32 +112,14 @@ def term_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each requested token's count over lines with ts <= the request time.
-
-    An as-of lookup without a per-word task or a request x history join:
-    request tokens are merged into their word's timeline as rows worth 0,
-    ordered after occurrences at the same instant, and the block-wise running
-    total of the timeline is read off at each request row.
-    """
-    req = word_requests(spark, data_dir)
-    toks = req.select(
+    """Each requested token's count over lines with ts <= the request time."""
+    asked = word_requests(spark, data_dir).select(
         "request_id", F.col("requested_at").alias("ts"), F.posexplode(tokens("args")).alias("pos", "word")
     )
     occ = occurrences(lines(spark, data_dir, ["ts", "sentence"]))
-    per_instant = occ.groupBy("word", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    timeline = per_instant.select(
-        "word", "ts", "_n", F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("int").alias("pos"),
-    ).unionByName(
-        toks.select("word", "ts", F.lit(0).cast("long").alias("_n"), F.lit(1).alias("_kind"), "request_id", "pos")
-    )
-    run = counters.running_total(
-        timeline, ["word"], [F.col("ts"), F.col("_kind")], _block(), F.col("_n"), "_count"
-    )
-    answers = run.where(F.col("_kind") == 1)
-    return answers.select(
-        "request_id", "pos", "word", F.when(F.col("_count") > 0, F.col("_count")).cast("long").alias("count")
-    )
+    per_instant = occ.groupBy("word", "ts").agg(F.count(F.lit(1)).alias("n"))
+    found = counters.counts_at(per_instant, asked, "word", "ts", "n", BLOCK_S)
+    return found.select("request_id", "pos", "word", F.expr("nullif(total, 0)").alias("count"))
 
 
 def word_slots(spark: SparkSession, data_dir: str, slide_s: int = 3, by_feed: bool = False) -> DataFrame:

@@ -186,13 +186,22 @@ def assign_batches(lines: DataFrame, take: int = 3, block_rows: int = 1 << 16) -
     return numbered.withColumn("txid", F.floor((F.col("_k") - 1) / take) + 1).drop("_k")
 
 
+#: What a micro-batch reads at most, unless a number of files is asked for.
+BATCH_BYTES = 64 << 30
+
+
 def table_stream(
     spark: SparkSession, path: str, schema: StructType | str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A parquet table, one file or a folder of them, as a stream with a declared schema."""
+    """A parquet table, one file or a folder of them, as a stream with a declared schema.
+
+    Batches are limited by size, so many small files make few batches.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         folder, _, name = path.rpartition("/")
@@ -204,15 +213,15 @@ def first_offsets(log: DataFrame, start: str | dt.datetime) -> DataFrame:
     """Per partition the offset at which a new consumer starts.
 
     ``latest`` is the offset after the last record.  A time stands for the smallest
-    offset of a record logged then or later; a partition without one has no row.
+    offset of a record logged then or later, or else for the offset after the last record.
     """
-    by_partition = log.groupBy("topic", "partition")
+    by_partition, after_all = log.groupBy("topic", "partition"), F.max("offset") + 1
     if start == "latest":
-        return by_partition.agg((F.max("offset") + 1).alias("first_offset"))
+        return by_partition.agg(after_all.alias("first_offset"))
     if not isinstance(start, dt.datetime):
         raise ValueError("start must be 'earliest', 'latest' or a time")
     since = F.when(F.col("timestamp") >= F.lit(start), F.col("offset"))
-    return by_partition.agg(F.min(since).alias("first_offset")).where("first_offset is not null")
+    return by_partition.agg(F.coalesce(F.min(since), after_all).alias("first_offset"))
 
 
 def read_log_stream(
@@ -228,8 +237,7 @@ def read_log_stream(
     The query's checkpoint keeps what has been read.  With another ``start`` than
     ``earliest`` (see ``first_offsets``), the first run records the start of every
     partition in ``progress_dir``, and later runs keep to it: nothing is delivered twice
-    or skipped.  A partition that appears later is read from its beginning after
-    ``latest``, and not at all after a time that none of its records had reached.
+    or skipped.  A partition that appears later is read from its beginning.
     """
     stream = table_stream(spark, path, LOG_SCHEMA, max_files_per_trigger)
     if topic is not None:
@@ -245,10 +253,9 @@ def read_log_stream(
         if topic is not None:
             log = log.where(F.col("topic") == topic)
         first_offsets(log, start).write.mode("overwrite").parquet(starts)
-    kind = "left" if start == "latest" else "inner"
     first = spark.read.parquet(starts)
     return (
-        stream.join(first, ["topic", "partition"], kind)
+        stream.join(first, ["topic", "partition"], "left")
         .where(F.col("offset") >= F.coalesce("first_offset", F.lit(0)))
         .drop("first_offset")
     )

@@ -30,10 +30,15 @@ def count_stream(stream: DataFrame, keys: list[str], sink: str, checkpoint: str)
     q.awaitTermination()
 
 
-def current_counts(spark: SparkSession, sink: str, key_schema: str, keys: list[str]) -> DataFrame:
+def current_counts(
+    spark: SparkSession, sink: str, key_schema: str, keys: list[str], inputs_overlap: bool = True
+) -> DataFrame:
     """The latest count per key from the per-batch updates.
 
-    Counts only grow, so the latest is the largest, also when a new deployment has
-    started to count from the beginning again.
+    A deployment's counts only grow, so its latest is the largest.  If a new deployment has
+    read the same input from the beginning, the one that got furthest counts.  If each has
+    read an input of its own (``inputs_overlap=False``), their counts add up.
     """
-    return read_sink(spark, sink, f"{key_schema}, count long").groupBy(*keys).agg(F.max("count").alias("count"))
+    updates = read_sink(spark, sink, f"{key_schema}, count long")
+    latest = updates.groupBy(*keys, "run").agg(F.max("count").alias("count"))
+    return latest.groupBy(*keys).agg((F.max if inputs_overlap else F.sum)("count").alias("count"))

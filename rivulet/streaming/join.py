@@ -23,10 +23,15 @@ def follow_feed(feed: DataFrame, sink: str, checkpoint: str) -> None:
 
 
 def stored_feed(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """The rows of a feed.  Of several deployments, each of which read it from the start, the furthest counts."""
-    rows = read_sink(spark, sink, schema)
-    furthest = rows.groupBy("run").count().orderBy(F.desc("count"), "run").first()
-    return rows.where(F.col("run") == (furthest.run if furthest else "")).drop("run", "batch")
+    """The rows of a feed that any deployment has stored.
+
+    A later deployment may have read some rows again and others for the first time, so a
+    row is there as often as in the deployment that has it most often.
+    """
+    rows = read_sink(spark, sink, schema).drop("batch")
+    columns = [c for c in rows.columns if c != "run"]
+    copies = rows.groupBy(*columns, "run").count().groupBy(*columns).agg(F.max("count").alias("_copies"))
+    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*columns)
 
 
 def joined_feeds(

@@ -14,7 +14,7 @@ LINE_SCHEMA = "line_id long, source string, partition int, offset long, ts times
 
 
 def word_count_stream(
-    spark: SparkSession, lines_path: str, sink: str, checkpoint: str, max_files_per_trigger: int = 1
+    spark: SparkSession, lines_path: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> None:
     """Count words of a table of text lines as a stream, until everything is read.
 

@@ -1,12 +1,14 @@
 """Streams over log folders: restarts neither repeat nor skip, and streamed
 ingest equals the batch jobs."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from rivulet.plans import ingest, streams
 from rivulet.plans.common import message_log
-from rivulet.sources.tables import distinct_records, read_table
+from rivulet.sources.tables import LOG_SCHEMA, distinct_records, read_table
 from rivulet.streaming.ingest import run_ingest, sink_table
 from rivulet.streaming.logread import copy_log_stream, read_delivered
 from rivulet.testing import multiset_difference
@@ -75,3 +77,29 @@ def test_sink_without_a_column_is_refused(spark, small_dir, scratch):
     spark.createDataFrame([("x",)], "event_object string").write.parquet(f"{scratch}/sink/run=old/batch=0")
     with pytest.raises(ValueError, match="event_type"):
         run_ingest(spark, "raw", small_dir, f"{scratch}/sink", f"{scratch}/checkpoint")
+
+
+def test_time_start_keeps_later_records_of_every_partition(spark, scratch):
+    """Partition 1 has no record from after the start yet, partition 2 appears later."""
+    path, sink, ckpt = f"{scratch}/log", f"{scratch}/sink", f"{scratch}/ckpt"
+    start = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    early, late = start - dt.timedelta(hours=1), start + dt.timedelta(hours=1)
+
+    def deliver(part, rows):
+        records = [(None, b"{}", "app-events", p, offset, at) for p, offset, at in rows]
+        spark.createDataFrame(records, LOG_SCHEMA).write.parquet(f"{path}/part={part}")
+        copy_log_stream(spark, path, sink, ckpt, "app-events", start)
+        return sorted((r.partition, r.offset) for r in read_delivered(spark, sink).collect())
+
+    assert deliver(0, [(0, 0, early), (0, 1, late), (1, 0, early)]) == [(0, 1)]
+    assert deliver(1, [(0, 2, early), (1, 1, late), (2, 0, early)]) == [(0, 1), (0, 2), (1, 1), (2, 0)]
+
+
+def test_many_small_files_make_few_batches(spark, small_dir, scratch):
+    log = message_log(spark, small_dir).select(*streams.LOG_COLUMNS)
+    log.repartition(60).write.parquet(f"{scratch}/log")
+    existing = read_table(spark, small_dir, "ingested_events")
+    done = run_ingest(spark, "raw", f"{scratch}/log", f"{scratch}/sink", f"{scratch}/checkpoint", existing)
+    assert done["batches"] == 1
+    got = sink_table(spark, "raw", f"{scratch}/sink")
+    assert multiset_difference(got, ingest.ingest_raw_events(spark, small_dir).select(*got.columns))[2:] == (0, 0)

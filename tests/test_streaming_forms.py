@@ -8,7 +8,9 @@ from rivulet.plans import batches, ingest, joins, lookups, words
 from rivulet.plans.common import message_log
 from rivulet.sources.tables import read_table
 from rivulet.streaming.batches import read_sink
-from rivulet.streaming.join import follow_feed, joined_feeds
+from rivulet.streaming.counts import count_stream
+from rivulet.streaming.counts import current_counts as counts_of
+from rivulet.streaming.join import follow_feed, joined_feeds, stored_feed
 from rivulet.streaming.pageviews import page_view_stream
 from rivulet.streaming.requests import answer_stream
 from rivulet.streaming.state import run_batches
@@ -73,6 +75,29 @@ def test_state_tables_batch_by_batch_with_restart(spark, small_dir, scratch):
             assert _same(final.select("event_type", "count", "prev_count", "txid"), want)
 
 
+def test_state_tables_take_later_batches(spark, scratch):
+    schema = "txid long, attempt int, kind string, delta long"
+    first, second = [(1, 1, "a", 3)], [(1, 1, "a", 3), (2, 1, "a", 4), (2, 1, None, 1)]
+    for mode in state.MODES:
+        for deltas in (first, second, second):
+            final = run_batches(spark, spark.createDataFrame(deltas, schema), "kind", "string", mode, f"{scratch}/{mode}")
+        assert {(r.kind, r["count"], r.txid) for r in final.collect()} == {("a", 7, 2), (None, 1, 2)}
+
+
+def test_deployments_add_what_the_others_lack(spark, scratch):
+    """The second deployment starts with a new checkpoint and finds only the newest rows."""
+    schema = "id long, v string, ts timestamp"
+    for part, (ids, checkpoint) in enumerate([([1, 1, 2, 3, 4], "first"), ([4, 5, 6], "second")]):
+        rows = spark.createDataFrame([(i, "x", None) for i in ids], schema)
+        rows.write.parquet(f"{scratch}/in-{part}")
+        stream = spark.readStream.schema(schema).parquet(f"{scratch}/in-{part}")
+        follow_feed(stream, f"{scratch}/feed", f"{scratch}/{checkpoint}")
+        count_stream(stream, ["v"], f"{scratch}/counts", f"{scratch}/{checkpoint}-counts")
+    assert sorted(r.id for r in stored_feed(spark, f"{scratch}/feed", schema).collect()) == [1, 1, 2, 3, 4, 5, 6]
+    totals = [counts_of(spark, f"{scratch}/counts", "v string", ["v"], overlap).first()["count"] for overlap in (True, False)]
+    assert totals == [5, 8]
+
+
 def test_single_join_stream_equals_batch(spark, odd_dir, scratch):
     """Both feeds arrive in slices with restarts between, and are read again by a second deployment."""
     schemas = {"gender": "id long, gender string, ts timestamp", "age": "id long, age int, ts timestamp"}
@@ -125,7 +150,7 @@ def test_sliding_counts_stream_emits_complete_ticks(spark, small_dir, scratch):
 def test_event_type_counts_stream(spark, small_dir, scratch):
     from rivulet.functions.payload import decode_utf8, with_event_type
     from rivulet.sources.log import read_log_stream
-    from rivulet.streaming.counts import count_stream, current_counts
+    from rivulet.streaming.counts import current_counts
 
     log = message_log(spark, small_dir)
     top = log.agg(F.max("offset")).first()[0]
