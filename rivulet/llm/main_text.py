@@ -4,23 +4,28 @@ Articles are long runs of text with few tags and few links; menus, teasers and n
 are the opposite.  Every element of a page gets a density, its characters per tag,
 scaled down the more of them are links.  The element whose children's densities add up
 to most is the core of the article.  The lowest density on the way from there up to the
-body is the threshold: elements beside that way belong to the article if they reach it.
-An article or main element around the core is kept whole, with its short paragraphs.
-
-Elements that say by their name, role or class that they are no content (menus, forms,
-adverts, comments and the like) are left out first.  Wrappers say such things too
-("has-sidebar", a form around the whole page), so an element stays if it holds an article
-or most of the text, and its density decides.  Character references are decoded,
-white space inside a block becomes one space, and blocks are joined by an empty line.
-Null and empty pages, and pages without text, give an empty text.  Broken markup is read
-as browsers do: a new paragraph ends the one before, and a page may stop anywhere.
+body is the threshold.  The core grows to its parent as long as what else is in there
+reaches the threshold, and other elements beside the way belong to the article if they do.
+
+Elements that say by tag or role that they are no content (menus, forms and the like) are
+left out first, as are those whose class or id speaks of adverts, comments, sharing and so
+on.  Wrappers say such things too ("has-sidebar", a form around the whole page), so an
+element stays if it holds an article or most of the text, and its density decides.  Inside
+the core, names say little (a section on related work may be called "related-work"), and
+only whole classes that stand for adverts or readers' comments count.
+
+Character references are decoded, white space inside a block becomes one space, and blocks
+are joined by an empty line.  Null and empty pages, and pages without text, give an empty
+text.  Broken markup is read as browsers do, once from front to end: a new paragraph ends
+the one before, an unfinished tag or comment takes the rest of the page, and references to
+characters that don't exist become U+FFFD.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from math import e, log
 
 import pyarrow as pa
@@ -54,9 +59,30 @@ NO_CONTENT_NAMES = re.compile(
     re.IGNORECASE,
 )
 
+#: Classes that mark an element as no content inside an article too.
+NO_CONTENT_CLASSES = frozenset(
+    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments comment-list cookie-notice footer menu nav navbar "
+    "newsletter popup promo related share share-buttons sharing sidebar social sponsored widget".split()
+)
+
 #: Classes of an article element that is a reader's comment.
 COMMENT = re.compile(r"(?:^|\s)comment(?:$|[\s_-])", re.IGNORECASE)
 
+#: Comments and declarations, end tags, and start tags with their attributes.  A quote counts after an equals sign only.
+MARKUP = re.compile(
+    r"""<(?:!--(?:-?>|.*?(?:--!?>|\Z))|[!?][^>]*+(?:>|\Z)|/(?P<end>[a-z][^\s/>]*+)?+[^>]*+(?:>|\Z)"""
+    r"""|(?P<start>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?P<whole>>?+))""",
+    re.DOTALL | re.IGNORECASE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s]*+)))?+""")
+
+#: Elements whose content is no markup, with what ends it.
+RAW_TEXT = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("script", "style", "textarea", "title", "iframe", "noframes", "xmp")
+}
+
+LONG_REFERENCE = re.compile(r"&#([xX]?)0*+([0-9a-fA-F]{8,});?")
+
 #: Elements that an element of the same kind ends, and the element that limits this.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -69,24 +95,44 @@ ENDS = {
 }
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """The elements of a page in page order, as lists of tags and parents, and its pieces of text."""
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.tags = ["#page"]
         self.parents = [0]
-        self.dropped = [False]
+        self.dropped = [False]  # no content, with all that is inside
+        self.removed = [False]  # no content by itself, wherever it stands
         self.doubtful = [False]  # says that it is no content, but may hold the article
+        self.named = [False]  # says so by a name that may mean something else
         self.article = [False]
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         self._open = [0]
         self._count: Counter[str] = Counter()
         self._block = 0
-        self.feed(html)
-        self.close()
+        self._read(html)
         self._drop_no_content()
 
+    def _read(self, html: str) -> None:
+        at = text = 0
+        while (at := html.find("<", at)) >= 0:
+            m = MARKUP.match(html, at)
+            if not m:
+                at += 1
+                continue
+            if text < at:
+                self._add_text(html[text:at])
+            text = at = m.end()
+            if m["end"]:
+                self._end(m["end"].lower())
+            elif m["whole"]:
+                tag = m["start"].lower()
+                self._start(tag, m["attributes"])
+                if tag in RAW_TEXT:
+                    end = RAW_TEXT[tag].search(html, at)
+                    text = at = end.start() if end else len(html)
+        self._add_text(html[text:])
+
     def _pop(self, names: set[str]) -> None:
         """End open elements up to and including the innermost of these names."""
         while True:
@@ -96,22 +142,29 @@ class PageTree(HTMLParser):
             if tag in names:
                 return
 
-    def _is_no_content(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_no_content(self, tag: str, attributes: dict[str, str]) -> tuple[bool, bool]:
+        """Whether an element says that it is no content, and whether only a name does."""
         if tag == "header":
             if not (self._count["article"] or self._count["main"]):
-                return True
+                return True, False
         elif tag in BESIDE_ARTICLES or tag in ("form", "head"):
-            return True
-        if tag in ("html", "body", "article", "main"):
-            attrs = [(k, v) for k, v in attrs if k == "class" and tag == "article"]
-        for name, value in attrs:
-            if name in ("class", "id") and value and NO_CONTENT_NAMES.search(value):
-                return True
-            if name == "role" and value in NO_CONTENT_ROLES or name == "hidden" or (name, value) == ("aria-hidden", "true"):
-                return True
-        return False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+            return True, False
+        named = False
+        for name, value in attributes.items():
+            if name == "class" and tag not in ("html", "body", "main"):
+                if tag != "article" and not NO_CONTENT_CLASSES.isdisjoint(value.lower().split()):
+                    return True, False
+                named |= bool(NO_CONTENT_NAMES.search(value))
+            elif tag in ("html", "body", "article", "main"):
+                continue
+            elif name == "id":
+                named |= bool(NO_CONTENT_NAMES.search(value))
+            elif name == "role" and value in NO_CONTENT_ROLES or name == "hidden" or (name, value) == ("aria-hidden", "true"):
+                return True, False
+        named &= tag not in HEADINGS
+        return named, named
+
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
             self._block += 1
             if self._count["p"]:
@@ -121,7 +174,7 @@ class PageTree(HTMLParser):
             return
         if tag in ENDS:
             ended, limit = ENDS[tag]
-            for element in reversed(self._open):
+            for element in reversed(self._open) if any(self._count[t] for t in ended) else ():
                 if self.tags[element] in limit:
                     break
                 if self.tags[element] in ended:
@@ -129,18 +182,24 @@ class PageTree(HTMLParser):
                     break
         parent = self._open[-1]
         self.dropped.append(self.dropped[parent] or tag in NO_PROSE)
-        self.doubtful.append(self._is_no_content(tag, attrs))
-        self.article.append(tag in ARTICLES and not COMMENT.search(dict(attrs).get("class") or ""))
+        self.removed.append(tag in NO_PROSE)
+        found = {name.lower(): unescape("".join(values)) for name, *values in ATTRIBUTE.findall(attributes)}
+        doubtful, named = self._is_no_content(tag, found)
+        self.doubtful.append(doubtful)
+        self.named.append(named)
+        self.article.append(tag in ARTICLES and not COMMENT.search(found.get("class", "")))
         self._open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
         self._count[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if self._count[tag] > 0:
             self._pop({tag})
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, data: str) -> None:
+        if "&" in data:
+            data = unescape(LONG_REFERENCE.sub("\ufffd", data))
         self.texts.append((self._open[-1], self._block, data))
 
     def _drop_no_content(self) -> None:
@@ -172,59 +231,64 @@ class PageTree(HTMLParser):
         for i in range(1, n):
             counted = article_prose if one and (not short or self.tags[i] in BESIDE_ARTICLES) else prose
             stays = not self.doubtful[i] or holds[i] or 2 * counted[i] > counted[0]
+            self.removed[i] |= not (stays or self.named[i])
             self.dropped[i] |= self.dropped[self.parents[i]] or not stays
 
 
-def _densities(page: PageTree) -> tuple[list[float], list[float]]:
-    """Density of every element, and the sum of its children's."""
-    n = len(page.tags)
-    chars, tags, link_chars, link_tags = [0] * n, [0] * n, [0] * n, [0] * n
+def density(chars: int, tags: int, link_chars: int, link_tags: int, page_links: float) -> float:
+    """Characters per tag, scaled down the more of them are links, compared with the whole page."""
+    if not chars:
+        return 0.0
+    tags = max(1, tags)
+    base = log(chars / max(1, chars - link_chars) * link_chars + page_links * chars + e)
+    return chars / tags * log(max(e, chars / max(1, link_chars) * tags / max(1, link_tags))) / max(1.0, log(base + e - 1))
+
+
+def _sizes(page: PageTree) -> list[list[int]]:
+    """Characters, tags, characters in links and links of every element."""
+    sizes = [[0, 0, 0, 0] for _ in page.tags]
     for element, _, text in page.texts:
         if not page.dropped[element]:
-            chars[element] += len(text.strip())
-    for i in range(n - 1, 0, -1):
-        if page.dropped[i]:
-            continue
-        parent = page.parents[i]
-        if page.tags[i] == "a":
-            link_chars[i], link_tags[i] = chars[i], tags[i] + 1
-        chars[parent] += chars[i]
-        tags[parent] += tags[i] + 1
-        link_chars[parent] += link_chars[i]
-        link_tags[parent] += link_tags[i]
-    page_links = link_chars[0] / max(1, chars[0])
-    density, sums = [0.0] * n, [0.0] * n
-    for i in range(n - 1, -1, -1):
-        c, t, lc = chars[i], max(1, tags[i]), link_chars[i]
-        if c:
-            base = log(c / max(1, c - lc) * lc + page_links * c + e)
-            density[i] = c / t * log(max(e, c / max(1, lc) * t / max(1, link_tags[i]))) / max(1.0, log(base + e - 1))
-        if i:
-            sums[page.parents[i]] += density[i]
-    return density, sums
+            sizes[element][0] += len(text.strip())
+    for i in range(len(sizes) - 1, 0, -1):
+        if not page.dropped[i]:
+            chars, tags, *_ = own = sizes[i]
+            if page.tags[i] == "a":
+                own[2:] = chars, tags + 1
+            above = sizes[page.parents[i]]
+            for k, more in enumerate((chars, tags + 1, *own[2:])):
+                above[k] += more
+    return sizes
 
 
 def _chosen(page: PageTree) -> list[bool]:
     """For every element whether text directly in it belongs to the article."""
-    density, sums = _densities(page)
-    core = max(range(len(sums)), key=sums.__getitem__)
+    sizes = _sizes(page)
+    page_links = sizes[0][2] / max(1, sizes[0][0])
+    densities = [density(*size, page_links) for size in sizes]
+    sums = [0.0] * len(sizes)
+    for i in range(len(sizes) - 1, 0, -1):
+        sums[page.parents[i]] += densities[i]
+    core = max(range(len(sums)), key=lambda i: (sums[i], i))
     way = [core]
     while way[-1]:
         way.append(page.parents[way[-1]])
-    threshold = min(density[i] for i in way)
-    on_way = set(way)
-    for i in way:
-        if page.tags[i] in ("article", "main"):
-            core = i
+    threshold = min(densities[i] for i in way)
+    for child, parent in zip(way, way[1:]):
+        rest = [a - b for a, b in zip(sizes[parent], sizes[child])]
+        if rest[0] and density(rest[0], rest[1] - 1, *rest[2:], page_links) < threshold:
+            break
+        if rest[0]:
+            core = parent
     above = set(way[way.index(core) + 1 :])
-    chosen = [False] * len(sums)
+    chosen, inside = [False] * len(sums), [False] * len(sums)
     for i in range(len(sums)):
-        if page.dropped[i]:
-            continue
-        if i == core or i and chosen[page.parents[i]]:
-            chosen[i] = i in on_way or not page.doubtful[i] or density[i] >= threshold
-        elif i not in above and page.parents[i] in above:
-            chosen[i] = density[i] >= threshold or page.tags[i] in HEADINGS
+        parent = page.parents[i]
+        inside[i] = i == core or i > 0 and inside[parent]
+        if inside[i]:
+            chosen[i] = i == core or chosen[parent] and not page.removed[i]
+        elif i and not page.dropped[i]:
+            chosen[i] = chosen[parent] or i not in above and parent in above and (densities[i] >= threshold or page.tags[i] in HEADINGS)
     return chosen
 
 
