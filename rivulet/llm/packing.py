@@ -4,9 +4,12 @@ Documents are tokenised where they are read; only piece lengths are shuffled.  A
 piece that fills a sequence has it to itself.  The others are dealt at random to
 groups of about ``GROUP_PIECES``, so that each group sees the same mix of lengths,
 and each group is packed by one task: best fit, longest pieces first, and then a
-local search.  The search takes the emptiest sequence and hands its pieces to fuller
-ones, by moving a piece, or by exchanging it for one or two shorter pieces.  Every
-step raises the sum of squared fills, and a sequence that runs empty is saved.
+local search.  The search first exchanges pieces between sequences, one or two for one,
+so that one of them becomes full and the other gets its room.  Then it takes the emptiest
+sequence and hands its pieces to fuller ones, by moving a piece, or by exchanging it for
+one or two shorter pieces.  Every step raises the sum of squared fills, and a sequence
+that runs empty is saved.  This goes on until the tokens fit into no fewer sequences or
+the search finds nothing more.
 """
 
 from __future__ import annotations
@@ -32,6 +35,12 @@ SEPARATOR = 0
 #: Pieces that one task packs together.
 GROUP_PIECES = 30_000
 
+#: The search for better packings ends after this many rounds in a row without success.
+ROUNDS = 2
+
+#: Pieces of a bin that each of its pieces is paired with.
+PAIRED = 12
+
 #: The search ends after this many sequences in a row that it can't empty.
 PATIENCE = 30
 
@@ -98,6 +107,63 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bins
 
 
+def fill_up(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
+    """Exchange pieces between underfull bins so that one of them is full, as long as that works.
+
+    A bin takes one or two pieces of another and gives one or two back that are shorter by
+    just its room, so all the room ends up in few bins.  Bins with least room go first.
+    """
+    bins = bins.copy()
+    room = (capacity - np.bincount(bins, lengths)).astype(np.int64).tolist()
+    inside: list[list[int]] = [[] for _ in room]
+    for piece, b in enumerate(bins.tolist()):
+        if room[b]:
+            inside[b].append(piece)
+    size = lengths.tolist()
+    holders: dict[int, dict[int, tuple[int, ...]]] = {}  # length of one or two pieces: bins that hold such, and which
+
+    def choices(b: int) -> Iterator[tuple[int, tuple[int, ...]]]:
+        pieces = inside[b]
+        for i, p in enumerate(pieces):
+            yield size[p], (p,)
+            for q in pieces[max(0, i - PAIRED) : i]:
+                yield size[p] + size[q], (p, q)
+
+    def listed(b: int, here: bool) -> None:
+        for total, chosen in choices(b):
+            if here:
+                holders.setdefault(total, {}).setdefault(b, chosen)
+            elif total in holders:
+                holders[total].pop(b, None)
+
+    waiting = sorted((b for b, r in enumerate(room) if 0 < r < capacity), key=room.__getitem__)
+    for b in waiting:
+        listed(b, True)
+    while waiting:
+        again = []
+        for b in waiting:
+            if not 0 < room[b] < capacity:
+                continue
+            for total, given in choices(b):
+                other = next((o for o in holders.get(total + room[b], ()) if o != b), None)
+                if other is None:
+                    continue
+                taken = holders[total + room[b]][other]
+                if len(given) + len(taken) > 3:
+                    continue
+                listed(b, False)
+                listed(other, False)
+                inside[other] = [p for p in inside[other] if p not in taken] + list(given)
+                bins[list(taken)], bins[list(given)] = b, other
+                room[other] += room[b]
+                room[b] = 0
+                listed(other, True)
+                again.append(other)
+                break
+        waiting = sorted(set(again), key=room.__getitem__)
+    return bins
+
+
 def _pairs(lengths: np.ndarray, bins: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Neighbours by length within every bin that has room."""
     order = np.lexsort((lengths, bins))
@@ -155,10 +221,21 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int, patience: i
     return bins
 
 
+def packed(lengths: np.ndarray, capacity: int, rounds: int = ROUNDS) -> np.ndarray:
+    """A bin for every length: best fit, then local search until ``rounds`` in a row save no bin."""
+    bins = best_fit(lengths, capacity)
+    least, used, failures = -(-int(lengths.sum()) // capacity), len(np.unique(bins)), 0
+    while used > least and failures < rounds:
+        bins = empty_bins(lengths, fill_up(lengths, bins, capacity), capacity)
+        before, used = used, len(np.unique(bins))
+        failures = failures + 1 if used == before else 0
+    return bins
+
+
 def _placed(capacity: int):
     def placed(group: pd.DataFrame) -> pd.DataFrame:
         lengths = group["length"].to_numpy()
-        bins = empty_bins(lengths, best_fit(lengths, capacity), capacity)
+        bins = packed(lengths, capacity)
         out = group.assign(sequence_id=group["shard"].iloc[0] * (1 << 32) + bins).sort_values(["sequence_id", "row"])
         out["offset"] = out.groupby("sequence_id")["length"].cumsum() - out["length"]
         return out[["row", "sequence_id", "offset"]]
