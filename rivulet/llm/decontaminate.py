@@ -10,7 +10,8 @@ A word is a run of ASCII letters, digits and non-ASCII characters; case is ignor
 for A-Z.  Null texts have no words, and items without words are ignored.  Items with a
 null id count like others but aren't listed.  No items leave every text clean.  Long items are cut with an overlap
 that loses no window, and the parts are dealt to blocks of about ``BLOCK_WORDS``
-words: one automaton each, one pass over the texts each.
+words: one automaton each, one pass over the texts each, whose hits are written before
+the next block is read.
 """
 
 from __future__ import annotations
@@ -188,16 +189,19 @@ def _matched(docs: DataFrame, block: list[Item], window: int) -> DataFrame:
     )
 
 
-def _joined(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put the hits of a further block beside those found so far; equal rows have equal hits."""
-    more = right.where("size(spans) > 0").select(
-        F.col("doc_id").alias("id"),
-        F.col("content").alias("hash"),
-        F.col("spans").alias("more_spans"),
-        F.col("items").alias("more_items"),
+def _together(passes: list[DataFrame]) -> DataFrame:
+    """Put the hits of all further passes beside those of the first; equal rows have equal hits."""
+    first, *others = passes
+    if not others:
+        return first
+    hits = [p.where("size(spans) > 0").dropDuplicates(["doc_id", "content"]) for p in others]
+    more = (
+        reduce(DataFrame.unionByName, hits)
+        .groupBy(F.col("doc_id").alias("id"), F.col("content").alias("hash"))
+        .agg(F.flatten(F.collect_list("spans")).alias("more_spans"), F.flatten(F.collect_list("items")).alias("more_items"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("hash"))
-    return left.join(more.dropDuplicates(["id", "hash"]), same, "left").select(
+    return first.join(more, same, "left").select(
         "doc_id",
         "content",
         "n_words",
@@ -238,12 +242,16 @@ def find_passages(
     parts = spark.read.parquet(path)
     blocks = max(1, -(-(parts.agg(F.sum("size")).first()[0] or 0) // block_words))
     parts = parts.withColumn("block", F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)))
-    passes = (
-        _matched(docs, [(r.item_id, bytes(r.words).split()) for r in parts.where(parts.block == b).collect()], window)
-        for b in range(blocks)
-    )
+    passes = []
+    for b in range(blocks):
+        block = [(r.item_id, bytes(r.words).split()) for r in parts.where(parts.block == b).collect()]
+        found = _matched(docs, block, window)
+        if blocks > 1:  # only one block at a time is held outside the tasks
+            found.write.parquet(f"{path}-{b}")
+            found = spark.read.parquet(f"{path}-{b}")
+        passes.append(found)
     hit = _covered(F.col("spans"))
-    return reduce(_joined, passes).select(
+    return _together(passes).select(
         "doc_id",
         "content",
         "n_words",
