@@ -67,7 +67,7 @@ def pattern_spans(text: str) -> list[Span]:
     """All spans of the kinds with an exact form."""
     found = [(a, b, "email") for a, b in _emails(text)]
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+        if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split("."))):
             found.append((*m.span(), "ip"))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12:

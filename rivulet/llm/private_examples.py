@@ -47,7 +47,7 @@ EXAMPLES = [
     'api_key = "{secret|3f2b8c1e-9d47-4a60-b15e-7c0d92e8f4a3}"',
     "The key {secret|a81d04c7-52fe-4b39-8e6a-f1937bd02c58} was sent to the wrong list.",
     "token: {secret|70c9e2b4-1a5d-4f83-9b06-d2e8417fa3c5}, valid for a day",
-    'secret = "{secret|wJ4r/XUt9nFEM+K7MDENGbPx/RfiCY3EX+Key0}"',
+    'secret = "{secret|YXZE06LgesPqD5Btp4VmIicrA1yef0IYeiTpx0}"',
     "export AWS_KEY={secret|q8Zt/4Vb1LmN+e7Rk2/WsYp0Hd+Gu5Xc/A9o}",
     'key = "{secret|Zm9v+YmFy/3F1eA9/c2Vj+cmV0Kx7==}" and the rest',
     'client_key: "{secret|p7Lk+9sQ/e2Rt5/Yh8Wm+0Zx4Vb/N1c=}"',

@@ -234,3 +234,29 @@ def test_pipeline_keeps_clean_documents(spark, mid_dir):
     assert packed.select("doc_id").distinct().count() == docs.count()
     again = corpus_pipeline.run(spark, mid_dir)
     assert again.agg(F.sum("length")).first() == packed.agg(F.sum("length")).first()
+
+
+def test_search_halves_what_best_fit_wastes():
+    """Three pieces fill every sequence exactly; best fit needs far more sequences."""
+    rng = np.random.default_rng(0)
+    a, b = rng.integers(520, 760, (2, 1000))
+    lengths = np.concatenate([a, b, 2048 - a - b])
+    bins = packing.packed(lengths, 2048)
+    assert np.bincount(bins, lengths).max() <= 2048
+    waste, before = len(np.unique(bins)) - 1000, len(np.unique(packing.best_fit(lengths, 2048))) - 1000
+    assert 2 * waste < before + 5
+
+
+def test_full_bins_by_exchange():
+    """One bin lacks 1 and the other holds a piece longer by 1."""
+    lengths, bins = np.array([6, 3, 4, 2]), np.array([0, 0, 1, 1])
+    found = packing.fill_up(lengths, bins, 10)
+    assert sorted(np.bincount(found, lengths)) == [5, 10]
+
+
+def test_very_long_white_space_is_packed(spark):
+    """More than the fast encoder's pattern can take."""
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b"), (2, "\n" * 700_000), (3, "text")], "doc_id long, text string")
+    lengths = {r.doc_id: r.n for r in packing.pack_documents(docs).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()}
+    slow = Tokenizer.from_file(os.path.join(byte_tokens.vocabulary_folder(), "byte_bpe_50k.json"))
+    assert lengths == {r.doc_id: len(slow.encode(r.text, add_special_tokens=False).ids) + 1 for r in docs.collect()}

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -247,3 +248,77 @@ def test_main_text(html, text):
 def test_main_text_of_every_page(spark, odd_dir):
     pages = spark.read.parquet(f"{odd_dir}/pages.parquet")
     assert main_text.page_texts(spark, odd_dir).count() == pages.count()
+
+
+#: Made up for the test.
+PROSE = "This sentence is long enough to be part of the article, with many words. "
+
+
+@pytest.mark.parametrize("name", ["related-work", "comments", "navigation", "notice-of-appeal", "social-history", "sharing-data"])
+def test_sections_of_an_article_may_have_any_id(name):
+    html = (
+        f"<nav><a href=x>Menu</a></nav><article><h1>Title</h1><p>{PROSE * 4}</p><section id='{name}'><h2 id='{name}'>Part</h2>"
+        f"<p>Short.</p><p>{PROSE}</p></section><div class='comments'><p>{PROSE}</p></div></article><footer>End</footer>"
+    )
+    sentence = PROSE.strip()
+    assert main_text.main_text(html) == "\n\n".join(["Title", " ".join([sentence] * 4), "Part", "Short.", sentence])
+
+
+def test_densities_choose_the_text(monkeypatch):
+    links = "".join(f"<p><a href=x>Another page about something {i}</a></p>" for i in range(9))
+    html = f"<main><div>{links}</div><div><p>{PROSE * 3}</p><p>{PROSE * 2}</p></div></main>"
+    article = "\n\n".join(" ".join([PROSE.strip()] * n) for n in (3, 2))
+    assert main_text.main_text(html) == article
+    monkeypatch.setattr(main_text, "density", lambda chars, tags, link_chars, link_tags, page_links: float(link_chars > 0))
+    assert "Another page" in main_text.main_text(html)
+
+
+def test_densities_of_random_pages():
+    rng = random.Random(3)
+
+    def element(depth):
+        tag = rng.choice(["div", "section", "a", "span"])
+        inside = [element(depth - 1) if depth and rng.random() < 0.6 else "x" * rng.randint(1, 40) for _ in range(rng.randint(1, 4))]
+        return tag, inside
+
+    def written(node):
+        return node if isinstance(node, str) else f"<{node[0]}>{''.join(map(written, node[1]))}</{node[0]}>"
+
+    def sizes(node, found):
+        """Characters, tags, characters in links and links, counted for every element by itself."""
+        place = len(found)
+        found.append(None)
+        below = [sizes(n, found) if not isinstance(n, str) else [len(n), 0, 0, 0] for n in node[1]]
+        own = [sum(b[k] for b in below) for k in range(4)]
+        if node[0] == "a":
+            own[2:] = own[0], own[1] + 1
+        found[place] = own
+        return [own[0], own[1] + 1, *own[2:]]
+
+    for _ in range(30):
+        tree = ("div", [element(4), element(3)])
+        want = []
+        sizes(tree, want)
+        assert main_text._sizes(main_text.PageTree(written(tree)))[1:] == want
+
+
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<![foo]>some text", "some text"), ("some text<![ x", "some text"), (f"a&#{'9' * 5000};b&#0000000065;", "a�bA"),
+        ("text " + "<a " * 400_000, "text"), ("text" + "<a x='" * 200_000, "text"), ("text" + "<!--" * 200_000, "text"),
+        ("<div>" * 20_000 + "text", "text"), ("<p it's>text", "text"), ("<script>x</script >text<style>p", "text"), ("1 < 2 <3", "1 < 2 <3"),
+    ],
+)
+def test_broken_pages_are_read_once(html, text):
+    began = time.process_time()
+    assert main_text.main_text(html) == text
+    assert time.process_time() - began < 5
+
+
+def test_addresses_with_many_zeros(spark):
+    """Made up: numbers with more digits than Python reads."""
+    zeros = "0" * 5000
+    docs = spark.createDataFrame([(f"{zeros}.1.1.1",), (f"1.{zeros}9.2.3",), (f"1.1.1.{zeros}999",), ("9" * 5000 + ".1.1.1",)], "text string")
+    found = [r.s for r in docs.select(private_data.private_spans(F.col("text"), private_data.train()).alias("s")).collect()]
+    assert [sum(s.exact and s.kind == "ip" for s in spans) for spans in found] == [1, 1, 0, 0]
