@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.payload import decode_utf8, with_event_type
 from rivulet.operators import monitoring, state
-from rivulet.operators.counters import count_sum_sum, keyed_count, running_total
+from rivulet.operators.counters import (
+    bucket_deltas,
+    bucket_histogram,
+    count_sum_sum,
+    count_with_previous,
+    keyed_count,
+    running_total,
+)
 from rivulet.plans.common import app_records, message_log, page_view_rows
 from rivulet.sources import log as logpos
 from rivulet.sources.tables import distinct_records, read_table
@@ -147,6 +154,25 @@ def state_opaque(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def user_activity_histogram(
+    spark: SparkSession, data_dir: str, consumer: str = "api-ingest", size: int = 10
+) -> DataFrame:
+    """How many users have sent how many events, for every bucket that a batch changes.
+
+    Only the last attempt of a batch counts.  ``streaming.activity`` keeps the same
+    histogram in stored state, one attempt after the other.
+    """
+    covered = logpos.records_in_ranges(keyed_records(spark, data_dir), logpos.effective_ranges(ranges(spark, data_dir, consumer)))
+    moves = bucket_deltas(count_with_previous(covered.select("txid", "user"), "user"), "user", size)
+    return bucket_histogram(moves).withColumnRenamed("words", "users")
+
+
+def keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records with the user in their key."""
+    log = message_log(spark, data_dir).where("key is not null").select("topic", "partition", "offset", "key")
+    return distinct_records(log).select("topic", "partition", "offset", decode_utf8("key").alias("user"))
+
+
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative count of app-event records per extracted event type."""
     recs = with_event_type(app_records(spark, data_dir, []).select("event"), "event").select("event_type")

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from rivulet.operators.groups import merged_feeds
 from rivulet.operators.joins import reject_reasons
 from rivulet.session import work_dir
-from rivulet.sources.log import table_stream
+from rivulet.sources.log import read_log_stream, table_stream
 from rivulet.sources.tables import APP_EVENTS, read_table, table_path
 from rivulet.streaming import ingest as stream_ingest
-from rivulet.streaming import live_words, words
+from rivulet.streaming import activity, consumer, live_words, words
 from rivulet.streaming.batches import read_sink
 from rivulet.streaming.groups import follow_groups, matched_groups
 from rivulet.streaming.join import follow_feed, joined_feeds
@@ -166,6 +166,21 @@ def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_words.answers(spark, root)
 
 
+def consumer_batches(spark: SparkSession, data_dir: str, topic: str = APP_EVENTS, max_bytes: int = 1 << 20) -> DataFrame:
+    """The offset ranges of all batches in which a consumer reads a topic from its beginning."""
+    root = work_dir(spark, "consumer")
+    log = read_log_stream(spark, table_path(data_dir, "message_log"), topic)
+    consumer.consume(log, f"{root}/ranges", f"{root}/job", max_bytes)
+    return consumer.consumed_batches(spark, f"{root}/ranges", f"{root}/job", max_bytes)
+
+
+def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour, about how many users sent app events in the last 24 hours."""
+    root = work_dir(spark, "active-users")
+    activity.follow_hourly_users(read_log_stream(spark, table_path(data_dir, "message_log"), APP_EVENTS), root)
+    return activity.users_in_last(spark, root, 24)
+
+
 def _line_stream(spark: SparkSession, data_dir: str, root: str) -> str:
     words.word_count_stream(spark, table_path(data_dir, "sentence_log"), f"{root}/counts", f"{root}/checkpoint")
     return f"{root}/counts"
