@@ -197,8 +197,8 @@ def ordered_fold(
     Arrow batch of such rows, with columns ``_blk`` and ``_piece``, and returns
     one state row per (key, ``_blk``, ``_piece``), keeping those columns; a
     group that spans batches arrives as several numbered pieces.  ``merge``
-    gets all piece states of complete keys, sorted by key, block and piece,
-    and returns one final row per key.  So ``fold`` and ``merge`` must form an
+    gets piece states sorted by key, block and piece, the first of which may be
+    merged ones, and returns one row per key.  So ``fold`` and ``merge`` must form an
     ordered fold (a monoid): first-wins, last-wins, counts, sums and min/max
     all do.  ``block`` must be non-decreasing in ``order``.  Both functions
     work on whole batches (vectorised), and no key or group is ever gathered
@@ -207,22 +207,42 @@ def ordered_fold(
     key_fields = [df.schema[k] for k in keys]
     extra = [T.StructField("_blk", T.LongType()), T.StructField("_piece", T.LongType())]
     piece_schema = T.StructType(key_fields + extra + list(state_schema.fields))
-    out_schema = T.StructType(key_fields + list(state_schema.fields))
     names = [f.name for f in state_schema.fields]
 
     def per_piece(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in _numbered_pieces(batches, keys + ["_blk"]):
             yield _nulls_as_none(fold(pdf)[keys + ["_blk", "_piece"] + names], keys)
 
-    def per_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _complete_groups(batches, keys):
-            yield _nulls_as_none(merge(group)[keys + names], keys)
-
     b = df.withColumn("_blk", block.cast("long"))
     rows = b.repartition(*keys, "_blk").sortWithinPartitions(*keys, "_blk", *order)
-    states = rows.mapInPandas(per_piece, piece_schema)
-    states = states.repartition(*keys).sortWithinPartitions(*keys, "_blk", "_piece")
-    return states.mapInPandas(per_key, out_schema)
+    return merge_states(rows.mapInPandas(per_piece, piece_schema), keys, merge)
+
+
+def merge_states(
+    states: DataFrame, keys: list[str], merge: Callable[[pd.DataFrame], pd.DataFrame]
+) -> DataFrame:
+    """One state per key from its states of pieces, in the order of ``_blk`` and ``_piece`` (see ``ordered_fold``).
+
+    A key whose states fill several Arrow batches is merged batch by batch, with one running state.
+    """
+    schema = T.StructType([f for f in states.schema.fields if f.name not in ("_blk", "_piece")])
+
+    def per_key(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            merged = _nulls_as_none(merge(pdf)[schema.names], keys)
+            last = _same_as(merged, keys, pdf.iloc[-1])
+            carry = merged[last].assign(_blk=pdf["_blk"].iloc[-1], _piece=pdf["_piece"].iloc[-1])[list(pdf.columns)]
+            yield merged[~last]
+        if carry is not None:
+            yield carry[schema.names]
+
+    ordered = states.repartition(*keys).sortWithinPartitions(*keys, "_blk", "_piece")
+    return ordered.mapInPandas(per_key, schema)
 
 
 def batch_processor(

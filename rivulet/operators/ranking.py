@@ -8,9 +8,10 @@ pre-limits inside each partition before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.operators.counters import running_total
 from rivulet.operators.dedup import latest_per_key
 
 
@@ -70,6 +71,35 @@ def top_n_per_group(df: DataFrame, group: list[str], key: str, count: str = "cou
     return ranked.where(F.col("rank") <= n)
 
 
+def rankings_over_time(changes: DataFrame, ticks: DataFrame, key: str, n: int = 10, block_ticks: int = 64) -> DataFrame:
+    """The top N at every tick of ``ticks (tick)`` by a count that ``changes (key, tick, delta)`` move up and down.
+
+    Returns ``tick, rank, key, count``; keys with count 0 are left out.  A count holds until the
+    key's next change.  For each block of ticks, only keys are compared that at some tick
+    have at least what N keys have at all times, so other keys cost one row per change
+    and block.
+    """
+    _check_n(n)
+    moved = changes.groupBy(key, "tick").agg(F.sum("delta").alias("_delta")).where("_delta != 0")
+    counts = running_total(moved, [key], [F.col("tick")], F.floor(F.col("tick") / 4096), F.col("_delta"), "count")
+    following = F.lead("tick").over(Window.partitionBy(key).orderBy("tick"))
+    end = ticks.agg(F.max("tick") + 1).first()[0] or 0
+    spans = counts.select(key, F.col("tick").alias("since"), F.coalesce(following, F.lit(end)).alias("until"), "count").where("since < until")
+
+    def block(tick: Column) -> Column:
+        return F.floor(tick / block_ticks)
+
+    spans = spans.withColumn("block", F.explode(F.sequence(block(F.col("since")), block(F.col("until") - 1))))
+    first = F.min("since") > F.col("block") * block_ticks  # the key appears within the block
+    limits = spans.groupBy("block", key).agg(F.max("count").alias("high"), F.when(first, 0).otherwise(F.min("count")).alias("low"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("low"), key))
+    sure = limits.withColumn("_place", place).where(F.col("_place") == n).select("block", F.col("low").alias("_sure"))
+    compared = limits.join(sure, "block", "left").where("high > 0 and high >= coalesce(_sure, 0)").select("block", key)
+    times = ticks.select("tick", block(F.col("tick")).alias("block")).distinct()
+    held = spans.join(compared, ["block", key]).join(times, "block").where("since <= tick and tick < until and count > 0")
+    return top_n_per_group(held.select("tick", key, "count"), ["tick"], key, "count", n).select("tick", "rank", key, "count")
+
+
 def top_n_of_map(m, n: int):
     """The min(n, size) entries of a map column with the largest values, ties by
     map key ascending, as a map."""

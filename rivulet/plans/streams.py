@@ -13,9 +13,9 @@ from rivulet.operators.groups import merged_feeds
 from rivulet.operators.joins import reject_reasons
 from rivulet.session import work_dir
 from rivulet.sources.log import read_log_stream, table_stream
-from rivulet.sources.tables import APP_EVENTS, read_table, table_path
+from rivulet.sources.tables import APP_EVENTS, PAGE_VIEWS, read_table, table_path
 from rivulet.streaming import ingest as stream_ingest
-from rivulet.streaming import activity, consumer, live_words, words
+from rivulet.streaming import activity, consumer, live_words, reach, words
 from rivulet.streaming.batches import read_sink
 from rivulet.streaming.groups import follow_groups, matched_groups
 from rivulet.streaming.join import follow_feed, joined_feeds
@@ -181,6 +181,26 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.users_in_last(spark, root, 24)
 
 
+def last_page_ranking(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Every minute, the pages on which most users were last seen."""
+    root = work_dir(spark, "last-pages")
+    activity.follow_last_pages(read_log_stream(spark, table_path(data_dir, "message_log"), PAGE_VIEWS), root)
+    return activity.last_page_rankings(spark, root, n)
+
+
+def reach_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each item newly reached each day, kept current while shares and follows arrive."""
+    root = work_dir(spark, "reach")
+    shares = table_stream(
+        spark, table_path(data_dir, "item_shares"), "share_id long, item_url string, sharer string, shared_at timestamp"
+    ).select("item_url", "sharer", F.col("shared_at").alias("ts"))
+    follows = table_stream(
+        spark, table_path(data_dir, "follower_edges"), "user_name string, follower string, followed_at timestamp"
+    ).select(F.col("user_name").alias("sharer"), "follower", F.col("followed_at").alias("ts"))
+    reach.follow_reach(shares.unionByName(follows, allowMissingColumns=True), root)
+    return reach.reach_by_day(spark, root)
+
+
 def _line_stream(spark: SparkSession, data_dir: str, root: str) -> str:
     words.word_count_stream(spark, table_path(data_dir, "sentence_log"), f"{root}/counts", f"{root}/checkpoint")
     return f"{root}/counts"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions.payload import decode_utf8, with_page_view
 from rivulet.operators.counters import bucket_deltas
+from rivulet.operators.ranking import rankings_over_time
 from rivulet.streaming.keyed import KeyedState, follow, read_batches, write_rows
 
 #: Registers of a summary as a power of 2: estimates are within 2 % in most cases.
@@ -59,3 +61,39 @@ def histogram_changes(spark: SparkSession, root: str) -> DataFrame:
     """``txid, bucket, users`` for every bucket that a batch changed."""
     changes = read_batches(spark, f"{root}/buckets/changes", "bucket long, users long, previous long")
     return changes.select(F.col("batch").cast("long").alias("txid"), "bucket", "users")
+
+
+LAST_VIEWS = "userid string, minute long, seen struct<timestamp:timestamp,partition:int,offset:long>, pagename string"
+
+
+def _last_views(spark: SparkSession, root: str) -> KeyedState:
+    return KeyedState(spark, f"{root}/last-views", LAST_VIEWS, ["userid", "minute"])
+
+
+def follow_last_pages(log: DataFrame, root: str) -> None:
+    """Keep each known user's last page view of every minute, in whatever order the views arrive."""
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        rows = with_page_view(batch.withColumn("event", decode_utf8("value")), "event")
+        views = rows.where("readable and userid != 'anonymous'").select(
+            "userid",
+            F.floor(F.unix_seconds("timestamp") / 60).alias("minute"),
+            F.struct("timestamp", "partition", "offset").alias("seen"),
+            "pagename",
+        )
+        last = views.groupBy("userid", "minute").agg(F.max(F.struct("seen", "pagename")).alias("_last"))
+        _last_views(batch.sparkSession, root).replace(batch_id, last.select("userid", "minute", "_last.*"), "seen > _old.seen")
+
+    follow(log, keep, root)
+
+
+def last_page_rankings(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """For every minute with a view, the pages on which most users were last seen: ``tick_end, rank, pagename, users``."""
+    views = _last_views(spark, root).before()
+    before = F.lag("pagename").over(Window.partitionBy("userid").orderBy("minute"))
+    moves = views.select(F.col("minute").alias("tick"), "pagename", before.alias("_before")).where("not pagename <=> _before")
+    changes = moves.select("tick", "pagename", F.lit(1).alias("delta")).unionByName(
+        moves.where("_before is not null").select("tick", F.col("_before").alias("pagename"), F.lit(-1).alias("delta"))
+    )
+    top = rankings_over_time(changes, views.select(F.col("minute").alias("tick")).distinct(), "pagename", n)
+    return top.select(F.timestamp_seconds((F.col("tick") + 1) * 60).alias("tick_end"), "rank", "pagename", F.col("count").alias("users"))

@@ -15,9 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rivulet.functions.user import merge_states, ordered_fold
 
 #: After so many batches of changes the whole state is written anew, so that reading it stays cheap.
 FOLD_AFTER = 16
@@ -38,8 +42,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, after: int = -1, b
     """Rows of all batches of a folder between two numbers, without these, and ``batch``."""
     chosen = [b for b in batches_in(spark, path) if b > after and (before is None or b < before)]
     if not chosen:
-        return spark.createDataFrame([], f"{schema}, batch int")
-    reader = spark.read.schema(f"{schema}, batch int").option("basePath", path)
+        return spark.createDataFrame([], f"{schema}, batch long")
+    reader = spark.read.schema(f"{schema}, batch long").option("basePath", path)
     return reader.parquet(*[f"{path}/batch={b}" for b in chosen])
 
 
@@ -73,11 +77,23 @@ class KeyedState:
         """Keep the new rows of all keys that a batch changes; returns them as stored."""
         write_rows(changed, f"{self.path}/changes", batch_id)
         stored = read_batches(self.spark, f"{self.path}/changes", self.schema, batch_id - 1, batch_id + 1)
-        if batch_id % self.fold_after == self.fold_after - 1:
-            old = self.before(batch_id).withColumn("batch", F.lit(batch_id - 1))
+        whole = [b for b in batches_in(self.spark, f"{self.path}/whole") if b < batch_id]
+        since = [b for b in batches_in(self.spark, f"{self.path}/changes") if (whole or [-1])[-1] < b <= batch_id]
+        if len(since) >= self.fold_after:
+            old = self.before(batch_id).withColumn("batch", F.lit(batch_id - 1).cast("long"))
             write_rows(self._latest(old.unionByName(stored)), f"{self.path}/whole", batch_id)
         return stored.drop("batch")
 
+    def replace(self, batch_id: int, rows: DataFrame, wins: str) -> DataFrame:
+        """Store those of the rows, one per key, that are new or win against the stored one.
+
+        ``wins`` is an SQL condition in which ``_old`` is the stored row, as in ``day < _old.day``.
+        """
+        old = self.before(batch_id)
+        old = old.select(*[F.col(k).alias(f"_{k}") for k in self.keys], F.struct(*old.columns).alias("_old"))
+        found = rows.join(old, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in self.keys], "left")
+        return self.store(batch_id, found.where(f"_old is null or ({wins})").select(*rows.columns))
+
     def add(self, batch_id: int, increments: DataFrame, value: str) -> DataFrame:
         """Add ``value`` of one row per key to the state's.
 
@@ -106,3 +122,37 @@ def follow(stream: DataFrame, handle: Callable[[DataFrame, int], None], root: st
 
     query = stream.writeStream.foreachBatch(once).option("checkpointLocation", f"{root}/checkpoint")
     query.trigger(availableNow=True).start().awaitTermination()
+
+
+def folded_state(spark: SparkSession, keys: list[T.StructField], state_schema: T.StructType, root: str) -> KeyedState:
+    """The states that ``follow_fold`` keeps."""
+    fields = [*keys, *state_schema.fields]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    return KeyedState(spark, f"{root}/folded", schema, [k.name for k in keys])
+
+
+def follow_fold(
+    stream: DataFrame,
+    keys: list[str],
+    order: list[str],
+    block: Column,
+    fold: Callable[[pd.DataFrame], pd.DataFrame],
+    merge: Callable[[pd.DataFrame], pd.DataFrame],
+    state_schema: T.StructType,
+    root: str,
+) -> None:
+    """Fold a stream's rows per key with a user's own functions, going on from the stored states.
+
+    ``fold`` and ``merge`` are those of ``functions.user.ordered_fold``.  Rows of one batch are
+    taken in ``order``, and batches as they arrive.
+    """
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        state = folded_state(batch.sparkSession, [batch.schema[k] for k in keys], state_schema, root)
+        new = ordered_fold(batch, keys, order, block, fold, merge, state_schema)
+        touched = batch.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        old = state.before(batch_id).join(touched, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi")
+        pieces = [df.withColumns({"_blk": F.lit(i).cast("long"), "_piece": F.lit(0).cast("long")}) for i, df in enumerate((old, new))]
+        state.store(batch_id, merge_states(pieces[0].unionByName(pieces[1]), keys, merge))
+
+    follow(stream, take_in, root)

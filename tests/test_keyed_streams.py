@@ -1,15 +1,20 @@
 """Streams with their own state per key: the result is the same in any slices, in any order and with restarts."""
 
 import datetime as dt
+import random
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from rivulet.operators.cascades import chain_roots
 from rivulet.operators.groups import match_groups, merged_feeds
-from rivulet.plans import streams, words
+from rivulet.operators.ranking import rankings_over_time
+from rivulet.plans import batches, streams, words
+from rivulet.sources.log import attempt_ranges, records_in_ranges
 from rivulet.sources.tables import read_table
-from rivulet.streaming import live_words
+from rivulet.streaming import activity, consumer, keyed, live_words, reach
 from rivulet.streaming.groups import follow_groups, matched_groups
 from rivulet.streaming.keyed import KeyedState
 from rivulet.streaming.words import LINE_SCHEMA
@@ -129,3 +134,112 @@ def test_output_columns_must_exist(spark, small_dir):
     feeds = {n: read_table(spark, small_dir, f"{n}_feed") for n in streams.CHECKOUT_FEEDS}
     with pytest.raises(ValueError, match="colour"):
         merged_feeds(feeds, ["user_id", "colour"])
+
+
+def sizes_by_hand(records, max_bytes):
+    """``(txid, partition, start, next, records, bytes)`` of every batch, record by record."""
+    rows = []
+    for partition in sorted({p for p, _, _ in records}):
+        found = sorted({(o, n) for p, o, n in records if p == partition})
+        start, txid, count, size = found[0][0], 1, 0, 0
+        for offset, n in found:
+            if count and size + n > max_bytes:
+                rows.append((txid, partition, start, end, count, size))
+                txid, start, count, size = txid + 1, end, 0, 0
+            count, size, end = count + 1, size + n, offset + 1
+        rows.append((txid, partition, start, end, count, size))
+    return sorted(rows)
+
+
+@pytest.mark.parametrize("max_bytes", [1, 2000, 1 << 20])
+def test_batches_of_limited_size(spark, small_dir, scratch, max_bytes):
+    """The log arrives in offset order with stops between; after the second part a new deployment takes over."""
+    log = read_table(spark, small_dir, "message_log").where("topic = 'app-events' and offset != 40")
+    records = [(r.partition, r.offset, len(r.key or b"") + len(r.value or b"")) for r in log.collect()]
+    for part, (low, high) in enumerate([(0, 60), (60, 61), (61, 10**9)]):
+        log.where(F.col("offset").between(low, high - 1)).write.parquet(f"{scratch}/log/part={part}")
+        stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/log").select(*log.columns)
+        job = f"{scratch}/{'first' if part < 2 else 'second'}"
+        consumer.consume(stream, f"{scratch}/ranges", job, max_bytes)
+    found = consumer.consumed_batches(spark, f"{scratch}/ranges", job, max_bytes).drop("topic")
+    assert sorted(map(tuple, found.collect())) == sizes_by_hand(records, max_bytes)
+
+
+def test_histogram_kept_through_differing_replays(spark, small_dir, scratch):
+    ranges = batches.ranges(spark, small_dir, "api-ingest")
+    covered = records_in_ranges(batches.keyed_records(spark, small_dir), attempt_ranges(ranges)).cache()
+    steps = covered.select("txid", "attempt").distinct().orderBy("txid", "attempt").collect()
+    # Made up: a first attempt that saw users who aren't in the second.
+    wrong = spark.createDataFrame([("nobody",)] * 25, "user string")
+    for txid, attempt in steps:
+        activity.apply_attempt(wrong, txid, scratch, size=3)
+        activity.apply_attempt(covered.where((F.col("txid") == txid) & (F.col("attempt") == attempt)).select("user"), txid, scratch, size=3)
+    assert same(activity.histogram_changes(spark, scratch), batches.user_activity_histogram(spark, small_dir, size=3))
+
+
+def test_last_pages_and_active_users_in_any_order(spark, odd_dir, scratch):
+    log = read_table(spark, odd_dir, "message_log").select(*streams.LOG_COLUMNS)
+    in_slices(spark, log.where("topic = 'page-views'"), f"{scratch}/views", log.schema, 3, lambda s: activity.follow_last_pages(s, f"{scratch}/pages"))
+    assert same(activity.last_page_rankings(spark, f"{scratch}/pages"), streams.last_page_ranking(spark, odd_dir))
+
+    events = log.where("topic = 'app-events'")
+    in_slices(spark, events, f"{scratch}/events", log.schema, 3, lambda s: activity.follow_hourly_users(s, f"{scratch}/users"))
+    hour = F.date_trunc("hour", "timestamp")
+    ends = F.explode(F.sequence(hour + F.expr("interval 1 hour"), hour + F.expr("interval 24 hours"), F.expr("interval 1 hour")))
+    exact = events.where("key is not null").select("key", ends.alias("window_end")).groupBy("window_end").agg(F.count_distinct("key").alias("n"))
+    compared = activity.users_in_last(spark, f"{scratch}/users", 24).join(exact, "window_end", "full")
+    assert compared.where("users is null or n is null or abs(users - n) > 0.05 * n").count() == 0
+
+
+def test_rankings_over_time_compare_enough_keys(spark):
+    rng = random.Random(5)
+    counts, changes = defaultdict(int), []
+    want = []
+    for tick in range(300):
+        for _ in range(rng.randint(0, 4)):
+            key = f"k{int(rng.paretovariate(0.7)) % 40}"
+            delta = rng.choice([1, 2, -1]) if counts[key] else 1
+            counts[key] += delta
+            changes.append((key, tick, delta))
+        if tick % 3 == 0:
+            best = sorted((-n, k) for k, n in counts.items() if n > 0)[:4]
+            want += [(tick, rank, k, -n) for rank, (n, k) in enumerate(best, 1)]
+    found = rankings_over_time(
+        spark.createDataFrame(changes, "k string, tick long, delta int"), spark.range(0, 300, 3).withColumnRenamed("id", "tick"), "k", 4, 16
+    )
+    assert sorted(map(tuple, found.collect())) == want
+
+
+def test_reach_grows_the_same_in_any_order(spark, odd_dir, scratch):
+    shares = read_table(spark, odd_dir, "item_shares").select("item_url", "sharer", F.col("shared_at").alias("ts"))
+    follows = read_table(spark, odd_dir, "follower_edges").select(F.col("user_name").alias("sharer"), "follower", F.col("followed_at").alias("ts"))
+    events = shares.unionByName(follows, allowMissingColumns=True)
+    in_slices(spark, events, f"{scratch}/in", events.schema, 3, lambda s: reach.follow_reach(s, f"{scratch}/job"))
+    assert same(reach.reach_by_day(spark, f"{scratch}/job"), streams.reach_growth(spark, odd_dir))
+
+
+def test_chains_of_thousands_of_links(spark):
+    links = spark.createDataFrame([(i, i - 1 if i % 3000 else None) for i in range(6000)], "id long, source long")
+    found = chain_roots(links)
+    assert found.where("root != id - id % 3000 or depth != id % 3000").count() == 0 and found.count() == 6000
+
+
+def test_user_fold_goes_on_from_stored_states(spark, odd_dir, scratch):
+    """A user's own reducer: the number of records per key, and the offset of the last one."""
+    log = read_table(spark, odd_dir, "message_log").select("key", "partition", "offset", "timestamp")
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("last", T.LongType())])
+
+    def fold(rows):
+        groups = rows.groupby(["key", "_blk", "_piece"], dropna=False, sort=False)
+        return groups.agg(n=("offset", "size"), last=("offset", "last")).reset_index()
+
+    def merge(states):
+        return states.groupby("key", dropna=False, sort=False).agg(n=("n", "sum"), last=("last", "last")).reset_index()
+
+    for part in range(3):
+        log.where(F.floor(F.col("offset") / 40) == part).write.parquet(f"{scratch}/in/part={part}")
+        stream = spark.readStream.schema(log.schema).parquet(f"{scratch}/in").select(*log.columns)
+        keyed.follow_fold(stream, ["key"], ["offset", "partition"], F.floor(F.col("offset") / 7), fold, merge, schema, f"{scratch}/job")
+    found = keyed.folded_state(spark, [log.schema["key"]], schema, f"{scratch}/job").before()
+    want = log.where("offset < 120").groupBy("key").agg(F.count("*").alias("n"), F.max("offset").alias("last"))
+    assert same(found, want)
