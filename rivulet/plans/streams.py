@@ -9,19 +9,27 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.payload import decode_utf8, with_event_type
+from rivulet.operators import ranking
 from rivulet.operators.groups import merged_feeds
 from rivulet.operators.joins import reject_reasons
+from rivulet.plans import ingest, lookups
+from rivulet.plans.common import app_payloads
 from rivulet.session import work_dir
+from rivulet.sinks import versioned
 from rivulet.sources.log import read_log_stream, table_stream
 from rivulet.sources.tables import APP_EVENTS, PAGE_VIEWS, read_table, table_path
 from rivulet.streaming import ingest as stream_ingest
-from rivulet.streaming import activity, consumer, live_words, reach, words
+from rivulet.streaming import activity, consumer, counts, live_words, words
+from rivulet.streaming import reach as growing_reach
 from rivulet.streaming.batches import read_sink
 from rivulet.streaming.groups import follow_groups, matched_groups
 from rivulet.streaming.join import follow_feed, joined_feeds
+from rivulet.streaming.keyed import follow, read_batches, write_rows
 from rivulet.streaming.latest import follow_latest, latest_events
-from rivulet.streaming.logread import copy_log_stream, read_delivered
+from rivulet.streaming.logread import copy_log_stream, dedup_records, read_delivered
 from rivulet.streaming.pageviews import VIEW_SCHEMA, page_view_stream
+from rivulet.streaming.requests import REQUEST_SCHEMA
 
 LOG_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
 
@@ -86,8 +94,8 @@ def latest_event_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     Users whose newest record is a tombstone have no row.
     """
     root = work_dir(spark, "latest-events")
-    follow_latest(spark, table_path(data_dir, "message_log"), f"{root}/table", f"{root}/checkpoint")
-    return latest_events(spark, f"{root}/table")
+    follow_latest(read_log_stream(spark, table_path(data_dir, "message_log"), APP_EVENTS), root)
+    return latest_events(spark, root)
 
 
 def page_view_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,11 +163,56 @@ def running_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_words.running_counts(live_words.count_updates(spark, root))
 
 
+def _requests(spark: SparkSession, data_dir: str, function: str) -> DataFrame:
+    requests = table_stream(spark, table_path(data_dir, "lookup_requests"), REQUEST_SCHEMA)
+    return requests.where(F.col("function") == function)
+
+
+def reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reach request, as the requests arrive: distinct users following anyone who shared the item."""
+    root = work_dir(spark, "reach-requests")
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        write_rows(lookups.answered_reach(batch, data_dir), f"{root}/answers", batch_id)
+
+    follow(_requests(spark, data_dir, "reach").dropDuplicates(["request_id"]), answer, root)
+    return read_batches(spark, f"{root}/answers", "request_id long, item_url string, reach long").drop("batch")
+
+
+def sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every tick each word's count over the last 9 seconds, from the lines as a stream."""
+    root = work_dir(spark, "sliding-counts")
+    live_words.follow_sliding_counts(_lines(spark, data_dir), root)
+    return live_words.sliding_counts(spark, root, ended=True)
+
+
+def trending_words(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """At every tick, the top words over the last 9 seconds, from the lines as a stream."""
+    sliding = sliding_counts(spark, data_dir).where("count > 0")
+    return ranking.top_n_per_group(sliding, ["tick_end"], "word", "count", n).select("tick_end", "rank", "word", "count")
+
+
+def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App events per event type, counted as they arrive."""
+    root = work_dir(spark, "event-types")
+    log = dedup_records(read_log_stream(spark, table_path(data_dir, "message_log"), APP_EVENTS)).where("value is not null")
+    typed = with_event_type(log.select(decode_utf8("value").alias("event")), "event").select("event_type")
+    counts.count_stream(typed, ["event_type"], f"{root}/counts", f"{root}/checkpoint")
+    return counts.current_counts(spark, f"{root}/counts", "event_type string", ["event_type"])
+
+
+def sink_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw-event sink table after new payloads were merged into it and the result was committed as a new version."""
+    table = work_dir(spark, "raw-events")
+    new = with_event_type(app_payloads(spark, data_dir), "event_object")
+    existing = ingest.latest_sink_rows(read_table(spark, data_dir, "ingested_events"))
+    versioned.merge_into(spark, table, new, ["event_object"], existing)
+    return versioned.read_current(spark, table)
+
+
 def live_count_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of each requested word at the time of its request, kept right while lines arrive."""
-    path = table_path(data_dir, "lookup_requests")
-    requests = table_stream(spark, path, "request_id long, function string, args string, requested_at timestamp")
-    requests = requests.where("function = 'words'").select("request_id", F.col("requested_at").alias("ts"), "args")
+    requests = _requests(spark, data_dir, "words").select("request_id", F.col("requested_at").alias("ts"), "args")
     lines = _lines(spark, data_dir).select("line_id", "ts", "sentence")
     root = work_dir(spark, "live-lookups")
     live_words.follow_lookups(lines.unionByName(requests, allowMissingColumns=True), root)
@@ -197,8 +250,8 @@ def reach_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     follows = table_stream(
         spark, table_path(data_dir, "follower_edges"), "user_name string, follower string, followed_at timestamp"
     ).select(F.col("user_name").alias("sharer"), "follower", F.col("followed_at").alias("ts"))
-    reach.follow_reach(shares.unionByName(follows, allowMissingColumns=True), root)
-    return reach.reach_by_day(spark, root)
+    growing_reach.follow_reach(shares.unionByName(follows, allowMissingColumns=True), root)
+    return growing_reach.reach_by_day(spark, root)
 
 
 def _line_stream(spark: SparkSession, data_dir: str, root: str) -> str:

@@ -7,26 +7,24 @@ from pyspark.sql import functions as F
 
 from rivulet.functions.payload import decode_utf8, with_event_type
 from rivulet.operators.dedup import latest_per_key
-from rivulet.sources.log import read_log_stream
-from rivulet.sources.tables import APP_EVENTS
-from rivulet.streaming.batches import read_sink, write_batch
+from rivulet.streaming.keyed import KeyedState, follow
 
-SCHEMA = "key_str string, event string, logged_at timestamp, partition int, offset long"
+ORDER = ["logged_at", "partition", "offset"]
 
 
-def _newest(records: DataFrame) -> DataFrame:
-    order = [F.col("logged_at"), F.col("partition"), F.col("offset")]
-    return latest_per_key(records, ["key_str"], order, ["event", "logged_at", "partition", "offset"])
+def _table(spark: SparkSession, root: str) -> KeyedState:
+    schema = "key_str string, event string, logged_at timestamp, partition int, offset long"
+    return KeyedState(spark, f"{root}/newest", schema, ["key_str"])
 
 
-def follow_latest(spark: SparkSession, log_path: str, table: str, checkpoint: str) -> None:
-    """Read everything available in the log and store the newest record per user of each batch.
+def follow_latest(log: DataFrame, root: str) -> None:
+    """Read everything available in a log stream and store each user's record if it is newer than the stored one.
 
     A tombstone is stored like any record: only so can it outlast an older event that
     arrives after it.
     """
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         records = batch.where("key is not null").select(
             decode_utf8("key").alias("key_str"),
             decode_utf8("value").alias("event"),
@@ -34,14 +32,14 @@ def follow_latest(spark: SparkSession, log_path: str, table: str, checkpoint: st
             "partition",
             "offset",
         )
-        write_batch(_newest(records), table, batch, batch_id)
+        newest = latest_per_key(records, ["key_str"], [F.col(c) for c in ORDER], ["event", *ORDER])
+        later = " > ".join(f"struct({', '.join(p + c for c in ORDER)})" for p in ("", "_old."))
+        _table(batch.sparkSession, root).replace(batch_id, newest.select("key_str", "event", *ORDER), later)
 
-    stream = read_log_stream(spark, log_path, APP_EVENTS)
-    query = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
-    query.trigger(availableNow=True).start().awaitTermination()
+    follow(log, update, root)
 
 
-def latest_events(spark: SparkSession, table: str) -> DataFrame:
+def latest_events(spark: SparkSession, root: str) -> DataFrame:
     """The newest event of every user that has one; a user whose newest record is a tombstone has none."""
-    newest = _newest(read_sink(spark, table, SCHEMA)).where("event is not null")
+    newest = _table(spark, root).before().where("event is not null")
     return with_event_type(newest, "event").select("key_str", "event", "event_type", "logged_at")

@@ -144,11 +144,23 @@ def follow_sliding_counts(lines: DataFrame, root: str, window_s: int = 9, slide_
     follow(lines.dropDuplicates(["line_id"]), count, root)
 
 
-def sliding_counts(spark: SparkSession, root: str, window_s: int = 9, slide_s: int = 3) -> DataFrame:
-    """``word, tick_end, count, window_length_s`` of all ticks that are over."""
-    first = read_batches(spark, f"{root}/clock", CLOCK_SCHEMA).agg(F.min("first_slot")).first()[0] or 0
+def sliding_counts(
+    spark: SparkSession, root: str, window_s: int = 9, slide_s: int = 3, ended: bool = False
+) -> DataFrame:
+    """``word, tick_end, count, window_length_s`` of all ticks that are over.
+
+    If the lines have ``ended``, those are all ticks until the last word has left the window.
+    """
+    n = window_slots(window_s, slide_s)
+    first, clock = read_batches(spark, f"{root}/clock", CLOCK_SCHEMA).agg(F.min("first_slot"), F.max("clock")).first()
+    first = first or 0
     ticks = KeyedState(spark, f"{root}/ticks", TICK_SCHEMA, ["word", "tick"]).before()
-    filled = F.least(F.lit(window_slots(window_s, slide_s)), F.col("tick") - first + 1)
+    if ended and clock is not None:
+        slots = KeyedState(spark, f"{root}/slots", SLOT_SCHEMA, ["word", "slot"]).before().where(F.col("slot") >= clock - n)
+        inside = F.when(F.col("tick") < F.col("slot") + n, F.col("count")).otherwise(0)
+        last = slots.select("*", F.explode(F.sequence("slot", F.col("slot") + n)).alias("tick")).where(F.col("tick") >= clock)
+        ticks = ticks.unionByName(last.groupBy("word", "tick").agg(F.sum(inside).alias("count")))
+    filled = F.least(F.lit(n), F.col("tick") - first + 1)
     return ticks.select(
         "word", slot_time(F.col("tick") + 1, slide_s).alias("tick_end"), "count", (filled * slide_s).cast("long").alias("window_length_s")
     )
