@@ -45,6 +45,7 @@ class SpacedWords(dict):
         super().__init__()
         self.spaced = encode
         self._remembered = remembered
+        self._passing: list[str] = []
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace() or word[-1].isspace():
@@ -55,14 +56,14 @@ class SpacedWords(dict):
         return ids
 
     def learn(self, texts: list[str], encode_all: Callable[[list[str]], list[bytes]]) -> None:
-        """Encode all new words of some texts together, forgetting old ones if there is no room."""
-        words = set()
+        """Encode all new words of some texts together.  Those without room are known until the next call only."""
+        for word in self._passing:
+            del self[word]
+        words: set[str] = set()
         for text in texts:
             words.update(text.split(" "))
         new = [w for w in words.difference(self) if w and not (w[0].isspace() or w[-1].isspace())]
-        if len(self) + len(new) > self._remembered:
-            self.clear()
-            new = [w for w in words if w and not (w[0].isspace() or w[-1].isspace())]
+        self._passing = new[max(0, self._remembered - len(self)) :]
         self.update(zip(new, encode_all(new)))
 
     def after_space(self, text: str) -> bytes:
@@ -100,6 +101,11 @@ class ByteTokens(SpacedWords):
             return packed(self._bpe.encode(text, allowed_special="all"))
         return packed(self._bpe.encode_ordinary(text))
 
+    def plain_words(self, words: list[str]) -> list[bytes]:
+        """The ids of every word behind a space, all of it plain text."""
+        encode = self._bpe.encode_ordinary
+        return [packed(encode(" " + w)) if len(w) < 100_000 else self._encode(" " + w) for w in words]
+
     def encode(self, text: str) -> bytes:
         first, *words = text.split(" ")
         if words and (not first or first[-1].isspace()):

@@ -42,7 +42,10 @@ from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
 
 #: Links and documents whose records one task sorts at a time.
-SEGMENT_LINKS = 4_000_000
+SEGMENT_LINKS = 2_000_000
+
+#: Words whose ids are remembered, per vocabulary.
+REMEMBERED = 300_000
 
 #: Characters of text that are aligned together.
 STEP_CHARS = 1 << 20
@@ -73,9 +76,9 @@ class Aligner:
     """Encodes texts with both vocabularies and links their tokens."""
 
     def __init__(self, folder: str):
-        self.a = ByteTokens(folder, special=False)
+        self.a = ByteTokens(folder, remembered=REMEMBERED, special=False)
         self.model = SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
-        self.b = SpacedWords(lambda text: self._pieces([text])[0])
+        self.b = SpacedWords(lambda text: self._pieces([text])[0], REMEMBERED)
         self.pieces = _piece_bytes(self.model)
         self.size_a = np.array([len(t) for t in self.a.tokens])
         self.size_b = np.array([len(t) for t in self.pieces])
@@ -102,7 +105,7 @@ class Aligner:
     def align(self, texts: list[str | None]) -> tuple[pd.DataFrame, tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Counts and written groups of every text; text, pair and number of all links between its tokens."""
         given = [t for t in texts if t]
-        self.a.learn(given, lambda words: [self.a.spaced(w) for w in words])
+        self.a.learn(given, self.a.plain_words)
         self.b.learn(given, self._pieces)
         sides = [self.tokens(t) for t in texts]
         counts = pd.DataFrame({"n_a": [len(a) for a, _ in sides], "n_b": [len(b) for _, b in sides]})
