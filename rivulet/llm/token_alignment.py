@@ -24,6 +24,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cache
 from hashlib import sha256
 from heapq import merge
 from itertools import repeat
@@ -145,6 +146,12 @@ class Aligner:
         return counts, tuple(np.concatenate(x) for x in zip(*found))
 
 
+@cache
+def shared_aligner(folder: str) -> Aligner:
+    """One aligner per Python worker, so that later tasks know the words of earlier ones."""
+    return Aligner(folder)
+
+
 def _zipped(*columns: np.ndarray) -> bytes:
     return zstandard.compress(b"".join(c.astype("<u4").tobytes() for c in columns))
 
@@ -193,7 +200,7 @@ def _segment_rows(segment: str, docs: pd.DataFrame, links: list, digits: int) ->
 
 def _segments(docs: DataFrame, folder: str, digits: int, segment_links: int) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(folder)
+        aligner = shared_aligner(folder)
         parts, links, number, held, n_docs = [], [], 0, 0, 0
         for batch in batches:
             ids, at, size = batch["doc_id"].to_pylist(), 0, 0
