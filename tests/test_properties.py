@@ -48,7 +48,7 @@ def test_replayed_micro_batch_is_idempotent(spark, small_dir, scratch):
     path, sink, ckpt = f"{scratch}/log", f"{scratch}/sink", f"{scratch}/ckpt"
     stage_slices(log, path, "offset", top // 4 + 1, 0, 3, files_per_slice=1)
     existing = read_table(spark, small_dir, "ingested_events")
-    handler = stream_ingest.batch_handler("raw", sink, existing)
+    handler = stream_ingest.batch_handler("raw", sink, stream_ingest.payload_hashes(existing, f"{scratch}/known"))
     crashed = []
 
     def flaky(batch, batch_id):
@@ -60,7 +60,7 @@ def test_replayed_micro_batch_is_idempotent(spark, small_dir, scratch):
 
     def run():
         q = (
-            stream_ingest.ingest_stream(spark, "raw", path)
+            stream_ingest.ingest_stream(spark, "raw", path, max_files_per_trigger=1)
             .writeStream.foreachBatch(flaky)
             .option("checkpointLocation", ckpt)
             .trigger(availableNow=True)
