@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.payload import decode_utf8, with_event_type
-from rivulet.operators import counters, ranking, windows
+from rivulet.operators import counters, ranking, timelines, windows
 from rivulet.plans import ingest
 from rivulet.plans.common import app_records, page_view_rows, topic_records
 from rivulet.sources.tables import APP_EVENTS, read_table
@@ -143,3 +143,37 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("first_day", F.date_diff("day", "first_day").alias("days_later"))
         .agg(F.count("*").alias("users"))
     )
+
+
+def page_visits(spark: SparkSession, data_dir: str, pause: int = 1800) -> DataFrame:
+    """Every named user's visits: page views with no more than ``pause`` seconds between them.
+
+    ``pages`` counts different pages, ``views`` all of them.
+    """
+    views = timelines.spell_blocks(page_view_rows(spark, data_dir).where("userid != 'anonymous'"), "time", pause)
+    place = F.struct("time", "partition", "offset")
+    pages = views.groupBy("userid", "block", "pagename").agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("views")
+    )
+    blocks = pages.groupBy("userid", "block").agg(F.min("first.time").alias("first"), F.max("last.time").alias("last"))
+    visits = pages.join(timelines.spell_starts(blocks, "userid", "first", "last", pause), ["userid", "block"])
+    return visits.groupBy("userid", "started").agg(
+        F.max("last.time").alias("ended"),
+        F.min_by("pagename", "first").alias("entry_page"),
+        F.max_by("pagename", "last").alias("exit_page"),
+        F.sum("views").alias("views"),
+        F.count_distinct("pagename").alias("pages"),
+    )
+
+
+def events_by_last_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App events by type and by the page that their user had viewed last, null if none.
+
+    An event that was sent several times counts once.
+    """
+    events = ingest.ingest_api_events_by_session(spark, data_dir).where("event_time is not null")
+    events = events.select(F.col("user_id").cast("string").alias("userid"), F.unix_seconds("event_time").alias("time"), "event_type")
+    views = page_view_rows(spark, data_dir).where("userid != 'anonymous'")
+    placed = timelines.last_known(events, views, "userid", "time", ["partition", "offset"], "pagename")
+    per_user = placed.groupBy("pagename", "event_type", "userid").agg(F.count("*").alias("events"))
+    return per_user.groupBy("pagename", "event_type").agg(F.sum("events").alias("events"), F.count("*").alias("users"))
