@@ -209,17 +209,21 @@ def table_stream(
     return reader.parquet(path)
 
 
-def first_offsets(log: DataFrame, start: str | dt.datetime) -> DataFrame:
+def first_offsets(log: DataFrame, start: str | dt.datetime | DataFrame) -> DataFrame:
     """Per partition the offset at which a new consumer starts.
 
     ``latest`` is the offset after the last record.  A time stands for the smallest
     offset of a record logged then or later, or else for the offset after the last record.
+    A table of saved offsets (``topic, partition, saved_offset``) is taken as it is; of several
+    for a partition, the smallest counts.
     """
+    if isinstance(start, DataFrame):
+        return start.groupBy("topic", "partition").agg(F.min("saved_offset").alias("first_offset"))
     by_partition, after_all = log.groupBy("topic", "partition"), F.max("offset") + 1
     if start == "latest":
         return by_partition.agg(after_all.alias("first_offset"))
     if not isinstance(start, dt.datetime):
-        raise ValueError("start must be 'earliest', 'latest' or a time")
+        raise ValueError("start must be 'earliest', 'latest', a time or saved offsets")
     since = F.when(F.col("timestamp") >= F.lit(start), F.col("offset"))
     return by_partition.agg(F.coalesce(F.min(since), after_all).alias("first_offset"))
 
@@ -228,7 +232,7 @@ def read_log_stream(
     spark: SparkSession,
     path: str,
     topic: str | None = None,
-    start: str | dt.datetime = "earliest",
+    start: str | dt.datetime | DataFrame = "earliest",
     progress_dir: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
@@ -242,7 +246,7 @@ def read_log_stream(
     stream = table_stream(spark, path, LOG_SCHEMA, max_files_per_trigger)
     if topic is not None:
         stream = stream.where(F.col("topic") == topic)
-    if start == "earliest":
+    if isinstance(start, str) and start == "earliest":
         return stream
     if progress_dir is None:
         raise ValueError("a start other than 'earliest' needs a progress_dir to remember it")

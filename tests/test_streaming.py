@@ -10,7 +10,7 @@ from rivulet.plans import ingest, streams
 from rivulet.plans.common import message_log
 from rivulet.sources.tables import LOG_SCHEMA, distinct_records, read_table
 from rivulet.streaming.ingest import run_ingest, sink_table
-from rivulet.streaming.logread import copy_log_stream, read_delivered
+from rivulet.streaming.logread import copy_log_stream, read_delivered, read_progress
 from rivulet.testing import multiset_difference
 from slices import stage_slices
 
@@ -103,3 +103,30 @@ def test_many_small_files_make_few_batches(spark, small_dir, scratch):
     assert done["batches"] == 1
     got = sink_table(spark, "raw", f"{scratch}/sink")
     assert multiset_difference(got, ingest.ingest_raw_events(spark, small_dir).select(*got.columns))[2:] == (0, 0)
+
+
+def test_consumer_starts_from_the_offsets_another_one_saved(spark, scratch):
+    """Every partition goes on where the first consumer stopped; one that it never saw is read whole."""
+    path, at = f"{scratch}/log", dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+
+    def arrive(part, offsets):
+        records = [(None, b"{}", "app-events", p, offset, at) for p, offset in offsets]
+        spark.createDataFrame(records, LOG_SCHEMA).write.parquet(f"{path}/part={part}")
+
+    def consume(name, start):
+        copy_log_stream(spark, path, f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", "app-events", start)
+        return sorted((r.partition, r.offset) for r in read_delivered(spark, f"{scratch}/{name}").collect())
+
+    def progress(name):
+        return {r.partition: r.saved_offset for r in read_progress(spark, f"{scratch}/{name}-checkpoint").collect()}
+
+    arrive(0, [(0, 0), (0, 1), (0, 1), (1, 7)])
+    assert consume("first", "earliest") == [(0, 0), (0, 1), (1, 7)]
+    assert progress("first") == {0: 2, 1: 8}
+    saved = read_progress(spark, f"{scratch}/first-checkpoint")
+    arrive(1, [(0, 2), (2, 0)])
+    assert consume("second", saved) == [(0, 2), (2, 0)]
+    arrive(2, [(1, 8), (0, 3)])
+    assert consume("second", saved) == [(0, 2), (0, 3), (1, 8), (2, 0)]
+    assert progress("second") == {0: 4, 1: 9, 2: 1}
+    assert consume("first", "earliest") == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 7), (1, 8), (2, 0)]
