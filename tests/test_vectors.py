@@ -304,6 +304,14 @@ def test_reach_of_a_random_graph(spark, heavy_followers):
     assert {r.item: r.reach for r in got.collect()} == want
 
 
+def test_pairs_of_one_key_are_made_by_several_tasks(spark):
+    left = spark.range(20).selectExpr("'k' as key", "id as a")
+    right = spark.range(400).selectExpr("'k' as key", "id as b")
+    pairs = graph.join_in_parts(left, right, "key", 50).withColumn("task", F.spark_partition_id())
+    assert pairs.select("a", "b").distinct().count() == pairs.count() == 8000
+    assert pairs.select("task").distinct().count() > 1
+
+
 def test_single_join_and_rejects(spark):
     noon = dt.datetime(2026, 3, 2, 12)
 
