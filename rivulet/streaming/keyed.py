@@ -69,7 +69,8 @@ class KeyedState:
         last = whole[-1] if whole else -1
         changes = read_batches(self.spark, f"{self.path}/changes", self.schema, last, batch_id)
         if not whole:
-            return self._latest(changes)
+            written = [b for b in batches_in(self.spark, f"{self.path}/changes") if batch_id is None or b < batch_id]
+            return self._latest(changes) if len(written) > 1 else changes.drop("batch")  # a batch has each key once
         stored = read_batches(self.spark, f"{self.path}/whole", self.schema, last - 1, last + 1)
         return self._latest(stored.unionByName(changes))
 

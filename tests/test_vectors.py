@@ -312,6 +312,25 @@ def test_pairs_of_one_key_are_made_by_several_tasks(spark):
     assert pairs.select("task").distinct().count() > 1
 
 
+@pytest.mark.parametrize("heavy_followers", [10_000, 4, 1])
+def test_followers_newly_reached_on_each_day(spark, heavy_followers):
+    rng = random.Random(10)
+    day = [dt.date(2026, 3, d) for d in range(1, 9)]
+    follows = {(rng.randint(0, 20), rng.randint(0, 20)): rng.choice(day) for _ in range(120)}
+    shares = {(rng.randint(0, 5), rng.randint(0, 20)): rng.choice(day) for _ in range(30)}
+    first = {}
+    for (item, sharer), shared in shares.items():
+        for (followed, follower), since in follows.items():
+            if sharer == followed:
+                first[item, follower] = min(first.get((item, follower), day[-1]), max(shared, since))
+    found = graph.newly_reached(
+        spark.createDataFrame([(*k, d) for k, d in shares.items()], "item int, sharer int, day date"),
+        spark.createDataFrame([(*k, d) for k, d in follows.items()], "sharer int, follower int, day date"),
+        heavy_followers,
+    )
+    assert {(r.item, r.day): r.new_reach for r in found.collect()} == Counter((i, d) for (i, _), d in first.items())
+
+
 def test_single_join_and_rejects(spark):
     noon = dt.datetime(2026, 3, 2, 12)
 
