@@ -312,6 +312,24 @@ def test_pairs_of_one_key_are_made_by_several_tasks(spark):
     assert pairs.select("task").distinct().count() > 1
 
 
+@pytest.mark.parametrize("heavy_followers", [10_000, 4, 1])
+def test_answers_per_request_and_follower(spark, heavy_followers):
+    rng = random.Random(9)
+    users = [f"u{i}" for i in range(20)]
+    follows = [(rng.choice(users), rng.choice([*users, None])) for _ in range(90)]
+    shares = [(f"item{rng.randint(0, 4)}", rng.choice([*users, None])) for _ in range(25)]
+    requests = [(i, f"item{i % 3}") for i in range(300)] + [(300, "never shared")]
+    tables = (
+        spark.createDataFrame(requests, "request_id long, item string"),
+        spark.createDataFrame(shares, "item string, sharer string"),
+        spark.createDataFrame(follows, "sharer string, follower string"),
+    )
+    paths = Counter((r, s, f) for r, item in requests for i, s in shares if i == item for t, f in follows if s == t and s and f)
+    assert {tuple(r)[:3]: r.paths for r in graph.path_counts(*tables).collect()} == paths
+    found = graph.followers_per_request(*tables, heavy_followers)
+    assert Counter(map(tuple, found.collect())) == Counter({(r, f) for r, _, f in paths})
+
+
 @pytest.mark.parametrize("heavy_followers", [10_000, 4, 1])
 def test_followers_newly_reached_on_each_day(spark, heavy_followers):
     rng = random.Random(10)
