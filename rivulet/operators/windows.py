@@ -8,7 +8,7 @@ first counted per (key, slot), and only those slot counts are spread over the
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.operators.counters import running_total
@@ -45,6 +45,13 @@ def window_slots(window_s: int, slide_s: int) -> int:
     return n
 
 
+def last_slots(slots: DataFrame, keys: list[str], window_s: int = 9, slide_s: int = 3) -> DataFrame:
+    """The slots that a key's newest sliding count can depend on: those of the window that ends with its last slot."""
+    newest = F.max("slot").over(Window.partitionBy(*keys))
+    recent = slots.withColumn("_newest", newest).where(F.col("slot") > F.col("_newest") - window_slots(window_s, slide_s))
+    return recent.drop("_newest")
+
+
 def sliding_counts(
     slots: DataFrame,
     key: str,
@@ -72,10 +79,9 @@ def sliding_counts(
     )
     contrib = F.when(F.col("pos") < n, F.col("count")).otherwise(F.lit(0))
     if group:
-        # One row per group (feed); adaptive execution broadcasts it once its
-        # size is known.
+        # One row per group (feed).  Shuffled by group, all rows would go to as few tasks as there are groups.
         starts = slots.groupBy(*group).agg(F.min("slot").alias("_k0"))
-        spread = spread.join(starts, group)
+        spread = spread.join(F.broadcast(starts), group)
     else:
         lo = first_slot if first_slot is not None else slots.agg(F.min("slot")).first()[0]
         spread = spread.withColumn("_k0", F.lit(0 if lo is None else lo).cast("long"))

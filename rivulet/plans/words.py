@@ -161,8 +161,8 @@ def merge_rankings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     """
     slots = word_slots(spark, data_dir, 3, by_feed=True)
     last = slots.groupBy("source").agg(windows.slot_time(F.max("slot") + 1, 3).alias("last_tick"))
-    sliding = windows.sliding_counts(slots, "word", 9, 3, ["source"])
-    sliding = sliding.join(last, "source").where(F.col("tick_end") <= F.col("last_tick")).drop("last_tick")
+    sliding = windows.sliding_counts(windows.last_slots(slots, ["source", "word"]), "word", 9, 3, ["source"])
+    sliding = sliding.join(F.broadcast(last), "source").where(F.col("tick_end") <= F.col("last_tick")).drop("last_tick")
     latest = latest_per_key(sliding, ["source", "word"], [F.col("tick_end"), F.col("count")], ["count", "tick_end"])
     partial = ranking.top_n_per_group(latest, ["source"], "word", "count", 10)
     return ranking.merge_rankings([partial], "word", "count", "tick_end", n).select(

@@ -349,6 +349,27 @@ def test_followers_newly_reached_on_each_day(spark, heavy_followers):
     assert {(r.item, r.day): r.new_reach for r in found.collect()} == Counter((i, d) for (i, _), d in first.items())
 
 
+def test_newest_counts_need_only_the_last_slots(spark):
+    slots = _slots(spark, [3, 0, 2, 5, 0, 0, 1, 4, 2]).unionByName(spark.createDataFrame([("y", 2, 7)], "key string, slot long, count long"))
+    last = windows.last_slots(slots, ["key"])
+    assert sorted(map(tuple, last.collect())) == [("x", 6, 1), ("x", 7, 4), ("x", 8, 2), ("y", 2, 7)]
+
+    def ranked(rows):
+        return ranking.top_n_of_updates(windows.sliding_counts(rows, "key"), "key").collect()
+
+    assert ranked(last) == ranked(slots)
+
+
+def test_counts_per_feed_are_not_gathered_by_feed(spark):
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id % 3 as feed", "string(id % 2000) as key", "id div 2000 as slot", "1L as count")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were too large
+    try:
+        plan = windows.sliding_counts(rows, "key", group=["feed"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_single_join_and_rejects(spark):
     noon = dt.datetime(2026, 3, 2, 12)
 
