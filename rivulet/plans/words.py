@@ -147,8 +147,9 @@ def top_n_updates(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
     Later ticks than the end of the last slot with data only set words to 0 and are left out.
     """
-    last = word_slots(spark, data_dir).agg(windows.slot_time(F.max("slot") + 1, 3))
-    sliding = sliding_counts(spark, data_dir).where(F.col("tick_end") <= last.scalar())
+    slots = word_slots(spark, data_dir)
+    last = slots.agg(windows.slot_time(F.max("slot") + 1, 3))
+    sliding = windows.sliding_counts(windows.last_slots(slots, ["word"]), "word").where(F.col("tick_end") <= last.scalar())
     return ranking.top_n_of_updates(sliding, "word", "count", "tick_end", n).select(
         "rank", "word", "count", "tick_end"
     )
