@@ -7,7 +7,7 @@ batches of any size; the final results are the same.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.functions.text import tokens
@@ -131,14 +131,17 @@ def follow_sliding_counts(lines: DataFrame, root: str, window_s: int = 9, slide_
         # Ticks that a new line changes, and those that the clock has passed since the last batch.
         present = slots.before(batch_id + 1).where(F.col("slot") >= (min(low, before) if low is not None else before) - 2 * n)
 
-        def spread(rows: DataFrame, *columns) -> DataFrame:
-            return rows.select("word", F.explode(F.sequence("slot", F.col("slot") + n)).alias("tick"), *columns)
+        tick, passed = F.col("tick"), (F.col("slot") + n >= before) & (F.col("tick") >= before)
+        inside = F.when(tick < F.col("slot") + n, F.col("count")).otherwise(0)
 
-        passed = spread(present.where(F.col("slot") + n >= before)).where(F.col("tick") >= before)
-        touched = spread(changed).unionByName(passed).where(F.col("tick") < clock).distinct()
-        counted = spread(present, "slot", F.col("count").alias("_n")).join(touched, ["word", "tick"])
-        inside = F.when(F.col("tick") < F.col("slot") + n, F.col("_n")).otherwise(0)
-        ticks = counted.groupBy("word", "tick").agg(F.sum(inside).alias("count"))
+        def spread(rows: DataFrame, count: Column, emit: Column) -> DataFrame:
+            ticks = rows.select("word", "slot", "count", F.explode(F.sequence("slot", F.col("slot") + n)).alias("tick"))
+            return ticks.where(tick < clock).select("word", "tick", count.alias("count"), emit.alias("emit"))
+
+        earlier = spread(changed, F.lit(0).cast("long"), F.lit(True)).where(tick < before)
+        counted = spread(present, inside, passed).unionByName(earlier)
+        ticks = counted.groupBy("word", "tick").agg(F.sum("count").alias("count"), F.max("emit").alias("emit"))
+        ticks = ticks.where("emit").drop("emit")
         KeyedState(spark, f"{root}/ticks", TICK_SCHEMA, ["word", "tick"]).store(batch_id, ticks)
 
     follow(lines.dropDuplicates(["line_id"]), count, root)

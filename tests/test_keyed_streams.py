@@ -243,3 +243,12 @@ def test_user_fold_goes_on_from_stored_states(spark, odd_dir, scratch):
     found = keyed.folded_state(spark, [log.schema["key"]], schema, f"{scratch}/job").before()
     want = log.where("offset < 120").groupBy("key").agg(F.count("*").alias("n"), F.max("offset").alias("last"))
     assert same(found, want)
+
+
+def test_ticks_of_one_batch_are_read_without_a_shuffle(spark, scratch):
+    rows = [(i, "a", 0, i, dt.datetime(2026, 3, 2, 12, 0, i), "x y x") for i in range(20)]
+    spark.createDataFrame(rows, LINE_SCHEMA).write.parquet(f"{scratch}/in")
+    live_words.follow_sliding_counts(spark.readStream.schema(LINE_SCHEMA).parquet(f"{scratch}/in"), f"{scratch}/job")
+    ticks = live_words.sliding_counts(spark, f"{scratch}/job")
+    assert "Exchange" not in ticks._jdf.queryExecution().executedPlan().toString()
+    assert {r.word: r["count"] for r in ticks.where("tick_end = '2026-03-02 12:00:15'").collect()} == {"x": 18, "y": 9}
