@@ -10,7 +10,17 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.functions.payload import api_event_columns, decode_utf8, page_view_columns, parse_epoch, with_user_id
+from rivulet.functions.payload import (
+    api_event_columns,
+    decode_utf8,
+    json_int,
+    json_string,
+    page_view_columns,
+    parse_epoch,
+    parse_object,
+    with_api_event,
+    with_user_id,
+)
 from rivulet.functions.text import append_suffix, delimited_line, tokens
 from rivulet.operators import counters, graph, joins, ranking, state, windows
 from rivulet.plans import batches
@@ -164,6 +174,34 @@ def test_epoch_bounds(spark):
     assert got[0] == dt.datetime(9999, 12, 31, 23, 59, 59) and got[1] is None and got[2] is None
 
 
+def test_an_event_is_read_without_copies_and_its_time_looked_for_once(spark):
+    events = with_api_event(spark.createDataFrame([("{}",)], "event string"), "event")
+    plan = events._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract(") == 1
+    assert "$[0], VariantType" not in plan
+
+
+@pytest.mark.parametrize(
+    "value, number, text",
+    [
+        ("12", 12, None),
+        ("-1.5", -1, None),
+        ("1e3", 1000, None),
+        ("2147483648", None, None),
+        ('"+7"', 7, "+7"),
+        ('"1.5"', None, "1.5"),
+        ('""', None, ""),
+        ("true", None, None),
+        ("null", None, None),
+        ("[1]", None, None),
+        ('{"b": 1}', None, None),
+    ],
+)
+def test_fields_by_kind_of_json_value(spark, value, number, text):
+    parsed = spark.createDataFrame([(f'{{"a": {value}}}',)], "t string").withColumn("v", parse_object("t"))
+    assert parsed.select(json_int(F.col("v"), "$.a"), json_string(F.col("v"), "$.a")).first() == (number, text)
+
+
 def test_page_views(spark):
     df = spark.createDataFrame(
         [('{"time":5,"userid":9,"pagename":"inbox"}',), ('{"time":5,"pagename":"inbox"}',), ('{"userid":9,"pagename":"inbox"}',)],
