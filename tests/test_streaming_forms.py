@@ -226,11 +226,12 @@ def test_trending_pages_stream_equals_batch(spark, small_dir, scratch):
                              window_s=300, slide_s=60, lateness="30 days", top_n=10)
 
     run()
-    # A made-up page view far later closes every real window.
+    # A made-up page view far later closes every real window.  The one after it has to arrive last.
     late = dt.datetime(2100, 1, 1)
     sentinel = b'{"time":1,"userid":1,"pagename":"zzsentinel"}'
-    row = [(None, sentinel, "page-views", 0, 10**9, late), (None, sentinel, "page-views", 0, 10**9 + 1, late + dt.timedelta(days=60))]
-    spark.createDataFrame(row, log.schema).write.parquet(f"{path}/slice=late")
+    spark.createDataFrame([(None, sentinel, "page-views", 0, 10**9, late)], log.schema).write.parquet(f"{path}/slice=late")
+    later = [(None, sentinel, "page-views", 0, 10**9 + 1, late + dt.timedelta(days=60))]
+    spark.createDataFrame(later, log.schema).write.parquet(f"{path}/slice=later")
     run()
     got = emitted(spark, f"{scratch}/out", "top").where(F.col("pagename") != "zzsentinel")
     assert _same(got, reports.trending_pages(spark, small_dir))
