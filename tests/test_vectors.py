@@ -350,6 +350,24 @@ def test_pairs_of_one_key_are_made_by_several_tasks(spark):
     assert pairs.select("task").distinct().count() > 1
 
 
+def test_shares_of_one_sharer_get_their_lists_in_several_tasks(spark, scratch):
+    from rivulet.plans import lookups
+
+    sharers = ["star"] * 2000 + ["nobody follows", None, "b"]
+    shares = [(i, f"item{i % 7}", s) for i, s in enumerate(sharers)]
+    follows = [("star", "z"), ("star", "a"), ("star", "z"), ("star", None), ("b", "star"), ("never shares", "a")]
+    spark.createDataFrame(shares + shares[-4:], "share_id long, item_url string, sharer string").write.parquet(f"{scratch}/item_shares.parquet")
+    spark.createDataFrame(follows, "user_name string, follower string").write.parquet(f"{scratch}/follower_edges.parquet")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were too large
+    try:
+        found = lookups.follower_lookup(spark, scratch).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lists = {"star": ["a", "z"], "b": ["star"]}
+    assert sorted(tuple(r)[:4] for r in found) == [(*s, lists.get(s[2])) for s in shares]
+    assert len({r.task for r in found if r.sharer == "star"}) > 1
+
+
 @pytest.mark.parametrize("heavy_followers", [10_000, 4, 1])
 def test_answers_per_request_and_follower(spark, heavy_followers):
     rng = random.Random(9)
